@@ -56,7 +56,7 @@ def parse_strict_long(c: Column) -> Column:
     Spark's own cast trims blanks; this one refuses ``" 5"``, ``"1.5"``, fullwidth digits,
     the empty string and numbers that overflow.
     """
-    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), F.try_to_number(c, F.lit("S" + "9" * 19)))
+    return F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def interval_start(ts: Column, seconds: int) -> Column:

@@ -32,10 +32,17 @@ def _is(family: str, qualifier: str) -> Column:
     return (F.col("family") == family) & (F.col("qualifier") == qualifier)
 
 
-def pivot_columns(cells: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("row_key",)) -> DataFrame:
+def pivot_columns(
+    cells: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str] = ("row_key",),
+    every_row: bool = False,
+) -> DataFrame:
     """One record per row holding ``columns`` (null where absent), for rows with any of them.
 
-    Only cells of the requested families reach the shuffle.
+    Only cells of the requested families reach the shuffle. With ``every_row`` each row
+    holding any visible cell is kept; its other cells are reduced map-side to one partial
+    record per row and partition before the shuffle.
     """
     specs = {c: column_spec(c) for c in dict.fromkeys(columns)}
     if not specs:
@@ -44,7 +51,7 @@ def pivot_columns(cells: DataFrame, columns: Sequence[str], keys: Sequence[str]
     for fam, qual in specs.values():
         wanted = wanted | _is(fam, qual)
     families = sorted({f for f, _ in specs.values()})
-    narrowed = cells.where(F.col("family").isin(families)).where(wanted)
+    narrowed = cells if every_row else cells.where(F.col("family").isin(families)).where(wanted)
     aggs = [F.max(F.when(_is(f, q), F.col("value"))).alias(_alias(c)) for c, (f, q) in specs.items()]
     return narrowed.groupBy(*keys).agg(*aggs)
 
@@ -103,11 +110,12 @@ def grouped_sum(
     group and is listed in ``rejects`` (``row_key``, ``value``). Groups are the distinct
     dimension tuples, null a group of its own; ``dimension_key`` joins them by tabs with
     null written as empty. ``total`` is summed exactly and an overflow fails the job.
-    ``n_rows`` counts the rows summed.
+    ``n_rows`` counts the rows summed; a row holding none of the named columns still
+    counts, in the null group with measure 0.
     """
     m = _alias(measure)
     dims = [_alias(d) for d in dimensions]
-    wide = pivot_columns(cells, list(dimensions) + [measure] + list(filters), keys)
+    wide = pivot_columns(cells, list(dimensions) + [measure] + list(filters), keys, every_row=True)
     cond = F.lit(True)
     for c, text in filters.items():
         cond = cond & F.coalesce(contains_ignore_case(F.col(_alias(c)), text), F.lit(True))
