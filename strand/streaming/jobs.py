@@ -58,12 +58,15 @@ def _source(
     source: str,
     topics: Iterable[str] | None,
     max_files_per_trigger: int | None = None,
-    readers: int | None = None,
 ) -> DataFrame:
-    df = stream_feed(spark, stream_path(spark, source), topics, ENVELOPE, max_files_per_trigger)
-    if readers:
-        # Several parallel readers in a group: spread the batch before the split.
-        df = df.repartition(readers)
+    return stream_feed(spark, stream_path(spark, source), topics, ENVELOPE, max_files_per_trigger)
+
+
+def _at_least(df: DataFrame, readers: int | None) -> DataFrame:
+    """Spread a batch over at least ``readers`` tasks, as the parallel readers of a
+    consumer group would; a batch already split wider keeps its own partitions."""
+    if readers and df.rdd.getNumPartitions() < readers:
+        return df.repartition(readers)
     return df
 
 
@@ -84,16 +87,16 @@ def run_word_count(
     Each batch writes its partial counts (``counts``), its messages per interval
     (``messages``) and one audit row (``audit``: batch id, time label, messages, words);
     it prints up to ``console_rows`` of its counts. ``readers`` spreads each batch over
-    that many tasks, as parallel readers of a consumer group would. Returns the running
+    at least that many tasks, as parallel readers of a consumer group would. Returns the running
     query; call ``awaitTermination()`` and ``stop()`` on it.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger, readers)
+    stream = _source(spark, source, topics, max_files_per_trigger)
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
             return
-        df = df.persist()
+        df = _at_least(df, readers).persist()
         counts = word_counts(df, seconds)
         _write_batch(counts, out_root, "counts", batch_id)
         _write_batch(interval_message_stats(df, seconds), out_root, "messages", batch_id)
