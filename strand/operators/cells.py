@@ -36,9 +36,9 @@ def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def valid_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Puts the store accepts: known table, declared family (exact case), non-null value."""
-    tables = catalog.select("table_name")
+    # A declared family implies its table exists, so one semi join checks both.
     fams = declared_families(catalog)
-    ok = join_small(puts.where(F.col("value").isNotNull()), tables, "table_name", "left_semi")
+    ok = puts.where(F.col("value").isNotNull())
     return join_small(ok, fams, ["table_name", "family"], "left_semi").select(*PUT_COLUMNS)
 
 

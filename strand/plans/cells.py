@@ -194,12 +194,16 @@ def cells_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.count_rows_per_table(cl.live_rows(cl.valid_puts(puts, catalog)), catalog)
 
 
-def cells_row_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct row keys per table by HyperLogLog++ sketches, merged map-side; the default
-    relative standard deviation of 0.5% keeps every table within 2% with wide margin."""
+def cells_row_count_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Distinct row keys per table from mergeable HyperLogLog sketches built map-side.
+
+    With ``2**16`` buckets the relative standard error is about 0.4%, so the 2% bound holds
+    with wide margin; small tables are counted exactly by the sketch's list mode. Each
+    task ships one compact sketch per table instead of its keys.
+    """
     puts, catalog = load(spark, data_dir)
     est = cl.valid_puts(puts, catalog).groupBy("table_name").agg(
-        F.approx_count_distinct("row_key", rsd).alias("_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("row_key", lg_config_k)).alias("_est")
     )
     return catalog.select("table_name").join(est, "table_name", "left").select(
         "table_name", F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("n_rows_est")
