@@ -74,7 +74,9 @@ def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     Several deletes of a row act as the highest; deletes of unknown rows do nothing.
     """
     latest = deletes.groupBy("table_name", "row_key").agg(F.max("version").alias("_deleted"))
-    joined = join_small(cells, latest, ["table_name", "row_key"], "left")
+    # Deletes grow with the data, so this is a shuffled join on the row key; adaptive
+    # execution turns it into a broadcast at run time when the deletes prove small.
+    joined = cells.join(latest, ["table_name", "row_key"], "left")
     return joined.where(
         F.col("_deleted").isNull() | (F.col("version") > F.col("_deleted"))
     ).drop("_deleted")
