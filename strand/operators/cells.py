@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strand.operators.catalog import declared_families
 from strand.workspace import join_small
 
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
@@ -22,24 +21,26 @@ VISIBLE_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "ver
 
 
 def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Puts with ``reason``: null when valid, else the first rule they break."""
-    tables = catalog.select("table_name", F.lit(True).alias("_table"))
-    fams = declared_families(catalog).withColumn("_family", F.lit(True))
-    joined = join_small(join_small(puts, tables, "table_name", "left"), fams, ["table_name", "family"], "left")
+    """Puts with ``reason``: null when valid, else the first rule they break.
+
+    One join against the catalog (a row per table, so it is broadcast after its size is
+    checked) brings each put its table's families; both checks are then column tests.
+    """
+    fams = catalog.select("table_name", F.col("families").alias("_families"))
+    joined = join_small(puts, fams, "table_name", "left")
     reason = (
-        F.when(F.col("_table").isNull(), "unknown_table")
-        .when(F.col("_family").isNull(), "undeclared_family")
+        F.when(F.col("_families").isNull(), "unknown_table")
+        .when(~F.array_contains(F.col("_families"), F.col("family")), "undeclared_family")
         .when(F.col("value").isNull(), "null_value")
     )
-    return joined.withColumn("reason", reason).drop("_table", "_family")
+    return joined.withColumn("reason", reason).drop("_families")
 
 
 def valid_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Puts the store accepts: known table, declared family (exact case), non-null value."""
-    # A declared family implies its table exists, so one semi join checks both.
-    fams = declared_families(catalog)
-    ok = puts.where(F.col("value").isNotNull())
-    return join_small(ok, fams, ["table_name", "family"], "left_semi").select(*PUT_COLUMNS)
+    fams = catalog.select("table_name", F.col("families").alias("_families"))
+    ok = join_small(puts.where(F.col("value").isNotNull()), fams, "table_name")
+    return ok.where(F.array_contains(F.col("_families"), F.col("family"))).select(*PUT_COLUMNS)
 
 
 def rejected_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
