@@ -292,14 +292,13 @@ def run_rate_limited(
 def read_batch_sizes(spark: SparkSession, out_root: str) -> DataFrame:
     """``batch_id, n_messages`` for every batch that held data, renumbered 0, 1, 2, ... in
     processing order (batches without data write nothing)."""
-    from pyspark.sql import Window
+    from strand.functions.ranking import number_rows
 
     sizes = spark.read.parquet(f"{out_root}/batches").groupBy("batch_id").agg(
         F.sum("n_messages").cast("long").alias("n_messages")
     )
-    # One row per batch: small, so one ordered window is fine here.
-    w = Window.orderBy("batch_id")
-    return sizes.select((F.row_number().over(w) - 1).cast("long").alias("batch_id"), "n_messages")
+    numbered = number_rows(sizes, ["batch_id"], name="_pos")
+    return numbered.select((F.col("_pos") - 1).cast("long").alias("batch_id"), "n_messages")
 
 
 def run_start_latest(

@@ -53,3 +53,16 @@ def test_subscription_and_start_time_prune_the_scan(spark, data_root):
     offsets = plan_text(feeds.topic_offsets(spark, f"{data_root}/sf0.001"))
     # Only the message coordinates are read to find offsets, never the payloads.
     assert "msg_value" not in offsets
+
+
+def test_console_preview_limits_each_interval_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from strand.streaming.jobs import preview
+
+    counts = spark.range(1000).select(
+        (F.col("id") % 3).alias("batch_start"), F.col("id").cast("string").alias("word"), F.lit(1).alias("n")
+    )
+    text = plan_text(preview(counts, 10))
+    partial = text.index("WindowGroupLimit")
+    assert "Partial" in text[partial:] and text.rindex("Exchange") < text.rindex("WindowGroupLimit")
