@@ -15,10 +15,21 @@ WORD_COUNT_GROUP = "wc_audit"
 GROUP_READERS = 3
 
 
-def _word_count_run(spark: SparkSession, data_dir: str, name: str, readers: int | None = None) -> str:
+def _word_count_run(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    readers: int | None = None,
+    group_id: str | None = None,
+) -> str:
     run = new_run_dir(spark, name)
     q = jobs.run_word_count(
-        spark, table_path(data_dir, "text_feed"), f"{run}/out", f"{run}/checkpoint", readers=readers
+        spark,
+        table_path(data_dir, "text_feed"),
+        f"{run}/out",
+        f"{run}/checkpoint",
+        readers=readers,
+        group_id=group_id,
     )
     q.awaitTermination()
     q.stop()
@@ -35,7 +46,9 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_word_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _word_count_run(spark, data_dir, f"stream_word_count_audit/{WORD_COUNT_GROUP}", GROUP_READERS)
+    out = _word_count_run(
+        spark, data_dir, f"stream_word_count_audit/{WORD_COUNT_GROUP}", GROUP_READERS, WORD_COUNT_GROUP
+    )
     return jobs.read_word_count_audit(spark, out)
 
 

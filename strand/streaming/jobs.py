@@ -28,7 +28,7 @@ from strand.operators.messages import (
     partition_offsets,
     word_counts,
 )
-from strand.sources.feeds import ENVELOPE, stream_feed, stream_path
+from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, stream_feed, stream_path
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +53,39 @@ def _write_batch(df: DataFrame, root: str, kind: str, batch_id: int, fmt: str =
         w.parquet(target)
 
 
+KAFKA_PREFIX = "kafka://"
+
+
 def _source(
     spark: SparkSession,
     source: str,
     topics: Iterable[str] | None,
     max_files_per_trigger: int | None = None,
+    max_messages_per_trigger: int | None = None,
+    starting: str = "earliest",
+    group_id: str | None = None,
+    readers: int | None = None,
 ) -> DataFrame:
+    """The feed at ``source`` as a stream in the envelope.
+
+    ``source`` is a Parquet topic folder, or ``kafka://host:port[,host:port...]`` for a
+    Kafka cluster, where ``topics`` must be named. On folders the intake cap is a file
+    count and the start is the oldest file; on Kafka the cap is a message count and the
+    start is ``starting`` (``earliest`` or ``latest``), read under ``group_id`` with at
+    least ``readers`` parallel tasks.
+    """
+    if source.startswith(KAFKA_PREFIX):
+        if topics is None:
+            raise ValueError("name the topics to subscribe to on Kafka")
+        opts = kafka_reader_options(
+            source[len(KAFKA_PREFIX):],
+            topics,
+            starting,
+            group_id=group_id,
+            min_partitions=readers,
+            max_offsets_per_trigger=max_messages_per_trigger,
+        )
+        return from_kafka(spark.readStream.format("kafka").options(**opts).load())
     return stream_feed(spark, stream_path(spark, source), topics, ENVELOPE, max_files_per_trigger)
 
 
@@ -81,6 +108,7 @@ def run_word_count(
     readers: int | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    group_id: str | None = None,
 ) -> StreamingQuery:
     """Count space-separated words per ``seconds`` interval of ``msg_ts``, batch by batch.
 
@@ -90,7 +118,7 @@ def run_word_count(
     at least that many tasks, as parallel readers of a consumer group would. Returns the running
     query; call ``awaitTermination()`` and ``stop()`` on it.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger)
+    stream = _source(spark, source, topics, max_files_per_trigger, group_id=group_id, readers=readers)
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -267,14 +295,15 @@ def run_rate_limited(
     max_files_per_trigger: int,
     topics: Iterable[str] | None = None,
     trigger: dict | None = None,
+    max_messages_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Consume a feed at most ``max_files_per_trigger`` files per batch and record, per
     batch, its message count and the offset range it took from each partition.
 
-    On Kafka the same cap is ``maxOffsetsPerTrigger`` (see ``kafka_reader_options``); on
-    the Parquet transport it is a file count, so publishers cap rows per file.
+    On Kafka the cap is ``max_messages_per_trigger`` (``maxOffsetsPerTrigger``); on the
+    Parquet transport it is a file count, so publishers cap rows per file.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger)
+    stream = _source(spark, source, topics, max_files_per_trigger, max_messages_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -319,6 +348,18 @@ def run_start_latest(
     from strand.functions.text import decode_utf8
     from strand.sources.feeds import read_feed
 
+    if source.startswith(KAFKA_PREFIX):
+        # Kafka resolves "latest" once at the first start and the checkpoint keeps it.
+        stream = _source(spark, source, topics, starting="latest").select(
+            "topic", "part_id", "msg_offset", decode_utf8(F.col("msg_value")).alias("msg_value")
+        )
+
+        def deliver(df: DataFrame, batch_id: int) -> None:
+            if not df.isEmpty():
+                _write_batch(df, out_root, "messages", batch_id)
+
+        return _start(stream, deliver, checkpoint, trigger)
+
     starts_path = f"{checkpoint}-start-positions"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(starts_path)
@@ -332,6 +373,7 @@ def run_start_latest(
     stream = _source(spark, source, topics)
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        # One start row per topic partition: bounded by the partition count, not the data.
         fresh = df.join(F.broadcast(starts), ["topic", "part_id"], "left").where(
             F.col("msg_offset") >= F.coalesce(F.col("_start"), F.lit(0))
         )

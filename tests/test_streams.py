@@ -133,3 +133,24 @@ def test_start_latest_delivers_only_later_messages(spark, data_root, tmp_path):
     ]
     got = spark.read.parquet(f"{out}/messages").drop("batch_id")
     assert normalized(got.collect()) == normalized(later)
+
+
+def test_kafka_addresses_build_subscription_options():
+    from strand.sources.feeds import kafka_reader_options
+
+    opts = kafka_reader_options("b1:9092,b2:9092", ["chat_ops_cn", "chat_public", "chat_public"],
+                                "earliest", group_id="wc_audit", min_partitions=3, max_offsets_per_trigger=10_000)
+    assert opts == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092",
+        "subscribe": "chat_ops_cn,chat_public",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "kafka.group.id": "wc_audit",
+        "minPartitions": "3",
+        "maxOffsetsPerTrigger": "10000",
+    }
+
+
+def test_kafka_source_needs_topics(spark):
+    with pytest.raises(ValueError):
+        jobs.run_word_count(spark, "kafka://b1:9092", "/unused", "/unused")
