@@ -170,3 +170,34 @@ SELECT p.group_id, p.topic, p.part_id, p.next_offset, e.end_offset,
        (SELECT count(*) FROM {_ALL_FEEDS} f
         WHERE f.topic = p.topic AND f.part_id = p.part_id AND f.msg_offset >= p.next_offset) AS n_unread
 FROM pos p LEFT JOIN ends e USING (topic, part_id)"""
+
+# Record counts do not depend on decoding: ';' is ASCII and never part of an invalid UTF-8
+# sequence, so splitting the raw bytes (cast to text with escapes) gives the same fields.
+LOG_INGEST_AUDIT_SQL = """
+WITH s AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(msg_ts) / 5000000) AS BIGINT) * 5000000) AS batch_start,
+         msg_value IS NULL AS is_null,
+         CAST(msg_value AS VARCHAR) AS v, rtrim(CAST(msg_value AS VARCHAR), ';') AS t
+  FROM log_feed
+), r AS (
+  SELECT batch_start, is_null,
+         CASE WHEN v IS NULL THEN []::VARCHAR[] WHEN v = '' THEN [''] WHEN t = '' THEN []::VARCHAR[]
+              ELSE string_split(t, ';') END AS recs
+  FROM s
+)
+SELECT batch_start, count(*) AS n_messages, CAST(sum(len(recs)) AS BIGINT) AS n_records,
+       CAST(sum(len(list_filter(recs, lambda x: x = ''))) AS BIGINT) AS n_empty,
+       count(*) FILTER (WHERE is_null) AS n_null
+FROM r GROUP BY batch_start"""
+
+TOPIC_PUBLISH_SQL = """
+SELECT 'report_out' AS topic,
+       CAST(row_number() OVER (ORDER BY msg_ts, topic, part_id, msg_offset) AS VARCHAR) AS msg_key,
+       msg_value, topic AS source_topic, part_id AS source_part_id, msg_offset AS source_offset
+FROM report_feed WHERE msg_value IS NOT NULL"""
+
+FEED_MERGE_SCHEMA_SQL = """
+SELECT topic, part_id, msg_offset, msg_ts, msg_key, msg_value,
+       CAST(NULL AS STRUCT(hkey VARCHAR, hvalue BLOB)[]) AS headers FROM text_feed
+UNION ALL
+SELECT topic, part_id, msg_offset, msg_ts, msg_key, msg_value, headers FROM report_feed"""

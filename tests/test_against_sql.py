@@ -34,6 +34,9 @@ CASES = {
     "topic_start_at_time": (feeds.topic_start_at_time, feeds.TOPIC_START_AT_TIME_SQL),
     "consumer_group_positions": (feeds.consumer_group_positions, feeds.CONSUMER_GROUP_POSITIONS_SQL),
     "consumer_group_lag": (feeds.consumer_group_lag, feeds.CONSUMER_GROUP_LAG_SQL),
+    "log_ingest_audit": (feeds.log_ingest_audit, feeds.LOG_INGEST_AUDIT_SQL),
+    "topic_publish": (feeds.topic_publish, feeds.TOPIC_PUBLISH_SQL),
+    "feed_merge_schema": (feeds.feed_merge_schema, feeds.FEED_MERGE_SCHEMA_SQL),
 }
 
 
