@@ -9,8 +9,6 @@ named like the tables; they are used to test the jobs.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strand.functions.text import decode_utf8
 from strand.operators import groups as gr
 from strand.operators import messages as ms
-from strand.sources.feeds import ENVELOPE, ENVELOPE_WITH_HEADERS, decoded, publish, read_feed, read_feeds
+from strand.sources.feeds import ENVELOPE_WITH_HEADERS, decoded, publish, read_feed, read_feeds
 from strand.plans.tables import read_table, table_path
 from strand.workspace import new_run_dir
 

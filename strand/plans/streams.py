@@ -5,7 +5,6 @@ area for its checkpoint and output."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strand.plans.tables import table_path
 from strand.streaming import jobs

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strand.functions.text import format_second, interval_start
+from strand.functions.text import format_second
 from strand.operators.messages import (
     interval_message_stats,
     log_records,
