@@ -25,7 +25,11 @@ def column_spec(name: str) -> tuple[str, str]:
 
 
 def _alias(name: str) -> str:
-    return name.split(":", 1)[1] if ":" in name else name
+    """Output column name: the qualifier, or the whole ``"family:"`` for an empty one."""
+    if ":" not in name:
+        return name
+    qualifier = name.split(":", 1)[1]
+    return qualifier or name
 
 
 def _is(family: str, qualifier: str) -> Column:
@@ -40,9 +44,12 @@ def pivot_columns(
 ) -> DataFrame:
     """One record per row holding ``columns`` (null where absent), for rows with any of them.
 
+    ``cells`` are either resolved cells or valid puts (with ``version`` and ``seq``). For
+    puts, each column takes the value of its put with the highest ``(version, seq, value)``,
+    so resolving versions and gathering rows happen in the same grouped aggregate: one
+    shuffle keyed by row, with map-side partial aggregation collapsing hot rows first.
     Only cells of the requested families reach the shuffle. With ``every_row`` each row
-    holding any visible cell is kept; its other cells are reduced map-side to one partial
-    record per row and partition before the shuffle.
+    holding any cell is kept.
     """
     specs = {c: column_spec(c) for c in dict.fromkeys(columns)}
     if not specs:
@@ -52,6 +59,11 @@ def pivot_columns(
         wanted = wanted | _is(fam, qual)
     families = sorted({f for f, _ in specs.values()})
     narrowed = cells if every_row else cells.where(F.col("family").isin(families)).where(wanted)
+    if "seq" in cells.columns:
+        winner = F.struct("version", "seq", "value")
+        aggs = [F.max(F.when(_is(f, q), winner)).alias(f"_c{i}") for i, (f, q) in enumerate(specs.values())]
+        picked = [F.col(f"_c{i}").getField("value").alias(_alias(c)) for i, c in enumerate(specs)]
+        return narrowed.groupBy(*keys).agg(*aggs).select(*keys, *picked)
     aggs = [F.max(F.when(_is(f, q), F.col("value"))).alias(_alias(c)) for c, (f, q) in specs.items()]
     return narrowed.groupBy(*keys).agg(*aggs)
 

@@ -30,6 +30,12 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return puts, catalog
 
 
+def _valid(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Accepted puts of one table, for queries that resolve versions while gathering rows."""
+    puts, catalog = load(spark, data_dir)
+    return cl.valid_puts(puts.where(F.col("table_name") == table), catalog)
+
+
 def _visible(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     puts, catalog = load(spark, data_dir)
     if table is not None:
@@ -110,7 +116,7 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = read_table(spark, data_dir, "key_probes").where(F.col("table_name") == PAGE_TABLE)
-    rows = cq.project(_visible(spark, data_dir, PAGE_TABLE), ["name", "pv"])
+    rows = cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name", "pv"])
     keys = probes.where(F.col("row_key").isNotNull()).select("probe_id", "row_key")
     return rows.join(keys, "row_key").select("probe_id", "row_key", "name", "pv")
 
@@ -132,7 +138,7 @@ def cells_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cq.project(_visible(spark, data_dir, PAGE_TABLE), ["name", "pv"])
+    return cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name", "pv"])
 
 
 def cells_project_family(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,19 +147,19 @@ def cells_project_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cq.substring_filter(_visible(spark, data_dir, PAGE_TABLE), {"name": "HOME"}, ["name", "pv"])
+    return cq.substring_filter(_valid(spark, data_dir, PAGE_TABLE), {"name": "HOME"}, ["name", "pv"])
 
 
 def cells_filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return cq.substring_filter(
-        _visible(spark, data_dir, PAGE_TABLE),
+        _valid(spark, data_dir, PAGE_TABLE),
         {"stat_date": "03-05", "name": "home"},
         ["date", "name", "pv"],
     )
 
 
 def cells_filter_take(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = cq.project(_visible(spark, data_dir, PAGE_TABLE), ["name"])
+    names = cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name"])
     hits = names.where(contains_ignore_case(F.col("name"), "cart"))
     return cq.first_rows(hits, 100).select("pos", "row_key", "name")
 
@@ -169,7 +175,7 @@ def cells_take(spark: SparkSession, data_dir: str) -> DataFrame:
 def pageview_sums(spark: SparkSession, data_dir: str, day: str, rejects_path: str | None) -> DataFrame:
     """Page views per (date, name) over rows whose stat_date contains ``day``."""
     sums, rejects = cq.grouped_sum(
-        _visible(spark, data_dir, PAGE_TABLE), {"stat_date": day}, ["date", "name"], "pv"
+        _valid(spark, data_dir, PAGE_TABLE), {"stat_date": day}, ["date", "name"], "pv"
     )
     if rejects_path is not None:
         rejects.write.parquet(rejects_path)
@@ -182,7 +188,7 @@ def pageview_grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_range_grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = cl.row_range(_visible(spark, data_dir, PAGE_TABLE), "04", "08")
+    cells = cl.row_range(_valid(spark, data_dir, PAGE_TABLE), "04", "08")
     sums, _ = cq.grouped_sum(cells, {}, ["stat_date"], "pv")
     return sums.select("stat_date", "n_rows", "total")
 
