@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strand.functions.text import contains_ignore_case, dimension_key, parse_strict_long
+from strand.workspace import cut_lineage
 
 
 def column_spec(name: str) -> tuple[str, str]:
@@ -113,6 +114,7 @@ def grouped_sum(
     dimensions: Sequence[str],
     measure: str,
     keys: Sequence[str] = ("row_key",),
+    shared_rows: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Filtered grouped sum over rows: ``(sums, rejects)``.
 
@@ -123,7 +125,9 @@ def grouped_sum(
     dimension tuples, null a group of its own; ``dimension_key`` joins them by tabs with
     null written as empty. ``total`` is summed exactly and an overflow fails the job.
     ``n_rows`` counts the rows summed; a row holding none of the named columns still
-    counts, in the null group with measure 0.
+    counts, in the null group with measure 0. With ``shared_rows`` the gathered rows are
+    written once to the shared checkpoint folder, so using both outputs shuffles the
+    cells once instead of twice.
     """
     m = _alias(measure)
     dims = [_alias(d) for d in dimensions]
@@ -132,6 +136,8 @@ def grouped_sum(
     for c, text in filters.items():
         cond = cond & F.coalesce(contains_ignore_case(F.col(_alias(c)), text), F.lit(True))
     rows = wide.where(cond).withColumn("_m", parse_strict_long(F.col(m)))
+    if shared_rows:
+        rows = cut_lineage(rows)
     bad = F.col(m).isNotNull() & F.col("_m").isNull()
     rejects = rows.where(bad).select(*keys, F.col(m).alias("value"))
     kept = rows.where(~bad)

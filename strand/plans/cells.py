@@ -175,7 +175,11 @@ def cells_take(spark: SparkSession, data_dir: str) -> DataFrame:
 def pageview_sums(spark: SparkSession, data_dir: str, day: str, rejects_path: str | None) -> DataFrame:
     """Page views per (date, name) over rows whose stat_date contains ``day``."""
     sums, rejects = cq.grouped_sum(
-        _valid(spark, data_dir, PAGE_TABLE), {"stat_date": day}, ["date", "name"], "pv"
+        _valid(spark, data_dir, PAGE_TABLE),
+        {"stat_date": day},
+        ["date", "name"],
+        "pv",
+        shared_rows=rejects_path is not None,
     )
     if rejects_path is not None:
         rejects.write.parquet(rejects_path)

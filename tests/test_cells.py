@@ -73,3 +73,15 @@ def test_cells_row_count_approx_within_two_percent(spark, data_root, tables):
     assert set(est) == set(exact)
     for t, n in exact.items():
         assert abs(est[t] - n) <= 0.02 * n, (t, est[t], n)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_pageview_rejects_are_written(spark, data_root, tables, tmp_path):
+    d = f"{data_root}/{tables}"
+    sums = cells.pageview_sums(spark, d, "2024-03-05", str(tmp_path / "rejects"))
+    assert normalized(sums.collect()) == normalized(duck(d).sql(cells.PAGEVIEW_GROUPED_SUM_SQL).fetchall())
+    want = duck(d).sql(cells.VISIBLE_CELLS_SQL + f"""
+        SELECT row_key, pv FROM page
+        WHERE (stat_date IS NULL OR contains(lower(stat_date), '2024-03-05')) AND NOT {cells._PV_OK}""").fetchall()
+    got = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert normalized(got) == normalized(want)
