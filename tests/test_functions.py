@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strand.functions.text import (
@@ -59,3 +61,26 @@ def test_contains_ignore_case_and_dimension_key(spark):
     df = spark.createDataFrame([("My CART", None), ("c%rt", "x\ty"), (None, "")], "a STRING, b STRING")
     got = df.select(contains_ignore_case(F.col("a"), "Cart"), dimension_key(F.col("a"), F.col("b"))).collect()
     assert [tuple(r) for r in got] == [(True, "My CART\t"), (False, "c%rt\tx\ty"), (None, "\t")]
+
+
+# Bytes biased towards UTF-8 lead and continuation bytes, so invalid sequences are common.
+_utf8_bytes = st.lists(
+    st.one_of(st.integers(0, 0x7F), st.integers(0x80, 0xBF), st.integers(0xC0, 0xFF)), max_size=12
+).map(bytes)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_utf8_bytes, min_size=50, max_size=200))
+def test_decode_utf8_matches_python_on_random_bytes(spark, samples):
+    df = spark.createDataFrame([(s,) for s in samples], "b BINARY")
+    got = [r[0] for r in df.select(decode_utf8(F.col("b"))).collect()]
+    assert got == [s.decode("utf-8", errors="replace") for s in samples]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=" ;a\t\né", max_size=10), min_size=50, max_size=200))
+def test_split_fields_matches_java_split_on_random_text(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v STRING")
+    for d in (" ", ";"):
+        got = [list(r[0]) for r in df.select(split_fields(F.col("v"), d)).collect()]
+        assert got == [java_split(v, d) for v in values]
