@@ -69,6 +69,17 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_ingest_records(spark, f"{run}/out")
 
 
+def stream_log_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log ingest's text output read back line by line, with the batch of each line."""
+    run = new_run_dir(spark, "stream_log_ingest_text")
+    q = jobs.run_log_ingest(
+        spark, table_path(data_dir, "log_feed"), f"{run}/out", f"{run}/checkpoint", keep_index=False
+    )
+    q.awaitTermination()
+    q.stop()
+    return jobs.read_ingest_text(spark, f"{run}/out")
+
+
 def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_to_table")
     table = "log_records_" + run.rsplit("/", 1)[-1][:12]

@@ -249,6 +249,15 @@ def read_ingest_records(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/records").drop("batch_id")
 
 
+def read_ingest_text(spark: SparkSession, out_root: str) -> DataFrame:
+    """Lines of the per-batch text folders written by :func:`run_log_ingest`:
+    ``batch_id, line``. A record holding ``\n``, ``\r`` or ``\r\n`` reads back as
+    several lines, as any line-based reader of those files sees it."""
+    return spark.read.text(f"{out_root}/text").select(
+        F.col("batch_id").cast("long").alias("batch_id"), F.col("value").alias("line")
+    )
+
+
 def create_record_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the warehouse table of log records if absent, as Snappy-compressed Parquet."""
     spark.sql(

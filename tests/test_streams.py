@@ -154,3 +154,17 @@ def test_kafka_addresses_build_subscription_options():
 def test_kafka_source_needs_topics(spark):
     with pytest.raises(ValueError):
         jobs.run_word_count(spark, "kafka://b1:9092", "/unused", "/unused")
+
+
+@pytest.mark.parametrize("tables", SMALL)
+def test_stream_log_ingest_text_lines(spark, data_root, tables):
+    import re
+
+    d = f"{data_root}/{tables}"
+    want = []
+    for rec in (r[4] for r in log_records(d)):
+        # Each record is written followed by a newline; \r\n, \r and \n all end a line.
+        want.extend(re.split(r"\r\n|\r|\n", rec + "\n")[:-1])
+    got = streams.stream_log_ingest_text(spark, d)
+    assert got.columns == ["batch_id", "line"]
+    assert sorted(r["line"] for r in got.collect()) == sorted(want)
