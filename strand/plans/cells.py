@@ -68,6 +68,7 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_put_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts the store refuses (unknown table, undeclared family, null value), each with its reason."""
     puts, catalog = load(spark, data_dir)
     return cl.rejected_puts(puts, catalog)
 
@@ -103,11 +104,13 @@ def put_cell(spark: SparkSession, puts: DataFrame, catalog: DataFrame, cell: dic
 
 
 def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the single cell ``PUT_CELL`` into its row and return that row's visible cells."""
     puts, catalog = load(spark, data_dir)
     return put_cell(spark, puts, catalog, PUT_CELL)
 
 
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible cells of every row named by a key probe; unknown, null or altered keys return nothing."""
     probes = read_table(spark, data_dir, "key_probes")
     return cl.get_rows(_visible(spark, data_dir), probes).select(
         "probe_id", "table_name", "row_key", "family", "qualifier", "value"
@@ -115,6 +118,7 @@ def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and pv of each probed page-view row, versions resolved while gathering the row."""
     probes = read_table(spark, data_dir, "key_probes").where(F.col("table_name") == PAGE_TABLE)
     rows = cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name", "pv"])
     keys = probes.where(F.col("row_key").isNotNull()).select("probe_id", "row_key")
@@ -122,6 +126,7 @@ def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_scan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row key of every table once, with its 1-based position in byte order within its table."""
     puts, catalog = load(spark, data_dir)
     rows = cl.live_rows(cl.valid_puts(puts, catalog))
     return number_rows(rows, ["row_key"], name="pos", group_by=["table_name"]).select(
@@ -133,24 +138,29 @@ RANGE_START, RANGE_STOP = "0120240303", "0320240305"
 
 
 def cells_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible page-view cells of rows in the half-open key range; the bounds prune the Parquet scan."""
     cells = cl.row_range(_visible(spark, data_dir, PAGE_TABLE), RANGE_START, RANGE_STOP)
     return cells.select("row_key", "family", "qualifier", "value")
 
 
 def cells_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and pv of every page-view row holding at least one of them."""
     return cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name", "pv"])
 
 
 def cells_project_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visible cell of family ``basic`` in table ``user_profile``."""
     cells = cq.project_family(_visible(spark, data_dir, "user_profile"), "basic")
     return cells.select("row_key", "qualifier", "value")
 
 
 def cells_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view rows whose name contains 'HOME' in any case (rows without a name pass), as name and pv."""
     return cq.substring_filter(_valid(spark, data_dir, PAGE_TABLE), {"name": "HOME"}, ["name", "pv"])
 
 
 def cells_filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-view rows passing both substring filters (stat_date, name), as date, name and pv."""
     return cq.substring_filter(
         _valid(spark, data_dir, PAGE_TABLE),
         {"stat_date": "03-05", "name": "home"},
@@ -159,12 +169,14 @@ def cells_filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_filter_take(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 page-view rows in key order whose name contains 'cart' in any case."""
     names = cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name"])
     hits = names.where(contains_ignore_case(F.col("name"), "cart"))
     return cq.first_rows(hits, 100).select("pos", "row_key", "name")
 
 
 def cells_take(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 page-view rows in key order, each with all its visible cells as nested maps."""
     cells = _visible(spark, data_dir, PAGE_TABLE)
     first = cq.first_rows(cells.select("row_key").distinct(), 20)
     chosen = cells.join(F.broadcast(first), "row_key")  # at most 20 keys
@@ -187,17 +199,20 @@ def pageview_sums(spark: SparkSession, data_dir: str, day: str, rejects_path: st
 
 
 def pageview_grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views by (date, name) for rows of 2024-03-05; malformed pv rows go to a rejects folder."""
     run = new_run_dir(spark, "pageview_grouped_sum")
     return pageview_sums(spark, data_dir, "2024-03-05", f"{run}/rejects")
 
 
 def cells_range_grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views by stat_date over the rows whose keys lie in ['04', '08')."""
     cells = cl.row_range(_valid(spark, data_dir, PAGE_TABLE), "04", "08")
     sums, _ = cq.grouped_sum(cells, {}, ["stat_date"], "pv")
     return sums.select("stat_date", "n_rows", "total")
 
 
 def cells_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (not cells) of each catalog table; a row exists while it has a valid put."""
     puts, catalog = load(spark, data_dir)
     return cl.count_rows_per_table(cl.live_rows(cl.valid_puts(puts, catalog)), catalog)
 
@@ -219,6 +234,7 @@ def cells_row_count_approx(spark: SparkSession, data_dir: str, lg_config_k: int
 
 
 def cells_family_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each declared family, the rows holding at least one visible cell in it."""
     puts, catalog = load(spark, data_dir)
     rows = cl.valid_puts(puts, catalog).select("table_name", "family", "row_key").distinct()
     counts = rows.groupBy("table_name", "family").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -240,6 +256,7 @@ def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each table still holding a visible cell after the whole-row deletes."""
     _, catalog = load(spark, data_dir)
     rows = _after_deletes(spark, data_dir).select("table_name", "row_key").distinct()
     return cl.count_rows_per_table(rows, catalog)
@@ -261,16 +278,19 @@ def assign_uuid_keys(rows: DataFrame, path: str) -> DataFrame:
 
 
 def cells_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random UUID key for every page-view row, written once and read back."""
     puts, catalog = load(spark, data_dir)
     rows = cl.live_rows(cl.valid_puts(puts.where(F.col("table_name") == PAGE_TABLE), catalog))
     return assign_uuid_keys(rows, f"{new_run_dir(spark, 'cells_uuid_keys')}/mapping")
 
 
 def cells_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row as one record: family → qualifier → visible value."""
     return cl.assemble_rows(_visible(spark, data_dir))
 
 
 def cells_rows_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembled rows flattened back to one record per visible cell."""
     return cl.flatten_rows(cells_rows(spark, data_dir))
 
 

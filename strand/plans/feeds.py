@@ -31,12 +31,14 @@ def _all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat message with key and value decoded from UTF-8 (invalid bytes become U+FFFD)."""
     return decoded(_feed(spark, data_dir, "text_feed")).select(
         "topic", "part_id", "msg_offset", "msg_key", "msg_value"
     )
 
 
 def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oldest offset, end offset and message count of every topic partition of the three feeds."""
     return ms.partition_offsets(_all_feeds(spark, data_dir))
 
 
@@ -44,6 +46,7 @@ SUBSCRIBED_TOPICS = ("term_up_position", "term_up_position_late")
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the subscribed report topics; the topic list reaches the scan as a filter."""
     return _feed(spark, data_dir, "report_feed", SUBSCRIBED_TOPICS)
 
 
@@ -51,23 +54,28 @@ START_INSTANT = dt.datetime(2024, 3, 4, 9, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def topic_start_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log partition read from its first message created at or after ``START_INSTANT``."""
     feed = _feed(spark, data_dir, "log_feed").select("topic", "part_id", "msg_offset", "msg_ts")
     return ms.start_at_time(feed, START_INSTANT)
 
 
 def message_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per space-separated word occurrence of every chat message, with its position."""
     return ms.message_words(_feed(spark, data_dir, "text_feed"))
 
 
 def log_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 5-second interval of message time: log messages, records, empty records, null values."""
     return ms.ingest_stats(_feed(spark, data_dir, "log_feed"))
 
 
 def consumer_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group's current position per partition: its latest commit."""
     return gr.group_positions(read_table(spark, data_dir, "group_offsets"))
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consumer group trails the end of every partition it committed on."""
     positions = gr.group_positions(read_table(spark, data_dir, "group_offsets"))
     return gr.group_lag(positions, _all_feeds(spark, data_dir))
 
@@ -96,6 +104,7 @@ RESUME_GROUP = "log_ingest"
 
 
 def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume group ``log_ingest`` on the log topics from its saved positions, then save new ones."""
     run = new_run_dir(spark, "topic_resume")
     feed = _feed(spark, data_dir, "log_feed")
     commits = read_table(spark, data_dir, "group_offsets")
@@ -129,6 +138,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_merge_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """text_feed and report_feed read together with their schemas merged by column name."""
     paths = [table_path(data_dir, "text_feed"), table_path(data_dir, "report_feed")]
     return read_feeds(spark, paths).select(*ENVELOPE_WITH_HEADERS.fieldNames())
 

@@ -36,15 +36,18 @@ def _word_count_run(
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed chat topics counted per word and 5-second interval of message time."""
     return jobs.read_word_counts(spark, _word_count_run(spark, data_dir, "stream_word_count"))
 
 
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most ten word-count rows of every interval, as the console preview shows them."""
     counts = jobs.read_word_counts(spark, _word_count_run(spark, data_dir, "stream_console_preview"))
     return jobs.preview(counts, 10)
 
 
 def stream_word_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word count read under group ``wc_audit`` with parallel readers, as one audit row per interval."""
     out = _word_count_run(
         spark, data_dir, f"stream_word_count_audit/{WORD_COUNT_GROUP}", GROUP_READERS, WORD_COUNT_GROUP
     )
@@ -52,6 +55,7 @@ def stream_word_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words counted per micro-batch of arrival, as a live stream with a 5-second trigger groups them."""
     run = new_run_dir(spark, "word_count_by_arrival")
     q = jobs.run_word_count_by_arrival(
         spark, table_path(data_dir, "text_feed"), f"{run}/out", f"{run}/checkpoint"
@@ -62,6 +66,7 @@ def word_count_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed log topics split into records on ';', each batch landed as text (and indexed Parquet)."""
     run = new_run_dir(spark, "stream_log_ingest")
     q = jobs.run_log_ingest(spark, table_path(data_dir, "log_feed"), f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
@@ -81,6 +86,7 @@ def stream_log_ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed log records landed in a Snappy Parquet warehouse table that survives restarts."""
     run = new_run_dir(spark, "stream_to_table")
     table = "log_records_" + run.rsplit("/", 1)[-1][:12]
     q = jobs.run_to_table(
@@ -105,6 +111,7 @@ def stream_rate_limit_from(spark: SparkSession, topic_dir: str) -> DataFrame:
 
 
 def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log topics read from their end at the first start: nothing already stored is delivered."""
     run = new_run_dir(spark, "topic_start_latest")
     q = jobs.run_start_latest(spark, table_path(data_dir, "log_feed"), f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
