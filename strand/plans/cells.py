@@ -51,15 +51,16 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole put log: resolved cells are written per table (sorted by row key, so
-    key filters prune files), rejected puts are set aside with their reason."""
+    """Apply the whole put log: resolved cells are written per table, range-partitioned and
+    sorted by row key so that each file covers its own key slice and key or range filters
+    skip whole files by their statistics; rejected puts are set aside with their reason."""
     puts, catalog = load(spark, data_dir)
     run = new_run_dir(spark, "cells_upsert")
     cl.rejected_puts(puts, catalog).write.parquet(f"{run}/rejects")
     store = f"{run}/cells"
     (
         cl.visible_cells(puts, catalog)
-        .repartition("table_name", "row_key")
+        .repartitionByRange("table_name", "row_key")
         .sortWithinPartitions("table_name", "row_key")
         .write.partitionBy("table_name")
         .parquet(store)
