@@ -66,6 +66,18 @@ def visible_cells(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     return resolve(valid_puts(puts, catalog))
 
 
+def write_store(cells: DataFrame, path: str) -> None:
+    """Write cells as a table store: a folder per table, files range-partitioned and sorted
+    by row key, so each file covers its own key slice and key or range filters skip whole
+    files by their statistics."""
+    (
+        cells.repartitionByRange("table_name", "row_key")
+        .sortWithinPartitions("table_name", "row_key")
+        .write.partitionBy("table_name")
+        .parquet(path)
+    )
+
+
 def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Mask visible cells by whole-row deletes.
 

@@ -51,20 +51,13 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole put log: resolved cells are written per table, range-partitioned and
-    sorted by row key so that each file covers its own key slice and key or range filters
-    skip whole files by their statistics; rejected puts are set aside with their reason."""
+    """Apply the whole put log: resolved cells are written as a table store (see
+    ``write_store``) and rejected puts are set aside with their reason."""
     puts, catalog = load(spark, data_dir)
     run = new_run_dir(spark, "cells_upsert")
     cl.rejected_puts(puts, catalog).write.parquet(f"{run}/rejects")
     store = f"{run}/cells"
-    (
-        cl.visible_cells(puts, catalog)
-        .repartitionByRange("table_name", "row_key")
-        .sortWithinPartitions("table_name", "row_key")
-        .write.partitionBy("table_name")
-        .parquet(store)
-    )
+    cl.write_store(cl.visible_cells(puts, catalog), store)
     return spark.read.parquet(store).select(*cl.VISIBLE_COLUMNS)
 
 
@@ -252,7 +245,7 @@ def _after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells still visible after whole-row deletes, written as a new table."""
     out = f"{new_run_dir(spark, 'cells_delete')}/cells"
-    _after_deletes(spark, data_dir).write.partitionBy("table_name").parquet(out)
+    cl.write_store(_after_deletes(spark, data_dir), out)
     return spark.read.parquet(out).select(*cl.VISIBLE_COLUMNS)
 
 
