@@ -49,18 +49,31 @@ def rejected_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     return _checked(puts, catalog).where(F.col("reason").isNotNull()).select(*PUT_COLUMNS, "reason")
 
 
-def resolve(puts: DataFrame) -> DataFrame:
+def resolve(puts: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Visible cells of valid puts: one row per cell with its winning ``value`` and ``version``.
 
     Arrival order does not matter; exact repeats and old versions arriving late change
-    nothing, so resolving the same log again gives the same cells.
+    nothing, so resolving the same log again gives the same cells. With ``keep_seq`` the
+    winner's ``seq`` is kept as well, which is what a store needs to take later puts.
     """
     win = F.max(F.struct("version", "seq", "value")).alias("_w")
+    kept = [F.col("_w.seq").alias("seq")] if keep_seq else []
     return puts.groupBy(*CELL_KEY).agg(win).select(
-        *CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version")
+        *CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version"), *kept
     )
 
 
+def upsert_cells(store: DataFrame, puts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Upsert a batch of puts into a store of resolved cells (with ``seq``), giving the new store.
+
+    Resolution is a maximum per cell, so resolving the stored winners together with the new
+    valid puts equals resolving the whole history: each batch costs a shuffle of the store
+    plus the batch, never a replay of every put ever made.
+    """
+    fresh = valid_puts(puts, catalog).select(*PUT_COLUMNS)
+    return resolve(store.select(*PUT_COLUMNS).unionByName(fresh), keep_seq=True)
+
+
 def visible_cells(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Validate and resolve a put log: ``table_name, row_key, family, qualifier, value, version``."""
     return resolve(valid_puts(puts, catalog))

@@ -57,7 +57,8 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "cells_upsert")
     cl.rejected_puts(puts, catalog).write.parquet(f"{run}/rejects")
     store = f"{run}/cells"
-    cl.write_store(cl.visible_cells(puts, catalog), store)
+    # The store keeps each winner's seq, so later batches can be merged with upsert_cells.
+    cl.write_store(cl.resolve(cl.valid_puts(puts, catalog), keep_seq=True), store)
     return spark.read.parquet(store).select(*cl.VISIBLE_COLUMNS)
 
 
