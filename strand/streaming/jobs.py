@@ -244,6 +244,34 @@ def run_log_ingest(
     return _start(stream, batch, checkpoint, trigger)
 
 
+def run_group_consumer(
+    spark: SparkSession,
+    source: str,
+    group_id: str,
+    out_root: str,
+    checkpoint_root: str,
+    topics: Iterable[str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Consume a feed under ``group_id``, emitting every message value once across runs.
+
+    The group's position is the checkpoint at ``<checkpoint_root>/<group_id>``: each run
+    starts after the last batch the group finished, so a run with nothing new emits
+    nothing. Values land decoded under ``<out_root>/<group_id>/values/batch_id=N``.
+    """
+    from strand.functions.text import decode_utf8
+
+    stream = _source(spark, source, topics, group_id=group_id).select(
+        "topic", "part_id", "msg_offset", decode_utf8(F.col("msg_value")).alias("msg_value")
+    )
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        if not df.isEmpty():
+            _write_batch(df, f"{out_root}/{group_id}", "values", batch_id)
+
+    return _start(stream, batch, f"{checkpoint_root}/{group_id}", trigger)
+
+
 def read_ingest_records(spark: SparkSession, out_root: str) -> DataFrame:
     """Records written by :func:`run_log_ingest` with their message coordinates."""
     return spark.read.parquet(f"{out_root}/records").drop("batch_id")

@@ -168,3 +168,21 @@ def test_stream_log_ingest_text_lines(spark, data_root, tables):
     got = streams.stream_log_ingest_text(spark, d)
     assert got.columns == ["batch_id", "line"]
     assert sorted(r["line"] for r in got.collect()) == sorted(want)
+
+
+def test_group_consumer_resumes_from_its_checkpoint(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    t, add_second = _stage_halves(d, "log_feed", tmp_path / "topic")
+    src, out, ck = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def emitted():
+        return spark.read.parquet(f"{out}/log_ingest/values").drop("batch_id")
+
+    jobs.run_group_consumer(spark, src, "log_ingest", out, ck).awaitTermination()
+    first = emitted().count()
+    jobs.run_group_consumer(spark, src, "log_ingest", out, ck).awaitTermination()
+    assert emitted().count() == first  # nothing new, nothing emitted
+    add_second()
+    jobs.run_group_consumer(spark, src, "log_ingest", out, ck).awaitTermination()
+    want = [(r["topic"], r["part_id"], r["msg_offset"], decode(r["msg_value"])) for r in t.to_pylist()]
+    assert normalized(emitted().collect()) == normalized(want)
