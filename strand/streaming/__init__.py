@@ -3,8 +3,10 @@
 from strand.streaming.jobs import (
     read_batch_sizes,
     read_ingest_records,
+    read_ingest_text,
     read_word_counts,
     read_word_count_audit,
+    run_group_consumer,
     run_log_ingest,
     run_rate_limited,
     run_start_latest,
@@ -16,8 +18,10 @@ from strand.streaming.jobs import (
 __all__ = [
     "read_batch_sizes",
     "read_ingest_records",
+    "read_ingest_text",
     "read_word_counts",
     "read_word_count_audit",
+    "run_group_consumer",
     "run_log_ingest",
     "run_rate_limited",
     "run_start_latest",
