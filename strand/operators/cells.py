@@ -170,6 +170,16 @@ def row_range(cells: DataFrame, start: str | None, stop: str | None) -> DataFram
     return cells.where(cond)
 
 
+def probed_puts(puts: DataFrame, probes: DataFrame) -> DataFrame:
+    """Puts of the rows named by ``probes`` only, so a lookup resolves just those rows.
+
+    The distinct probed keys are broadcast after a size check; beyond it the semi join
+    shuffles, where adaptive execution splits a hot probed row.
+    """
+    keys = probes.where(F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
+    return join_small(puts, keys, ["table_name", "row_key"], "left_semi")
+
+
 def get_rows(cells: DataFrame, probes: DataFrame) -> DataFrame:
     """Cells of the rows named by ``probes`` (``probe_id, table_name, row_key``), matched exactly.
 

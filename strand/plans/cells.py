@@ -105,17 +105,21 @@ def cells_put(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visible cells of every row named by a key probe; unknown, null or altered keys return nothing."""
+    """Visible cells of every row named by a key probe; unknown, null or altered keys return
+    nothing. Only the probed rows' puts are resolved."""
     probes = read_table(spark, data_dir, "key_probes")
-    return cl.get_rows(_visible(spark, data_dir), probes).select(
+    puts, catalog = load(spark, data_dir)
+    cells = cl.visible_cells(cl.probed_puts(puts, probes), catalog)
+    return cl.get_rows(cells, probes).select(
         "probe_id", "table_name", "row_key", "family", "qualifier", "value"
     )
 
 
 def cells_get_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and pv of each probed page-view row, versions resolved while gathering the row."""
+    """Name and pv of each probed page-view row; only the probed rows are gathered."""
     probes = read_table(spark, data_dir, "key_probes").where(F.col("table_name") == PAGE_TABLE)
-    rows = cq.project(_valid(spark, data_dir, PAGE_TABLE), ["name", "pv"])
+    puts = cl.probed_puts(_valid(spark, data_dir, PAGE_TABLE), probes)
+    rows = cq.project(puts, ["name", "pv"])
     keys = probes.where(F.col("row_key").isNotNull()).select("probe_id", "row_key")
     return rows.join(keys, "row_key").select("probe_id", "row_key", "name", "pv")
 
@@ -171,11 +175,13 @@ def cells_filter_take(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cells_take(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 page-view rows in key order, each with all its visible cells as nested maps."""
-    cells = _visible(spark, data_dir, PAGE_TABLE)
-    first = cq.first_rows(cells.select("row_key").distinct(), 20)
-    chosen = cells.join(F.broadcast(first), "row_key")  # at most 20 keys
-    rows = cl.assemble_rows(chosen.drop("table_name"), with_table=False)
+    """The first 20 page-view rows in key order, each with all its visible cells as nested
+    maps. A row is visible exactly when it has a valid put, so the first keys are found
+    without resolving anything, and only those 20 rows are resolved."""
+    puts = _valid(spark, data_dir, PAGE_TABLE)
+    first = cq.first_rows(cl.live_rows(puts).select("row_key"), 20)
+    chosen = puts.join(F.broadcast(first.select("row_key")), "row_key", "left_semi")  # 20 keys
+    rows = cl.assemble_rows(cl.resolve(chosen).drop("table_name"), with_table=False)
     return rows.join(F.broadcast(first), "row_key").select("pos", "row_key", "families")
 
 
