@@ -117,6 +117,22 @@ def live_rows(puts: DataFrame) -> DataFrame:
     return puts.select("table_name", "row_key").distinct()
 
 
+def live_rows_after_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Distinct ``(table_name, row_key)`` still holding a visible cell after row deletes.
+
+    A cell's winner carries its highest version, so a row keeps a visible cell exactly
+    when its newest valid put is newer than its newest delete. That needs one fixed-width
+    maximum per row (a hash aggregate with map-side partial results), not the full
+    resolution of every cell.
+    """
+    newest = puts.groupBy("table_name", "row_key").agg(F.max("version").alias("_put"))
+    deleted = deletes.groupBy("table_name", "row_key").agg(F.max("version").alias("_deleted"))
+    joined = newest.join(deleted, ["table_name", "row_key"], "left")
+    return joined.where(F.col("_deleted").isNull() | (F.col("_put") > F.col("_deleted"))).select(
+        "table_name", "row_key"
+    )
+
+
 def count_rows_per_table(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """``table_name, n_rows`` for every catalog table, 0 for a table with no rows."""
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))

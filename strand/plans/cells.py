@@ -258,8 +258,9 @@ def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each table still holding a visible cell after the whole-row deletes."""
-    _, catalog = load(spark, data_dir)
-    rows = _after_deletes(spark, data_dir).select("table_name", "row_key").distinct()
+    puts, catalog = load(spark, data_dir)
+    deletes = read_table(spark, data_dir, "row_deletes")
+    rows = cl.live_rows_after_deletes(cl.valid_puts(puts, catalog), deletes)
     return cl.count_rows_per_table(rows, catalog)
 
 
