@@ -1,6 +1,7 @@
 """Structured Streaming jobs over topic feeds, with checkpointed, retry-safe sinks."""
 
 from strand.streaming.jobs import (
+    read_batch_offsets,
     read_batch_sizes,
     read_ingest_records,
     read_ingest_text,
@@ -16,6 +17,7 @@ from strand.streaming.jobs import (
 )
 
 __all__ = [
+    "read_batch_offsets",
     "read_batch_sizes",
     "read_ingest_records",
     "read_ingest_text",

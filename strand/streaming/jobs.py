@@ -367,6 +367,29 @@ def read_batch_sizes(spark: SparkSession, out_root: str) -> DataFrame:
     return numbered.select((F.col("_pos") - 1).cast("long").alias("batch_id"), "n_messages")
 
 
+def read_batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:
+    """``batch_id, topic, part_id, n_messages, first_offset, last_offset``: the offset range
+    every batch took from each partition, with batches numbered as ``read_batch_sizes`` does.
+
+    Together these rows state the intake law: per partition, each batch starts above
+    where the previous one ended. There is one row per batch and partition, so the table
+    of batch numbers joined back is small next to the messages it describes.
+    """
+    from strand.functions.ranking import number_rows
+    from strand.workspace import join_small
+
+    ranges = spark.read.parquet(f"{out_root}/batches")
+    ids = number_rows(ranges.select("batch_id").distinct(), ["batch_id"], name="_pos")
+    return join_small(ranges, ids, "batch_id").select(
+        (F.col("_pos") - 1).cast("long").alias("batch_id"),
+        "topic",
+        "part_id",
+        F.col("n_messages").cast("long").alias("n_messages"),
+        F.col("min_offset").alias("first_offset"),
+        F.col("max_offset").alias("last_offset"),
+    )
+
+
 def run_start_latest(
     spark: SparkSession,
     source: str,
