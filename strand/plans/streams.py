@@ -133,3 +133,28 @@ def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     except Exception:  # no batch delivered anything, so the folder was never made
         return spark.createDataFrame([], schema)
+
+
+# Report order for keys within a batch, as the batch publish ranks them.
+PUBLISH_ORDER = ["msg_ts", "topic", "part_id", "msg_offset"]
+
+# On stored input the stream takes report_feed in one batch, so its keys are those of the
+# batch publish: non-null reports ranked by time, topic, partition and offset.
+TOPIC_PUBLISH_STREAM_SQL = """
+SELECT 'report_out' AS topic,
+       CAST(row_number() OVER (ORDER BY msg_ts, topic, part_id, msg_offset) AS VARCHAR) AS msg_key,
+       msg_value, topic AS source_topic, part_id AS source_part_id, msg_offset AS source_offset
+FROM report_feed WHERE msg_value IS NOT NULL"""
+
+
+def topic_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position reports published continuously to ``report_out``: every non-null report,
+    keyed 1, 2, 3, ... with keys continuing across batches and restarts; the published
+    topic read back."""
+    run = new_run_dir(spark, "topic_publish_stream")
+    q = jobs.run_publish_stream(
+        spark, table_path(data_dir, "report_feed"), f"{run}/out", f"{run}/checkpoint", "report_out", PUBLISH_ORDER
+    )
+    q.awaitTermination()
+    q.stop()
+    return jobs.read_published(spark, f"{run}/out")

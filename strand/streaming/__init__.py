@@ -5,10 +5,12 @@ from strand.streaming.jobs import (
     read_batch_sizes,
     read_ingest_records,
     read_ingest_text,
+    read_published,
     read_word_counts,
     read_word_count_audit,
     run_group_consumer,
     run_log_ingest,
+    run_publish_stream,
     run_rate_limited,
     run_start_latest,
     run_to_table,
@@ -21,10 +23,12 @@ __all__ = [
     "read_batch_sizes",
     "read_ingest_records",
     "read_ingest_text",
+    "read_published",
     "read_word_counts",
     "read_word_count_audit",
     "run_group_consumer",
     "run_log_ingest",
+    "run_publish_stream",
     "run_rate_limited",
     "run_start_latest",
     "run_to_table",

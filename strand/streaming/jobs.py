@@ -272,6 +272,72 @@ def run_group_consumer(
     return _start(stream, batch, f"{checkpoint_root}/{group_id}", trigger)
 
 
+def run_publish_stream(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint: str,
+    target_topic: str,
+    order: list[str],
+    topics: Iterable[str] | None = None,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Publish every message of a feed with a value to ``target_topic`` as it arrives,
+    keyed 1, 2, 3, ... in arrival order: batch after batch, and within a batch in ``order``
+    (which must identify a message). Keys continue across restarts.
+
+    Each batch writes its messages under ``published/batch_id=N`` and its last key under
+    ``keys/batch_id=N`` (one row, written even when nothing was published), and starts its
+    keys after the last key of batch ``N - 1``. A retried batch overwrites both folders
+    with the same keys, so no key repeats or goes missing, and each batch reads one row
+    however long the stream has run. Keys and values are stored as UTF-8 bytes.
+    """
+    from strand.functions.ranking import number_rows
+    from strand.functions.text import utf8_bytes
+
+    stream = _source(spark, source, topics, max_files_per_trigger).where(F.col("msg_value").isNotNull())
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        base = _last_key(spark, out_root, batch_id - 1) if batch_id > 0 else 0
+        last = base
+        if not df.isEmpty():
+            ranked = number_rows(df, order, name="_n")
+            keyed = ranked.withColumn("_key", F.col("_n") + F.lit(base))
+            out = keyed.select(
+                F.lit(target_topic).alias("topic"),
+                utf8_bytes(F.col("_key").cast("string")).alias("msg_key"),
+                "msg_value",
+                F.col("topic").alias("source_topic"),
+                F.col("part_id").alias("source_part_id"),
+                F.col("msg_offset").alias("source_offset"),
+            )
+            _write_batch(out, out_root, "published", batch_id)
+            last = base + keyed.count()
+        ends = spark.createDataFrame([(int(last),)], "last_key BIGINT")
+        _write_batch(ends.coalesce(1), out_root, "keys", batch_id)
+
+    return _start(stream, batch, checkpoint, trigger)
+
+
+def _last_key(spark: SparkSession, out_root: str, batch_id: int) -> int:
+    return int(spark.read.parquet(f"{out_root}/keys/batch_id={batch_id}").first()["last_key"])
+
+
+def read_published(spark: SparkSession, out_root: str) -> DataFrame:
+    """Messages written by :func:`run_publish_stream`, with the key decoded to text."""
+    from strand.functions.text import decode_utf8
+
+    return spark.read.parquet(f"{out_root}/published").select(
+        "topic",
+        decode_utf8(F.col("msg_key")).alias("msg_key"),
+        "msg_value",
+        "source_topic",
+        "source_part_id",
+        "source_offset",
+    )
+
+
 def read_ingest_records(spark: SparkSession, out_root: str) -> DataFrame:
     """Records written by :func:`run_log_ingest` with their message coordinates."""
     return spark.read.parquet(f"{out_root}/records").drop("batch_id")

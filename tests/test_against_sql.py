@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from strand.plans import cells, feeds
+from strand.plans import cells, feeds, streams
 from tests.conftest import duck, normalized
 
 CASES = {
@@ -36,6 +36,7 @@ CASES = {
     "consumer_group_lag": (feeds.consumer_group_lag, feeds.CONSUMER_GROUP_LAG_SQL),
     "log_ingest_audit": (feeds.log_ingest_audit, feeds.LOG_INGEST_AUDIT_SQL),
     "topic_publish": (feeds.topic_publish, feeds.TOPIC_PUBLISH_SQL),
+    "topic_publish_stream": (streams.topic_publish_stream, streams.TOPIC_PUBLISH_STREAM_SQL),
     "feed_merge_schema": (feeds.feed_merge_schema, feeds.FEED_MERGE_SCHEMA_SQL),
 }
 

@@ -186,3 +186,27 @@ def test_group_consumer_resumes_from_its_checkpoint(spark, data_root, tmp_path):
     jobs.run_group_consumer(spark, src, "log_ingest", out, ck).awaitTermination()
     want = [(r["topic"], r["part_id"], r["msg_offset"], decode(r["msg_value"])) for r in t.to_pylist()]
     assert normalized(emitted().collect()) == normalized(want)
+
+
+def test_publish_stream_keys_continue_across_restarts(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    t, add_second = _stage_halves(d, "report_feed", tmp_path / "topic")
+    src, out, ck = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")
+    order = streams.PUBLISH_ORDER
+    jobs.run_publish_stream(spark, src, out, ck, "report_out", order).awaitTermination()
+    jobs.run_publish_stream(spark, src, out, ck, "report_out", order).awaitTermination()  # nothing new
+    add_second()
+    jobs.run_publish_stream(spark, src, out, ck, "report_out", order).awaitTermination()
+
+    def ranked(part):
+        kept = [r for r in part if r["msg_value"] is not None]
+        return sorted(kept, key=lambda r: tuple(r[c] for c in order))
+
+    half = t.num_rows // 2
+    arrived = ranked(t.slice(0, half).to_pylist()) + ranked(t.slice(half).to_pylist())
+    want = [
+        ("report_out", str(i), r["msg_value"], r["topic"], r["part_id"], r["msg_offset"])
+        for i, r in enumerate(arrived, start=1)
+    ]
+    got = jobs.read_published(spark, out).collect()
+    assert normalized(got) == normalized(want)
