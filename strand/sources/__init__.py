@@ -3,6 +3,7 @@
 from strand.sources.feeds import (
     ENVELOPE,
     ENVELOPE_WITH_HEADERS,
+    binary_as_text,
     decoded,
     kafka_reader_options,
     publish,
@@ -14,6 +15,7 @@ from strand.sources.feeds import (
 __all__ = [
     "ENVELOPE",
     "ENVELOPE_WITH_HEADERS",
+    "binary_as_text",
     "decoded",
     "kafka_reader_options",
     "publish",

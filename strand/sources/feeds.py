@@ -6,14 +6,15 @@ msg_value`` (plus ``headers`` for feeds that carry them). Two transports share i
 - a Parquet folder a publisher appends to, read with a declared schema (nothing inferred);
 - a Kafka cluster, through Spark's Kafka source, whose columns are renamed to the envelope.
 
-Readers never decode bytes themselves; :func:`decoded` turns key and value into text.
+Readers never decode bytes themselves; :func:`decoded` turns key and value into text and
+:func:`binary_as_text` every binary column.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +135,41 @@ def decoded(df: DataFrame) -> DataFrame:
     )
 
 
+def _has_binary(t: T.DataType) -> bool:
+    if isinstance(t, T.BinaryType):
+        return True
+    if isinstance(t, T.StructType):
+        return any(_has_binary(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _has_binary(t.elementType)
+    if isinstance(t, T.MapType):
+        return _has_binary(t.valueType)
+    return False
+
+
+def _as_text(c: Column, t: T.DataType) -> Column:
+    if not _has_binary(t):
+        return c
+    if isinstance(t, T.BinaryType):
+        return decode_utf8(c)
+    if isinstance(t, T.StructType):
+        fields = [_as_text(c[f.name], f.dataType).alias(f.name) for f in t.fields]
+        return F.when(c.isNotNull(), F.struct(*fields))
+    if isinstance(t, T.ArrayType):
+        return F.transform(c, lambda x: _as_text(x, t.elementType))
+    return F.transform_values(c, lambda _, v: _as_text(v, t.valueType))
+
+
+def binary_as_text(df: DataFrame) -> DataFrame:
+    """Every binary column, also inside structs, arrays and map values, decoded from UTF-8.
+
+    This is what Parquet's ``binaryAsString`` reading asks for. Spark's setting of that
+    name only applies to files whose writer left strings unmarked, so the columns are
+    decoded explicitly; invalid bytes become U+FFFD. Map keys are left as they are.
+    """
+    return df.select(*[_as_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 def publish(
     df: DataFrame,
     topic: str,
