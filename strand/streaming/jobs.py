@@ -282,6 +282,7 @@ def run_publish_stream(
     topics: Iterable[str] | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
     """Publish every message of a feed with a value to ``target_topic`` as it arrives,
     keyed 1, 2, 3, ... in arrival order: batch after batch, and within a batch in ``order``
@@ -292,7 +293,11 @@ def run_publish_stream(
     keys after the last key of batch ``N - 1``. A retried batch overwrites both folders
     with the same keys, so no key repeats or goes missing, and each batch reads one row
     however long the stream has run. Keys and values are stored as UTF-8 bytes.
+
+    With ``bootstrap_servers`` each batch goes to Kafka instead, acknowledged by all
+    in-sync replicas; a retried batch is then sent again with the same keys.
     """
+    from strand.sources.feeds import publish
     from strand.functions.ranking import number_rows
     from strand.functions.text import utf8_bytes
 
@@ -312,7 +317,10 @@ def run_publish_stream(
                 F.col("part_id").alias("source_part_id"),
                 F.col("msg_offset").alias("source_offset"),
             )
-            _write_batch(out, out_root, "published", batch_id)
+            if bootstrap_servers is None:
+                _write_batch(out, out_root, "published", batch_id)
+            else:
+                publish(out.drop("topic"), target_topic, bootstrap_servers=bootstrap_servers)
             last = base + keyed.count()
         ends = spark.createDataFrame([(int(last),)], "last_key BIGINT")
         _write_batch(ends.coalesce(1), out_root, "keys", batch_id)
