@@ -129,15 +129,22 @@ def run_word_count(
         _write_batch(counts, out_root, "counts", batch_id)
         _write_batch(interval_message_stats(df, seconds), out_root, "messages", batch_id)
         written = spark.read.parquet(f"{out_root}/counts/batch_id={batch_id}")
-        n_words = written.agg(F.sum("n")).first()[0] or 0
-        n_messages = df.count()
-        audit = spark.range(1).select(
+        # The audit row sums the two small outputs just written, in one job, rather than
+        # rescanning the batch.
+        stats = spark.read.parquet(f"{out_root}/messages/batch_id={batch_id}")
+        zero = F.lit(0).cast("long")
+        totals = (
+            written.select(F.col("n").cast("long").alias("w"), zero.alias("m"))
+            .unionByName(stats.select(zero.alias("w"), F.col("n_messages").cast("long").alias("m")))
+            .agg(F.sum("w").alias("w"), F.sum("m").alias("m"))
+        )
+        audit = totals.select(
             F.lit(batch_id).cast("long").alias("batch"),
             format_second(F.current_timestamp(), tz).alias("batch_label"),
-            F.lit(n_messages).cast("long").alias("n_messages"),
-            F.lit(n_words).cast("long").alias("n_words"),
+            F.coalesce(F.col("m"), zero).alias("n_messages"),
+            F.coalesce(F.col("w"), zero).alias("n_words"),
         )
-        _write_batch(audit, out_root, "audit", batch_id)
+        _write_batch(audit.coalesce(1), out_root, "audit", batch_id)
         if console_rows:
             print(f"-------- batch {batch_id} --------")
             written.show(console_rows, truncate=False)

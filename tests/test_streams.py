@@ -210,3 +210,24 @@ def test_publish_stream_keys_continue_across_restarts(spark, data_root, tmp_path
     ]
     got = jobs.read_published(spark, out).collect()
     assert normalized(got) == normalized(want)
+
+
+def test_word_count_audit_rows_total_each_batch(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    t, add_second = _stage_halves(d, "text_feed", tmp_path / "topic")
+    src, out, ck = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.run_word_count(spark, src, out, ck, console_rows=0).awaitTermination()
+    add_second()
+    jobs.run_word_count(spark, src, out, ck, console_rows=0).awaitTermination()
+    half = t.num_rows // 2
+
+    def totals(part):
+        return len(part), sum(len(java_split(decode(r["msg_value"]), " ")) for r in part)
+
+    got = spark.read.parquet(f"{out}/audit").orderBy("batch").collect()
+    assert [r["batch"] for r in got] == [0, 1]
+    assert [(r["n_messages"], r["n_words"]) for r in got] == [
+        totals(t.slice(0, half).to_pylist()),
+        totals(t.slice(half).to_pylist()),
+    ]
+    assert all(len(r["batch_label"]) == 19 for r in got)
