@@ -91,6 +91,25 @@ def write_store(cells: DataFrame, path: str) -> None:
     )
 
 
+def save_bucketed_store(cells: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Save resolved cells as the catalog table ``table`` at ``path``, bucketed and sorted
+    by ``(table_name, row_key)``.
+
+    Joins on the row key against this table (row deletes, key probes) then shuffle only the
+    other side: Spark reads each bucket as one partition already hashed on the key. The
+    cells are hash-partitioned into ``buckets`` first, the same hash the buckets use, so
+    every task writes a single bucket file instead of one file per bucket it happens to
+    hold. Choose ``buckets`` so one bucket is a comfortable task (a few hundred MB).
+    """
+    (
+        cells.repartition(buckets, "table_name", "row_key")
+        .write.bucketBy(buckets, "table_name", "row_key")
+        .sortBy("table_name", "row_key")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
 def apply_deletes(cells: DataFrame, deletes: DataFrame) -> DataFrame:
     """Mask visible cells by whole-row deletes.
 

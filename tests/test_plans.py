@@ -66,3 +66,37 @@ def test_console_preview_limits_each_interval_before_the_shuffle(spark):
     text = plan_text(preview(counts, 10))
     partial = text.index("WindowGroupLimit")
     assert "Partial" in text[partial:] and text.rindex("Exchange") < text.rindex("WindowGroupLimit")
+
+
+def test_bucketed_store_joins_without_shuffling_the_store(spark, data_root, tmp_path):
+    from strand.operators import cells as cl
+    from strand.plans.tables import read_table
+    from tests.conftest import normalized
+
+    d = f"{data_root}/odd"
+    visible = cells._visible(spark, d)
+    deletes = read_table(spark, d, "row_deletes")
+    probes = read_table(spark, d, "key_probes")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cl.save_bucketed_store(visible, "bucketed_cells", str(tmp_path / "store"), n)
+    saved = {
+        "spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled"),
+        "spark.sql.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.autoBroadcastJoinThreshold"),
+    }
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = spark.table("bucketed_cells")
+        # One file per bucket: the writer hashes rows into buckets before writing.
+        assert len(list((tmp_path / "store").glob("part-*.parquet"))) <= n
+        for got, want in [
+            (cl.apply_deletes(store, deletes), cl.apply_deletes(visible, deletes)),
+            (cl.get_rows(store, probes), cl.get_rows(visible, probes)),
+        ]:
+            text = plan_text(got)
+            assert "Bucketed: true" in text
+            assert normalized(got.collect()) == normalized(want.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+        spark.sql("DROP TABLE IF EXISTS bucketed_cells")
