@@ -8,9 +8,11 @@ create comes after the name's last drop, and the first such create made the curr
 
 from __future__ import annotations
 
+import json
 import logging
+import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -87,3 +89,58 @@ def log_missing_drops(outcomes: DataFrame, limit: int = 100) -> int:
 def declared_families(catalog: DataFrame) -> DataFrame:
     """One row per table and declared family: ``table_name, family``."""
     return catalog.select("table_name", F.explode("families").alias("family"))
+
+
+FAMILIES_PROPERTY = "strand.families"
+
+
+# Characters Spark's catalog accepts in a table name.
+_TABLE_NAME = re.compile(r"[A-Za-z0-9_]+")
+
+
+def _quoted(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"table name {name!r} may only hold letters, digits and '_'")
+    return "`" + name + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_table(spark: SparkSession, name: str, families: list[str], location: str) -> bool:
+    """Create the cell table ``name`` in Spark's catalog if it is absent; True when created.
+
+    The table holds puts (``row_key, qualifier, value, version, seq``) stored as Parquet,
+    partitioned by ``family``, at ``location``. Its families (named once each, first-given
+    order kept) are a table property. An existing table is left as it is, families
+    included. A table needs at least one family.
+    """
+    if spark.catalog.tableExists(_quoted(name)):
+        return False
+    fams = list(dict.fromkeys(families))
+    if not fams:
+        raise ValueError(f"table {name!r} needs at least one column family")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} "
+        "(row_key STRING, qualifier STRING, value STRING, version BIGINT, seq BIGINT, family STRING) "
+        f"USING parquet PARTITIONED BY (family) LOCATION {_literal(location)} "
+        f"TBLPROPERTIES ({_literal(FAMILIES_PROPERTY)} = {_literal(json.dumps(fams))})"
+    )
+    return True
+
+
+def drop_table(spark: SparkSession, name: str) -> bool:
+    """Drop the cell table ``name``; True when dropped. A missing table is logged, not
+    raised. The files at the table's location stay, as for any table with a location."""
+    if not spark.catalog.tableExists(_quoted(name)):
+        log.warning("drop of missing table %r changed nothing", name)
+        return False
+    spark.sql(f"DROP TABLE {_quoted(name)}")
+    return True
+
+
+def table_families(spark: SparkSession, name: str) -> list[str]:
+    """The declared families of the cell table ``name``."""
+    props = spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)} ({_literal(FAMILIES_PROPERTY)})").first()
+    return json.loads(props["value"])
