@@ -144,3 +144,21 @@ def table_families(spark: SparkSession, name: str) -> list[str]:
     """The declared families of the cell table ``name``."""
     props = spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)} ({_literal(FAMILIES_PROPERTY)})").first()
     return json.loads(props["value"])
+
+
+def append_puts(spark: SparkSession, name: str, puts: DataFrame) -> DataFrame:
+    """Append the valid puts (``row_key, family, qualifier, value, version, seq``) to the
+    cell table ``name`` and return the refused ones with ``reason``: ``undeclared_family``
+    or ``null_value``.
+
+    The families come from the table's property, a handful of names, so the check is a
+    column test with no join. Appends never rewrite stored files; readers resolve versions.
+    """
+    fams = table_families(spark, name)
+    reason = F.when(~F.col("family").isin(*fams) | F.col("family").isNull(), "undeclared_family").when(
+        F.col("value").isNull(), "null_value"
+    )
+    checked = puts.withColumn("reason", reason)
+    ok = checked.where(F.col("reason").isNull())
+    ok.select("row_key", "qualifier", "value", "version", "seq", "family").write.insertInto(_quoted(name))
+    return checked.where(F.col("reason").isNotNull())
