@@ -62,10 +62,14 @@ def join_small(
 ) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` only after counting it.
 
-    The count is bounded (``limit(max_rows + 1)``), so it stays cheap. A side that turns out
-    larger than ``max_rows`` is joined by a shuffle instead, where adaptive execution can
-    still split skewed partitions.
+    At most ``max_rows + 1`` rows of ``small`` are stored in the shared folder and
+    counted. When they are all of ``small``, that stored copy is what gets broadcast, so a
+    small side derived from a full scan (per-partition starts, distinct probe keys) is
+    computed once, not once for the count and again for the broadcast. A side that turns
+    out larger than ``max_rows`` is joined by a shuffle instead, where adaptive execution
+    can still split skewed partitions.
     """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return large.join(side, on, how)
+    head = cut_lineage(small.limit(max_rows + 1))
+    if head.count() <= max_rows:
+        return large.join(F.broadcast(head), on, how)
+    return large.join(small, on, how)
