@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strand.llm.common import link, read_documents
@@ -170,6 +171,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(named, "f").select(F.col("id").alias(id_col), F.col("f").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the smallest by id, then by text hash.
+
+    Of rows that repeat id and text, one stays. Null ids come first.
+    """
+    own = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("key"), F.col(text_col).alias("text"))
+    kept = near_duplicates(own, "key", "text", words, max_bits).select(F.col("component_id").alias("key")).distinct()
+    once = own.select("row", "key", F.row_number().over(W.partitionBy("key").orderBy(F.lit(0))).alias("copy")).filter("copy = 1")
+    return once.join(kept, "key", "left_semi").select("row.*")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the smallest id of its group."""
     found = near_duplicates(read_documents(spark, data_dir))

@@ -181,10 +181,14 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
 
 
+def learn_from_labels(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+    return train(training_rows(documents, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")))
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, learning from the labels of those not held out."""
     docs = read_documents(spark, data_dir)
-    model = train(training_rows(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")))
+    model = learn_from_labels(spark, docs, data_dir)
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity(F.col("text"), model).alias("t"))
     return scored.select(
         "doc_id", "held_out", F.col("t.score").alias("score"),
