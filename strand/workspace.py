@@ -1,6 +1,7 @@
 """Where jobs keep the files they write: checkpoints, sink folders and lineage cuts.
 
-All of it lives under the shared folder the cluster names in ``spark.checkpoint.dir``.
+All of it lives under the shared folder the cluster names in ``spark.checkpoint.dir``, or
+under the warehouse folder, which is shared as well, where none is named.
 Each job run takes a fresh sub-folder so that reruns never mix their output.
 """
 
@@ -18,7 +19,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is not set.
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse.
 
     Spark applies that setting to the context at start-up, so a folder given later with
     ``SparkContext.setCheckpointDir`` is used as well.
@@ -27,11 +28,8 @@ def work_root(spark: SparkSession) -> str:
         spark.conf.get(CHECKPOINT_CONF, None)
         or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
         or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     )
-    if not root:
-        raise ValueError(
-            f"{CHECKPOINT_CONF} is not set: name a folder that every executor can reach"
-        )
     return root.rstrip("/")
 
 
