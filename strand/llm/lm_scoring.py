@@ -8,8 +8,8 @@ counted pair, its logarithm less that of the word it replaces. So a document's s
 its n-grams to one table of terms, summed by document.
 
 The count table is partitioned by hash. Tasks count what they read before anything is shuffled
-and send n-grams as packed arrays. N-grams with more than ``FREQUENT`` of all occurrences, fewer
-than ``2 / FREQUENT`` by that definition, are looked up where the documents are read, so that no
+and send n-grams as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurrences,
+fewer than ``2 / FREQUENT`` by that definition, are looked up where the documents are read, so that no
 partition gathers a document list that grows without bound.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased, known by 32-bit
@@ -23,15 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strand.llm.common import Memo, read_documents
-from strand.workspace import cut_lineage
+from strand.workspace import new_run_dir
 
 BACKOFF = 0.4
 MIN_PAIR_COUNT = 2
-FREQUENT = 1e-4
+FREQUENT = 2e-5
 POOL_WORDS = 2_000_000
 PARTITION_CHARS = 20_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,6 +42,16 @@ def word_hash(word: bytes) -> int:
     return max(1, xxhash.xxh32_intdigest(word))
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed with all first bytes first, as sorted keys differ in their last bytes only."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T))
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    turned = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(turned.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 def ngrams(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(n-gram, text) of every word and pair, and the words of each text; a pair is v * 2**32 + w."""
     words = [t.encode("utf-8", "replace").lower().split() for t in texts]
@@ -83,12 +94,12 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
             order = np.argsort(where, kind="stable")
             ends = np.searchsorted(where[order], np.arange(partitions + 1))
             keys, n = keys[order], n[order].astype(np.uint32)
-            rows = [(p, keys[a:b].tobytes(), n[a:b].tobytes()) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            rows = [(p, squeeze(keys[a:b]), squeeze(n[a:b])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
             yield pd.DataFrame(rows, columns=["p", "keys", "n"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_inverse=True)
-        n = np.bincount(at, np.frombuffer(b"".join(rows["n"]), np.uint32), len(keys)).astype(np.int64)
+        keys, at = np.unique(np.concatenate([expand(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([expand(k, np.uint32) for k in rows["n"]]), len(keys)).astype(np.int64)
         kept = (keys < 2**32) | (n >= MIN_PAIR_COUNT)
         return pd.DataFrame({"key": keys[kept].view(np.int64), "n": n[kept]})
 
@@ -123,24 +134,26 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     named = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     chars = named.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = max(12, -(-chars // PARTITION_CHARS))
-    counts = cut_lineage(count_ngrams(named.select("doc", "text"), partitions))
+    folder = new_run_dir(docs.sparkSession, "ngram_counts")
+    count_ngrams(named.select("doc", "text"), partitions).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
     total = counts.filter(F.shiftrightunsigned("key", 32) == 0).agg(F.sum("n")).first()[0] or 0
-    table = cut_lineage(terms(counts, max(total, 1)))
+    # A frequent pair's words are at least as frequent, so their terms follow from these rows alone.
     common = F.col("n") > FREQUENT * total
-    hot = table.filter(common).select("key", "term").toPandas()
+    hot = terms(counts.filter(common), max(total, 1)).toPandas()
     hot_keys = hot["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hot_keys)
     hot_keys, hot_terms = hot_keys[order], hot["term"].to_numpy(float)[order]
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each partition with the n-grams and documents to look up there, and one with what is known."""
+        """For each partition, the n-grams to look up there with their documents; for one, also the sums so far."""
         hashes = Memo(word_hash)
         for ids, pool in pools(parts):
             keys, doc, lengths = ngrams(pool, hashes)
             found, value = look_up(keys, hot_keys, hot_terms)
             # The first word has no word before it, so it does not back off.
-            known = np.bincount(doc, value, len(ids)) - np.where(lengths > 0, np.log(BACKOFF), 0)
-            rows = [(-1, ids.tobytes(), known.tobytes(), lengths.tobytes())]
+            so_far = np.bincount(doc, value, len(ids)) - np.where(lengths > 0, np.log(BACKOFF), 0)
+            rows = [(int(ids[0] % partitions), squeeze(ids), None, None, squeeze(so_far), squeeze(lengths))]
             keys, doc = keys[~found], doc[~found]
             where = partition_of(keys, partitions)
             order = np.lexsort((keys, where))
@@ -149,36 +162,31 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             for p, (a, b) in enumerate(zip(ends, ends[1:])):
                 if b > a:
                     own, at = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((p, ids[own].tobytes(), keys[a:b].tobytes(), at.astype(np.uint32).tobytes()))
-            yield pd.DataFrame(rows, columns=["p", "docs", "a", "b"])
+                    rows.append((p, squeeze(ids[own]), squeeze(keys[a:b]), squeeze(at.astype(np.uint32)), None, None))
+            yield pd.DataFrame(rows, columns=["p", "docs", "keys", "at", "so_far", "lengths"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = known["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         keys, values = keys[order], known["term"].to_numpy(float)[order]
-        docs, sums = [np.empty(0, np.int64)], [np.empty(0)]
-        for ids, a, b in zip(asked["docs"], asked["a"], asked["b"]):
-            docs.append(np.frombuffer(ids, np.int64))
-            value = look_up(np.frombuffer(a, np.uint64), keys, values)[1]
-            sums.append(np.bincount(np.frombuffer(b, np.uint32), value, len(docs[-1])))
-        return pd.DataFrame({"doc": np.concatenate(docs), "total": np.concatenate(sums), "n_words": 0})
-
-    def unpack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for ids, a, b in zip(part["docs"], part["a"], part["b"]):
-                yield pd.DataFrame({"doc": np.frombuffer(ids, np.int64), "total": np.frombuffer(a, float), "n_words": np.frombuffer(b, np.int64)})
-
-    sums = "doc long, total double, n_words long"
-    asked = cut_lineage(named.select("doc", "text").mapInPandas(ask, "p int, docs binary, a binary, b binary"))
+        out = [pd.DataFrame({"doc": np.empty(0, np.int64), "total": np.empty(0), "n_words": np.empty(0, np.int64)})]
+        for ids, wanted, at, so_far, lengths in zip(*(asked[c] for c in ("docs", "keys", "at", "so_far", "lengths"))):
+            ids = expand(ids, np.int64)
+            if wanted is None:
+                out.append(pd.DataFrame({"doc": ids, "total": expand(so_far, float), "n_words": expand(lengths, np.int64)}))
+            else:
+                value = look_up(expand(wanted, np.uint64), keys, values)[1]
+                out.append(pd.DataFrame({"doc": ids, "total": np.bincount(expand(at, np.uint32), value, len(ids)), "n_words": 0}))
+        return pd.concat(out).groupby("doc", as_index=False).sum()
 
     @F.pandas_udf("int")
     def partition(keys: pd.Series) -> pd.Series:
         return pd.Series(partition_of(keys.to_numpy(np.int64).view(np.uint64), partitions), dtype="int32")
 
-    rare = table.filter(~common).select("key", "term", partition("key").alias("p"))
-    answered = asked.filter("p >= 0").groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, sums)
-    known = asked.filter("p < 0").mapInPandas(unpack, sums)
-    by_doc = answered.unionByName(known).groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    asked = named.select("doc", "text").mapInPandas(ask, "p int, docs binary, keys binary, at binary, so_far binary, lengths binary")
+    rare = terms(counts, max(total, 1)).filter(~common).select("key", "term", partition("key").alias("p"))
+    answered = asked.groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, "doc long, total double, n_words long")
+    by_doc = answered.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     # Rows that repeat id and text share one sum, so their mean is each one's own.
     copies = named.groupBy("doc").agg(F.count("*").alias("copies"))
     scored = by_doc.join(copies, "doc").select("doc", (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"), F.try_divide("total", "n_words").alias("score"))
