@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
 # Distinct words that one Python worker remembers before it starts afresh.
-MEMO_LIMIT = 400_000
+MEMO_LIMIT = 250_000
 
 
 class Memo(dict):
@@ -30,11 +30,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers ``starts[i] .. starts[i] + lengths[i] - 1`` of every i, one after another."""
-    total = int(lengths.sum())
-    before = np.cumsum(lengths) - lengths
-    return np.arange(total) + np.repeat(starts - before, lengths)
+def slices(batches: Iterator[pd.Series], rows: int = 500) -> Iterator[pd.Series]:
+    """The same values in smaller batches, so that less output is held at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
 
 
 def link(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -46,9 +46,3 @@ def link(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(up := parent[parent], parent):
             parent[:] = up
-
-
-def fold_ascii(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and every other character as it is."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())

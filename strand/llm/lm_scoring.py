@@ -33,7 +33,7 @@ from strand.workspace import new_run_dir
 BACKOFF = 0.4
 MIN_PAIR_COUNT = 2
 FREQUENT = 2e-5
-POOL_WORDS = 2_000_000
+POOL_WORDS = 1_000_000
 PARTITION_CHARS = 20_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,9 +54,8 @@ def expand(data: bytes, kind: type) -> np.ndarray:
 
 def ngrams(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(n-gram, text) of every word and pair, and the words of each text; a pair is v * 2**32 + w."""
-    words = [t.encode("utf-8", "replace").lower().split() for t in texts]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    flat = np.fromiter((h for w in words for h in map(hashes.__getitem__, w)), np.uint64, int(lengths.sum()))
+    words = [np.fromiter(map(hashes.__getitem__, t.encode("utf-8", "replace").lower().split()), np.uint64) for t in texts]
+    lengths, flat = np.array([len(w) for w in words], np.int64), np.concatenate(words)
     doc = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     same = doc[1:] == doc[:-1]
     pairs = (flat[:-1] << np.uint64(32) | flat[1:])[same]
@@ -110,13 +109,13 @@ def terms(counts: DataFrame, total: int) -> DataFrame:
     """(key, n, term): what each occurrence of a word or pair adds to its document."""
     is_word = F.shiftrightunsigned("key", 32) == 0
     words = counts.filter(is_word)
-    pairs = counts.filter(~is_word).select("key", "n", F.shiftrightunsigned("key", 32).alias("v"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("w"))
+    pairs = counts.filter(~is_word).select("n", F.shiftrightunsigned("key", 32).alias("v"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("w"))
     first = words.select(F.col("key").alias("v"), F.col("n").alias("n_v"))
     second = words.select(F.col("key").alias("w"), F.col("n").alias("n_w"))
     backed_off = lambda n: F.log(F.lit(BACKOFF) * F.col(n) / F.lit(float(total)))
     gained = F.log(F.col("n") / F.col("n_v")) - backed_off("n_w")
     return words.select("key", "n", backed_off("n").alias("term")).unionByName(
-        pairs.join(first, "v").join(second, "w").select("key", "n", gained.alias("term"))
+        pairs.join(first, "v").join(second, "w").select(F.shiftleft("v", 32).bitwiseOR(F.col("w")).alias("key"), "n", gained.alias("term"))
     )
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strand.llm.common import Memo, read_documents
+from strand.llm.common import Memo, read_documents, slices
 from strand.workspace import cut_lineage
 
 CHUNK_CHARS = 32_768
@@ -71,10 +72,13 @@ class Vocabulary:
                 texts.append(piece.encode())
         if model.unk_id() in byte_ids:
             raise ValueError(f"{path} has no pieces for single bytes, so texts could not be restored")
-        # If spaces only begin pieces, no piece crosses from one word to the next.
+        # If spaces only begin pieces, no piece crosses from one word to the next, nor to a full
+        # stop or comma after characters that precede those in no piece.
         apart = all(" " not in p.lstrip(" ") and "\n" not in p for p in pieces)
+        joined = re.escape("".join(sorted({a for p in pieces for a, b in zip(p, p[1:]) if b in ".,"} | {" "})))
+        unit = rf" *[^ \n](?:[^ \n.,]+|(?<=[{joined}])[.,])*| +|\n"
         beginnings = {p[:n]: () for p in pieces for n in range(1, len(p))}
-        return cls(beginnings | pieces, texts, byte_ids, max(map(len, pieces)), r" *[^ \n]+| +|\n" if apart else r"(?s).+")
+        return cls(beginnings | pieces, texts, byte_ids, max(map(len, pieces)), unit if apart else r"(?s).+")
 
 
 class Encoder:
@@ -83,42 +87,38 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v, self.unit = vocabulary, re.compile(vocabulary.unit)
         self.unknown = whole_score(LOWEST_SCORE, "") - 40_960_000
-        self.ids = Memo(lambda unit: self.best(unit)[1].tobytes())
-        self.score = Memo(lambda unit: self.best(unit)[0])
-
-    def lattice(self, text: str, cut: int) -> tuple[list, list]:
-        """Best (score, start, id) of every end up to ``cut``, and of pieces that reach 1, 2, ... beyond it."""
-        at = [(NEVER, 0, 0)] * (cut + 1)
-        at[0] = (0, 0, 0)
-        over = [(NEVER, 0, 0)] * self.v.longest
-        get, longest, n = self.v.pieces.get, self.v.longest, len(text)
+        self.ids = Memo(lambda unit: self.best(unit).tobytes())
+
+    def lattice(self, text: str, cut: int) -> tuple[list[int], list[int], list[int]]:
+        """For every end, the best score, and the start and id of the last piece; all pieces begin before the cut."""
+        get, n, unknown = self.v.pieces.get, len(text), self.unknown
+        score, begin, piece = [NEVER] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
+        score[0] = 0
         for start in range(cut):
-            base = at[start][0]
-            if (s := base + self.unknown) > at[start + 1][0]:
-                at[start + 1] = (s, start, -1)
-            for end in range(start + 1, min(n, start + longest) + 1):
-                if (found := get(text[start:end])) is None:
+            base, end = score[start], start + 1
+            if base + unknown > score[end]:
+                score[end], begin[end], piece[end] = base + unknown, start, -1
+            while end <= n:
+                found = get(text[start:end])
+                if found is None:
                     break
-                if found:
-                    s = base + found[0]
-                    if end <= cut:
-                        if s > at[end][0]:
-                            at[end] = (s, start, found[1])
-                    elif s > over[end - cut][0]:
-                        over[end - cut] = (s, start, found[1])
-        return at, over
-
-    def best(self, text: str, cut: int | None = None, reach: int = 0) -> tuple[int, np.ndarray]:
-        """Score and ids of the best split of ``text[:cut + reach]`` whose last piece begins before the cut."""
+                if found and base + found[0] > score[end]:
+                    score[end], begin[end], piece[end] = base + found[0], start, found[1]
+                end += 1
+        return score, begin, piece
+
+    def best(self, text: str, cut: int | None = None, reach: int = 0) -> array:
+        """Ids of the best split of ``text[:cut + reach]`` whose last piece begins before the cut."""
         cut = len(text) if cut is None else cut
-        at, over = self.lattice(text, cut)
-        score, end, piece = over[reach] if reach else at[cut]
-        out, stop = [], cut + reach
-        while stop:
-            out += [piece] if piece >= 0 else [self.v.byte_ids[b] for b in reversed(text[end:stop].encode())]
-            stop = end
-            _, end, piece = at[stop]
-        return score, np.array(out[::-1], np.int32)
+        _, begin, piece = self.lattice(text, cut)
+        out, end = [], cut + reach
+        while end:
+            if piece[end] >= 0:
+                out.append(piece[end])
+            else:
+                out += [self.v.byte_ids[b] for b in reversed(text[begin[end] : end].encode())]
+            end = begin[end]
+        return array("i", out[::-1])
 
     def encode(self, text: str) -> np.ndarray:
         """A space is put before the text, as the first word would otherwise have no word-begin piece."""
@@ -131,20 +131,22 @@ class Encoder:
         return (marks[0], marks[-1]) if marks else (cut, 0)
 
     def transfer(self, chunk: str, cut: int) -> np.ndarray:
-        """``matrix[i, j]``: the best score from i characters into the chunk to j characters beyond its cut."""
+        """``matrix[i, j]``: the best score from i characters into the chunk to j characters beyond its cut.
+
+        Whole words inside the chunk add the same to every entry and are left out.
+        """
         size = self.v.longest
         matrix = np.full((size, size), NEVER, np.int64)
         first, last = self.edges(chunk, cut)
 
         def outward(start: int) -> np.ndarray:
-            at, over = self.lattice(chunk[start:], cut - start)
-            return np.array([at[-1][0]] + [s for s, _, _ in over[1:]], np.int64)
+            score = self.lattice(chunk[start:], cut - start)[0][cut - start :][:size]
+            return np.array(score + [NEVER] * (size - len(score)), np.int64)
 
         if last:
-            middle = sum(map(self.score.__getitem__, self.unit.findall(chunk[first:last])))
             tail = outward(last)
             for i in range(min(first + 1, size)):
-                matrix[i] = np.where(tail > NEVER // 2, self.best(chunk[i:first])[0] + middle + tail, NEVER)
+                matrix[i] = np.where(tail > NEVER // 2, self.lattice(chunk[i:first], first - i)[0][-1] + tail, NEVER)
         else:
             for i in range(min(cut + 1, size)):
                 matrix[i] = outward(i)
@@ -159,9 +161,9 @@ class Encoder:
         if into >= cut:
             return np.empty(0, np.int32)
         if not last:
-            return self.best(chunk[into:], cut - into, reach)[1]
+            return np.array(self.best(chunk[into:], cut - into, reach), np.int32)
         middle = b"".join(map(self.ids.__getitem__, self.unit.findall(chunk[first:last])))
-        return np.concatenate([self.best(chunk[into:first])[1], np.frombuffer(middle, np.int32), self.best(chunk[last:], cut - last, reach)[1]])
+        return np.concatenate([self.best(chunk[into:first]), np.frombuffer(middle, np.int32), self.best(chunk[last:], cut - last, reach)]).astype(np.int32)
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -190,7 +192,7 @@ def encode_short(text: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.Series([None if t is None else encoder.encode(t) for t in batch], dtype=object)
 
     return encode(text)
@@ -202,7 +204,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("string")
     def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         text_of = vocabulary.texts.__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.Series([None if i is None else b"".join(map(text_of, i.tolist())).decode("utf-8", "replace")[1:] for i in batch], dtype=object)
 
     return join(ids)
