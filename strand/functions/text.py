@@ -65,7 +65,8 @@ def interval_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(width)) * F.lit(width))
 
 
-def format_second(ts: Column, session_time_zone: str) -> Column:
+def format_second(ts: Column) -> Column:
     """``ts`` written as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
-    wall = F.convert_timezone(F.lit(session_time_zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    seconds = F.floor(F.unix_micros(ts) / 1_000_000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast("string")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,11 +78,11 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     return requests.withColumn("outcome", outcome)
 
 
-def log_missing_drops(outcomes: DataFrame, limit: int = 100) -> int:
+def log_missing_drops(outcomes: DataFrame) -> int:
     """Log (never raise) drops of tables that did not exist; returns how many there were."""
     missing = outcomes.where(F.col("outcome") == "drop_missing")
     n = missing.count()
-    for r in missing.select("request_id", "table_name").limit(limit).collect():
+    for r in missing.select("request_id", "table_name").toLocalIterator():
         log.warning("drop of missing table %r (request %s) changed nothing", r.table_name, r.request_id)
     return n
 
@@ -101,7 +102,9 @@ _TABLE_NAME = re.compile(r"[A-Za-z0-9_]+")
 def _quoted(name: str) -> str:
     if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"table name {name!r} may only hold letters, digits and '_'")
-    return "`" + name + "`"
+    # Spark's catalog ignores case; names here do not, so their capitals are spelt out.
+    capitals = "".join(str(i) + "_" for i, c in enumerate(name) if c.isupper())
+    return "`" + name.lower() + ("__upper_" + capitals.rstrip("_") if capitals else "") + "`"
 
 
 def _literal(text: str) -> str:
@@ -112,7 +115,8 @@ def create_table(spark: SparkSession, name: str, families: list[str], location:
     """Create the cell table ``name`` in Spark's catalog if it is absent; True when created.
 
     The table holds puts (``row_key, qualifier, value, version, seq``) stored as Parquet,
-    partitioned by ``family``, at ``location``. Its families (named once each, first-given
+    partitioned by ``family``, in a new folder under ``location``, so rows of a dropped table
+    of that name never return. Its families (named once each, first-given
     order kept) are a table property. An existing table is left as it is, families
     included. A table needs at least one family.
     """
@@ -124,7 +128,7 @@ def create_table(spark: SparkSession, name: str, families: list[str], location:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quoted(name)} "
         "(row_key STRING, qualifier STRING, value STRING, version BIGINT, seq BIGINT, family STRING) "
-        f"USING parquet PARTITIONED BY (family) LOCATION {_literal(location)} "
+        f"USING parquet PARTITIONED BY (family) LOCATION {_literal(f"{location}/{uuid.uuid4().hex}")} "
         f"TBLPROPERTIES ({_literal(FAMILIES_PROPERTY)} = {_literal(json.dumps(fams))})"
     )
     return True

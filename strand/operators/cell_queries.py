@@ -143,7 +143,8 @@ def grouped_sum(
     kept = rows.where(~bad)
     sums = kept.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.coalesce(F.col("_m"), F.lit(0))).alias("total"),
+        # Only the final total has to fit, whatever the order of the rows.
+        F.sum(F.coalesce(F.col("_m"), F.lit(0)).cast("decimal(20,0)")).cast("long").alias("total"),
     )
     sums = sums.select(*dims, dimension_key(*[F.col(d) for d in dims]).alias("dimension_key"), "n_rows", "total")
     return sums, rejects

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strand.workspace import join_small
+
 
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
 PUT_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "version", "seq"]
 VISIBLE_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "version"]
+# Stored tables are read with it, as Spark would guess the type of table names in folder names.
+VISIBLE_SCHEMA = "table_name STRING, row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
 
 
 def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     checked) brings each put its table's families; both checks are then column tests.
     """
     fams = catalog.select("table_name", F.col("families").alias("_families"))
-    joined = join_small(puts, fams, "table_name", "left")
+    joined = puts.join(fams, "table_name", "left")
     reason = (
         F.when(F.col("_families").isNull(), "unknown_table")
         .when(~F.array_contains(F.col("_families"), F.col("family")), "undeclared_family")
@@ -39,7 +41,7 @@ def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
 def valid_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Puts the store accepts: known table, declared family (exact case), non-null value."""
     fams = catalog.select("table_name", F.col("families").alias("_families"))
-    ok = join_small(puts.where(F.col("value").isNotNull()), fams, "table_name")
+    ok = puts.where(F.col("value").isNotNull()).join(fams, "table_name")
     return ok.where(F.array_contains(F.col("_families"), F.col("family"))).select(*PUT_COLUMNS)
 
 
@@ -155,7 +157,7 @@ def live_rows_after_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
 def count_rows_per_table(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """``table_name, n_rows`` for every catalog table, 0 for a table with no rows."""
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    return join_small(catalog.select("table_name"), counts, "table_name", "left").select(
+    return catalog.select("table_name").join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
     )
 
@@ -212,7 +214,7 @@ def probed_puts(puts: DataFrame, probes: DataFrame) -> DataFrame:
     shuffles, where adaptive execution splits a hot probed row.
     """
     keys = probes.where(F.col("row_key").isNotNull()).select("table_name", "row_key").distinct()
-    return join_small(puts, keys, ["table_name", "row_key"], "left_semi")
+    return puts.join(keys, ["table_name", "row_key"], "left_semi")
 
 
 def get_rows(cells: DataFrame, probes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strand.workspace import join_small
+
 
 GROUP_KEY = ["group_id", "topic", "part_id"]
 
@@ -36,7 +36,7 @@ def group_lag(positions: DataFrame, feed: DataFrame) -> DataFrame:
     broadcast and the unread counts aggregate map-side.
     """
     pos = positions.select(*GROUP_KEY, "next_offset")
-    per_group = join_small(feed.select("topic", "part_id", "msg_offset"), pos, ["topic", "part_id"])
+    per_group = feed.select("topic", "part_id", "msg_offset").join(pos, ["topic", "part_id"])
     unread = per_group.groupBy(*GROUP_KEY).agg(
         F.count(F.when(F.col("msg_offset") >= F.col("next_offset"), 1)).alias("n_unread"),
         (F.max("msg_offset") + 1).alias("end_offset"),

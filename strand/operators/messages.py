@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strand.functions.ranking import number_rows
 from strand.functions.text import decode_utf8, interval_start, split_fields
-from strand.workspace import join_small
+
 
 MESSAGE_ID = ["topic", "part_id", "msg_offset"]
 
@@ -99,7 +99,7 @@ def start_at_time(feed: DataFrame, instant: dt.datetime) -> DataFrame:
         .groupBy("topic", "part_id")
         .agg(F.min("msg_offset").alias("_start"))
     )
-    return join_small(feed, starts, ["topic", "part_id"]).where(
+    return feed.join(starts, ["topic", "part_id"]).where(
         F.col("msg_offset") >= F.col("_start")
     ).drop("_start")
 
@@ -108,7 +108,7 @@ def from_positions(feed: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or above a per-partition ``next_offset``; partitions without a position
     are read from their oldest message."""
     pos = positions.select("topic", "part_id", "next_offset")
-    joined = join_small(feed, pos, ["topic", "part_id"], "left")
+    joined = feed.join(pos, ["topic", "part_id"], "left")
     return joined.where(
         F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
     ).drop("next_offset")

@@ -18,7 +18,7 @@ from strand.operators import catalog as cat
 from strand.operators import cells as cl
 from strand.operators import cell_queries as cq
 from strand.plans.tables import read_table
-from strand.workspace import new_run_dir
+from strand.workspace import new_run_dir, read_written, write_once
 
 PAGE_TABLE = "page_stats"
 
@@ -59,7 +59,7 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = f"{run}/cells"
     # The store keeps each winner's seq, so later batches can be merged with upsert_cells.
     cl.write_store(cl.resolve(cl.valid_puts(puts, catalog), keep_seq=True), store)
-    return spark.read.parquet(store).select(*cl.VISIBLE_COLUMNS)
+    return read_written(spark, store, cl.VISIBLE_SCHEMA)
 
 
 def cells_put_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +221,15 @@ def cells_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_row_count_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
     """Distinct row keys per table from mergeable HyperLogLog sketches built map-side.
 
+    Keys are sketched by their hashes, as a sketch ignores the empty string.
+
     With ``2**16`` buckets the relative standard error is about 0.4%, so the 2% bound holds
     with wide margin; small tables are counted exactly by the sketch's list mode. Each
     task ships one compact sketch per table instead of its keys.
     """
     puts, catalog = load(spark, data_dir)
     est = cl.valid_puts(puts, catalog).groupBy("table_name").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("row_key", lg_config_k)).alias("_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("row_key"), lg_config_k)).alias("_est")
     )
     return catalog.select("table_name").join(est, "table_name", "left").select(
         "table_name", F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("n_rows_est")
@@ -253,7 +255,7 @@ def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells still visible after whole-row deletes, written as a new table."""
     out = f"{new_run_dir(spark, 'cells_delete')}/cells"
     cl.write_store(_after_deletes(spark, data_dir), out)
-    return spark.read.parquet(out).select(*cl.VISIBLE_COLUMNS)
+    return read_written(spark, out, cl.VISIBLE_SCHEMA)
 
 
 def cells_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,13 +272,7 @@ def assign_uuid_keys(rows: DataFrame, path: str) -> DataFrame:
     Random keys are not reproducible, so the mapping is stored before any use and every
     later read returns the same pairs; an existing mapping at ``path`` is reused.
     """
-    spark = rows.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        rows.select("row_key", F.expr("uuid()").alias("new_key")).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_once(rows.select("row_key", F.expr("uuid()").alias("new_key")), path)
 
 
 def cells_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:

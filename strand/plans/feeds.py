@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strand.functions.text import decode_utf8
 from strand.operators import groups as gr
 from strand.operators import messages as ms
-from strand.sources.feeds import ENVELOPE_WITH_HEADERS, decoded, publish, read_feed, read_feeds
+from strand.sources.feeds import ENVELOPE_WITH_HEADERS, binary_as_text, decoded, publish, read_feed, read_feeds
 from strand.plans.tables import read_table, table_path
 from strand.workspace import new_run_dir
 
@@ -211,3 +211,8 @@ SELECT topic, part_id, msg_offset, msg_ts, msg_key, msg_value,
        CAST(NULL AS STRUCT(hkey VARCHAR, hvalue BLOB)[]) AS headers FROM text_feed
 UNION ALL
 SELECT topic, part_id, msg_offset, msg_ts, msg_key, msg_value, headers FROM report_feed"""
+
+
+def feed_binary_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All position reports with every binary column, header values included, as text."""
+    return binary_as_text(read_table(spark, data_dir, "report_feed"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strand.plans.tables import table_path
 from strand.streaming import jobs
-from strand.workspace import new_run_dir
+from strand.workspace import new_run_dir, read_written
 
 WORD_COUNT_GROUP = "wc_audit"
 GROUP_READERS = 3
@@ -127,12 +127,7 @@ def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     q.stop()
     schema = "topic STRING, part_id INT, msg_offset BIGINT, msg_value STRING"
-    try:
-        return spark.read.schema(schema).parquet(f"{run}/out/messages").select(
-            "topic", "part_id", "msg_offset", "msg_value"
-        )
-    except Exception:  # no batch delivered anything, so the folder was never made
-        return spark.createDataFrame([], schema)
+    return read_written(spark, f"{run}/out/messages", schema)
 
 
 # Report order for keys within a batch, as the batch publish ranks them.

@@ -76,6 +76,9 @@ def read_feeds(spark: SparkSession, paths: Sequence[str], merge_schema: bool = T
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(*paths)
 
 
+MAX_FILE_AGE = "36500d"
+
+
 def stream_feed(
     spark: SparkSession,
     path: str,
@@ -87,8 +90,12 @@ def stream_feed(
 
     Each file is read once; the checkpoint of the query that consumes this DataFrame
     records which. ``max_files_per_trigger`` bounds the intake of one micro-batch.
+
+    Files count whatever their date: by default Spark skips those a week older than the
+    newest, which would lose backfills. In return Spark's driver remembers the name of every
+    file within ``MAX_FILE_AGE``, some hundred bytes each.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return _subscribed(reader.parquet(path), topics)
@@ -112,7 +119,7 @@ def kafka_reader_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(sorted(set(topics))),
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group_id is not None:
         opts["kafka.group.id"] = group_id
@@ -208,16 +215,8 @@ def publish(
     order = [F.col("_order")] if "_order" in staged.columns else [F.col("msg_key")]
     from strand.functions.ranking import number_rows
 
-    try:
-        base = (
-            spark.read.schema(ENVELOPE)
-            .parquet(path)
-            .where(F.col("topic") == topic)
-            .groupBy("part_id")
-            .agg((F.max("msg_offset") + 1).alias("_base"))
-        )
-    except Exception:  # the topic folder does not exist yet
-        base = spark.createDataFrame([], "part_id INT, _base BIGINT")
+    stored = read_written(spark, path, "topic STRING, part_id INT, msg_offset BIGINT")
+    base = stored.where(F.col("topic") == topic).groupBy("part_id").agg((F.max("msg_offset") + 1).alias("_base"))
     numbered = number_rows(staged, order, name="_n", group_by=["part_id"])
     rows = (
         numbered.join(F.broadcast(base), "part_id", "left")

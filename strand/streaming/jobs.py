@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strand.functions.text import format_second
+from strand.workspace import read_written, write_once
 from strand.operators.messages import (
     interval_message_stats,
     log_records,
@@ -119,7 +120,6 @@ def run_word_count(
     query; call ``awaitTermination()`` and ``stop()`` on it.
     """
     stream = _source(spark, source, topics, max_files_per_trigger, group_id=group_id, readers=readers)
-    tz = spark.conf.get("spark.sql.session.timeZone")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -140,14 +140,15 @@ def run_word_count(
         )
         audit = totals.select(
             F.lit(batch_id).cast("long").alias("batch"),
-            format_second(F.current_timestamp(), tz).alias("batch_label"),
+            format_second(F.current_timestamp()).alias("batch_label"),
             F.coalesce(F.col("m"), zero).alias("n_messages"),
             F.coalesce(F.col("w"), zero).alias("n_words"),
         )
         _write_batch(audit.coalesce(1), out_root, "audit", batch_id)
         if console_rows:
             print(f"-------- batch {batch_id} --------")
-            written.show(console_rows, truncate=False)
+            shown = preview(written, console_rows)
+            shown.show(shown.count(), truncate=False)
         df.unpersist()
 
     return _start(stream, batch, checkpoint, trigger)
@@ -155,13 +156,12 @@ def run_word_count(
 
 def read_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Word counts per interval: the sum of every batch's partial counts."""
-    parts = spark.read.parquet(f"{out_root}/counts")
+    parts = read_written(spark, f"{out_root}/counts", "batch_start TIMESTAMP, word STRING, n BIGINT")
     return parts.groupBy("batch_start", "word").agg(F.sum("n").cast("long").alias("n"))
 
 
 def read_word_count_audit(spark: SparkSession, out_root: str) -> DataFrame:
     """Per interval holding messages: label, messages, words and distinct words."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
     msgs = spark.read.parquet(f"{out_root}/messages").groupBy("batch_start").agg(
         F.sum("n_messages").cast("long").alias("n_messages")
     )
@@ -171,7 +171,7 @@ def read_word_count_audit(spark: SparkSession, out_root: str) -> DataFrame:
     out = msgs.join(words, "batch_start", "left")
     return out.select(
         "batch_start",
-        format_second(F.col("batch_start"), tz).alias("batch_label"),
+        format_second(F.col("batch_start")).alias("batch_label"),
         "n_messages",
         F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
         F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
@@ -457,11 +457,11 @@ def read_batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:
     of batch numbers joined back is small next to the messages it describes.
     """
     from strand.functions.ranking import number_rows
-    from strand.workspace import join_small
+    
 
     ranges = spark.read.parquet(f"{out_root}/batches")
     ids = number_rows(ranges.select("batch_id").distinct(), ["batch_id"], name="_pos")
-    return join_small(ranges, ids, "batch_id").select(
+    return ranges.join(ids, "batch_id").select(
         (F.col("_pos") - 1).cast("long").alias("batch_id"),
         "topic",
         "part_id",
@@ -502,15 +502,8 @@ def run_start_latest(
         return _start(stream, deliver, checkpoint, trigger)
 
     starts_path = f"{checkpoint}-start-positions"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(starts_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        current = read_feed(spark, source, topics)
-        partition_offsets(current).select("topic", "part_id", F.col("end_offset").alias("_start")).write.mode(
-            "errorifexists"
-        ).parquet(starts_path)
-    starts = spark.read.parquet(starts_path)
+    ends = partition_offsets(read_feed(spark, source, topics))
+    starts = write_once(ends.select("topic", "part_id", F.col("end_offset").alias("_start")), starts_path)
     stream = _source(spark, source, topics)
 
     def batch(df: DataFrame, batch_id: int) -> None:

@@ -9,14 +9,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Sides of a join at or below this many rows are broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse.
@@ -51,23 +48,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``large`` with ``small``, broadcasting ``small`` only after counting it.
-
-    At most ``max_rows + 1`` rows of ``small`` are stored in the shared folder and
-    counted. When they are all of ``small``, that stored copy is what gets broadcast, so a
-    small side derived from a full scan (per-partition starts, distinct probe keys) is
-    computed once, not once for the count and again for the broadcast. A side that turns
-    out larger than ``max_rows`` is joined by a shuffle instead, where adaptive execution
-    can still split skewed partitions.
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows where nothing was ever written."""
+    none = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*none.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as first written in full under ``path``; later calls read that copy.
+
+    Every attempt writes a folder of its own, so one that broke off does no harm.
     """
-    head = cut_lineage(small.limit(max_rows + 1))
-    if head.count() <= max_rows:
-        return large.join(F.broadcast(head), on, how)
-    return large.join(small, on, how)
+    spark = rows.sparkSession
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+    if not finished:
+        finished = [f"{path}/{uuid.uuid4().hex}"]
+        rows.write.parquet(finished[0])
+    return spark.read.schema(rows.schema).parquet(finished[0])

@@ -144,7 +144,7 @@ def test_kafka_addresses_build_subscription_options():
         "kafka.bootstrap.servers": "b1:9092,b2:9092",
         "subscribe": "chat_ops_cn,chat_public",
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "kafka.group.id": "wc_audit",
         "minPartitions": "3",
         "maxOffsetsPerTrigger": "10000",
