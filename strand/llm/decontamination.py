@@ -1,7 +1,7 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
 Both sides are rewritten as templates: numbers, units after a number and capitalised words
-inside a sentence become typed placeholders. Windows of ``WINDOW`` template words are joined by
+inside a sentence become typed placeholders; words all in capitals are ordinary ones. Windows of ``WINDOW`` template words are joined by
 hash. A document contains a question if at least ``MIN_COVERAGE`` of the question's windows lie
 in it along one alignment and each value of the question is replaced by one value throughout.
 
@@ -48,7 +48,7 @@ def word_code(word: str) -> int:
     """The hash of a word without case and punctuation, with flags in its lowest four bits."""
     core = word.strip(EDGE)
     low = core.lower()
-    flags = bool(core[:1].isupper()) + 2 * (word.rstrip("\"')]}")[-1:] in tuple(".!?:"))
+    flags = (core[:1].isupper() and not core.isupper()) + 2 * (word.rstrip("\"')]}")[-1:] in tuple(".!?:"))
     flags += 4 * bool(NUMBER.fullmatch(core) or low in NUMBER_WORDS) + 8 * (low in UNITS)
     return (max(4, xxhash.xxh64_intdigest(low) >> 4) << 4) | flags
 

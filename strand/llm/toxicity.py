@@ -5,7 +5,7 @@ function of its words and word beginnings, and a document is toxic if any of its
 is: ``1 - product(1 - p)`` (noisy-or). The likelihood of the document labels trains the
 sentence model, which can then point at the offending sentences.
 
-Null and empty texts have no sentence; they score 0. Repeated rows score alike. A document's
+Null and empty texts and those of white space have no sentence; they score 0. Repeated rows score alike. A document's
 score depends on its text alone.
 """
 
@@ -39,6 +39,10 @@ class ToxicityModel:
     slope: float
 
 
+def sentences_of(text: str | None) -> list[str]:
+    return [s for s in SENTENCE.findall(text or "") if not s.isspace()]
+
+
 def word_features(word: str) -> list[str]:
     """The word without punctuation at its edges, in lower case, and its beginnings (``abc*``)."""
     w = word.lower().strip(EDGE)
@@ -98,7 +102,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", max_docs: int = 12_000, m
         for part in parts:
             rows = []
             for text, label in zip(part["text"], part["label"]):
-                found, sentences = [], SENTENCE.findall(text)
+                found, sentences = [], sentences_of(text)
                 for s in sentences:
                     if fs := [f for w in s.split() for f in ids[w]]:
                         found.append(fs)
@@ -110,7 +114,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", max_docs: int = 12_000, m
 
 
 def fit(bags: pd.DataFrame, names: list[str], steps: int, penalty: float) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the document labels with Adam."""
+    """Maximise the noisy-or likelihood of the document labels with Adam; both labels weigh the same in all."""
     bags = bags[bags["n"] > 0]
     y, n = bags["label"].to_numpy(float), bags["n"].to_numpy(float)
     if not len(y):
@@ -121,6 +125,7 @@ def fit(bags: pd.DataFrame, names: list[str], steps: int, penalty: float) -> Tox
     entry = np.concatenate([np.asarray(f, dtype=int) for f in bags["features"]])
     sentence = np.repeat(np.arange(len(sizes)), sizes)
     rest, log_n = n - with_features, np.log(n)
+    share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, len(y) - y.sum()))
     theta = np.zeros(len(names) + 2)
     theta[-2:] = -2.0, 1.0
     m, v = np.zeros_like(theta), np.zeros_like(theta)
@@ -130,7 +135,7 @@ def fit(bags: pd.DataFrame, names: list[str], steps: int, penalty: float) -> Tox
         z = base[doc] + np.bincount(sentence, theta[entry], len(sizes))
         none = -rest * np.logaddexp(0, base) - np.bincount(doc, np.logaddexp(0, z), len(y))
         clean = np.exp(np.minimum(none, -1e-9))
-        by_doc = np.where(y == 1, -clean / (1 - clean), 1.0) / len(y)
+        by_doc = np.where(y == 1, -clean / (1 - clean), 1.0) * share
         dz, dbase = by_doc[doc] * sigmoid(z), by_doc * rest * sigmoid(base)
         dbase = dbase + np.bincount(doc, dz, len(y))
         grad = np.append(np.bincount(entry, dz[sentence], len(names)), [dbase.sum(), -(dbase * log_n).sum()])
@@ -154,12 +159,12 @@ def toxicity(text: Column, model: ToxicityModel, sentence_threshold: float = 0.5
         for batch in batches:
             scores, listed = [], []
             for t in batch:
-                sentences = SENTENCE.findall(t) if t else []
+                sentences = sentences_of(t)
                 if not sentences:
                     scores.append(0.0)
                     listed.append([])
                     continue
-                z = np.array([sum(map(weight.__getitem__, s.split())) for s in sentences])
+                z = np.array([sum(map(weight.__getitem__, s.split())) for s in sentences], float)
                 z += model.bias - model.slope * np.log(len(z))
                 scores.append(float(-np.expm1(-np.logaddexp(0, z).sum())))
                 p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
