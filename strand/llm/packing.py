@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from strand.llm.common import read_documents
-from strand.llm.pieces import Encoder, Vocabulary, default_model
+from strand.llm.pieces import default_model
 
 ROW_TOKENS = 4096
 POOL_TOKENS = 4_000_000
@@ -134,5 +135,11 @@ def unpack(packed: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' SentencePiece ids in rows of ``ROW_TOKENS``."""
-    vocabulary = Vocabulary.load(default_model())
-    return pack(read_documents(spark, data_dir), lambda: Encoder(vocabulary).encode)
+    with open(default_model(), "rb") as file:
+        model = file.read()
+
+    def make_encoder() -> Callable[[str], np.ndarray]:
+        tokenizer = SentencePieceProcessor(model_proto=model)
+        return lambda text: np.array(tokenizer.encode(text), np.int32)
+
+    return pack(read_documents(spark, data_dir), make_encoder)
