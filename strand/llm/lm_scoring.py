@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ from strand.workspace import new_run_dir
 BACKOFF = 0.4
 MIN_PAIR_COUNT = 2
 FREQUENT = 2e-5
+# Words counted at a time in one task, and words looked up at a time, which takes twice the memory for each.
 POOL_WORDS = 1_000_000
+LOOKUP_WORDS = 500_000
 PARTITION_CHARS = 20_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,8 +69,8 @@ def partition_of(keys: np.ndarray, partitions: int) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(33)).astype(np.int64) % partitions
 
 
-def pools(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """(keys, texts) of about ``POOL_WORDS`` words at a time."""
+def pools(parts: Iterator[pd.DataFrame], words: int) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """(keys, texts) of about so many words at a time."""
     keys, texts, chars = [], [], 0
     for part in parts:
         for key, text in zip(part["doc"], part["text"]):
@@ -75,7 +78,7 @@ def pools(parts: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]
                 keys.append(key)
                 texts.append(text)
                 chars += len(text)
-            if chars > 6 * POOL_WORDS:
+            if chars > 6 * words:
                 yield np.array(keys, np.int64), texts
                 keys, texts, chars = [], [], 0
     if texts:
@@ -87,7 +90,7 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Memo(word_hash)
-        for _, pool in pools(parts):
+        for _, pool in pools(parts, POOL_WORDS):
             keys, n = np.unique(ngrams(pool, hashes)[0], return_counts=True)
             where = partition_of(keys, partitions)
             order = np.argsort(where, kind="stable")
@@ -129,7 +132,7 @@ def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id_col``, n_words, score) of every row of ``docs``."""
+    """(``id_col``, n_words, score) of every row of ``docs``, which should be read from a stored table."""
     named = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     chars = named.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = max(12, -(-chars // PARTITION_CHARS))
@@ -145,15 +148,21 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     hot_keys, hot_terms = hot_keys[order], hot["term"].to_numpy(float)[order]
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each partition, the n-grams to look up there with their documents; for one, also the sums so far."""
+        """For each partition, a pool's n-grams to look up there with the places of their documents in the pool.
+
+        One row of each pool has its documents, their sums so far and their lengths instead.
+        """
         hashes = Memo(word_hash)
-        for ids, pool in pools(parts):
+        for number, (ids, pool) in enumerate(pools(parts, LOOKUP_WORDS)):
             keys, doc, lengths = ngrams(pool, hashes)
             found, value = look_up(keys, hot_keys, hot_terms)
             # The first word has no word before it, so it does not back off.
             so_far = np.bincount(doc, value, len(ids)) - np.where(lengths > 0, np.log(BACKOFF), 0)
-            rows = [(int(ids[0] % partitions), squeeze(ids), None, None, squeeze(so_far), squeeze(lengths))]
+            seed = TaskContext.get().partitionId() << 32 | number
+            name = xxhash.xxh64_intdigest(ids.tobytes(), seed) - 2**63
+            rows = [(name % partitions, name, squeeze(ids), None, None, squeeze(so_far), squeeze(lengths))]
             keys, doc = keys[~found], doc[~found]
+            del found, value, so_far
             where = partition_of(keys, partitions)
             order = np.lexsort((keys, where))
             keys, doc = keys[order], doc[order]
@@ -161,31 +170,39 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             for p, (a, b) in enumerate(zip(ends, ends[1:])):
                 if b > a:
                     own, at = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((p, squeeze(ids[own]), squeeze(keys[a:b]), squeeze(at.astype(np.uint32)), None, None))
-            yield pd.DataFrame(rows, columns=["p", "docs", "keys", "at", "so_far", "lengths"])
+                    rows.append((p, name, squeeze(own.astype(np.uint32)), squeeze(keys[a:b]), squeeze(at.astype(np.uint32)), None, None))
+            yield pd.DataFrame(rows, columns=["p", "pool", "docs", "keys", "at", "sums", "lengths"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = known["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         keys, values = keys[order], known["term"].to_numpy(float)[order]
-        out = [pd.DataFrame({"doc": np.empty(0, np.int64), "total": np.empty(0), "n_words": np.empty(0, np.int64)})]
-        for ids, wanted, at, so_far, lengths in zip(*(asked[c] for c in ("docs", "keys", "at", "so_far", "lengths"))):
-            ids = expand(ids, np.int64)
-            if wanted is None:
-                out.append(pd.DataFrame({"doc": ids, "total": expand(so_far, float), "n_words": expand(lengths, np.int64)}))
-            else:
+        asked = asked.drop(columns="p")
+        for row, (docs, wanted, at) in enumerate(zip(asked["docs"], asked["keys"], asked["at"])):
+            if wanted is not None:
                 value = look_up(expand(wanted, np.uint64), keys, values)[1]
-                out.append(pd.DataFrame({"doc": ids, "total": np.bincount(expand(at, np.uint32), value, len(ids)), "n_words": 0}))
-        return pd.concat(out).groupby("doc", as_index=False).sum()
+                asked.at[row, "sums"] = squeeze(np.bincount(expand(at, np.uint32), value, len(expand(docs, np.uint32))))
+        return asked.drop(columns=["keys", "at"])
+
+    def add_up(pool: pd.DataFrame) -> pd.DataFrame:
+        whole = pool["lengths"].notna()
+        if whole.sum() != 1:
+            raise ValueError("the documents came in another order when a lost task ran again; store them first")
+        ids, sums, lengths = pool.loc[whole, ["docs", "sums", "lengths"]].iloc[0]
+        total = expand(sums, float).copy()
+        for docs, sums in zip(pool.loc[~whole, "docs"], pool.loc[~whole, "sums"]):
+            total[expand(docs, np.uint32)] += expand(sums, float)
+        return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": expand(lengths, np.int64)})
 
     @F.pandas_udf("int")
     def partition(keys: pd.Series) -> pd.Series:
         return pd.Series(partition_of(keys.to_numpy(np.int64).view(np.uint64), partitions), dtype="int32")
 
-    asked = named.select("doc", "text").mapInPandas(ask, "p int, docs binary, keys binary, at binary, so_far binary, lengths binary")
+    asked = named.select("doc", "text").mapInPandas(ask, "p int, pool long, docs binary, keys binary, at binary, sums binary, lengths binary")
     rare = terms(counts, max(total, 1)).filter(~common).select("key", "term", partition("key").alias("p"))
-    answered = asked.groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, "doc long, total double, n_words long")
-    by_doc = answered.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
+    answered = asked.groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, "pool long, docs binary, sums binary, lengths binary")
+    summed = answered.groupBy("pool").applyInPandas(add_up, "doc long, total double, n_words long")
+    by_doc = summed.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     # Rows that repeat id and text share one sum, so their mean is each one's own.
     copies = named.groupBy("doc").agg(F.count("*").alias("copies"))
     scored = by_doc.join(copies, "doc").select("doc", (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"), F.try_divide("total", "n_words").alias("score"))
