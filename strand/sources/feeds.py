@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strand.functions.text import decode_utf8, utf8_bytes
+from strand.workspace import read_written
 
 ENVELOPE = T.StructType(
     [
