@@ -78,6 +78,16 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
     return requests.withColumn("outcome", outcome)
 
 
+def table_lives(requests: DataFrame) -> DataFrame:
+    """Each create that made a table, with the time of the drop that ended it (null if none did):
+    ``request_id, table_name, created_at, dropped_at``."""
+    changes = request_outcomes(requests).where(F.col("outcome").isin("created", "dropped"))
+    w = Window.partitionBy("table_name").orderBy("requested_at", "request_id")
+    return changes.withColumn("dropped_at", F.lead("requested_at").over(w)).where("outcome = 'created'").select(
+        "request_id", "table_name", F.col("requested_at").alias("created_at"), "dropped_at"
+    )
+
+
 def log_missing_drops(outcomes: DataFrame) -> int:
     """Log (never raise) drops of tables that did not exist; returns how many there were."""
     missing = outcomes.where(F.col("outcome") == "drop_missing")
@@ -166,3 +176,37 @@ def append_puts(spark: SparkSession, name: str, puts: DataFrame) -> DataFrame:
     ok = checked.where(F.col("reason").isNull())
     ok.select("row_key", "qualifier", "value", "version", "seq", "family").write.insertInto(_quoted(name))
     return checked.where(F.col("reason").isNotNull())
+
+
+def replay_requests(spark: SparkSession, requests: DataFrame, puts: DataFrame, location: str, prefix: str = "") -> DataFrame:
+    """Carry out create and drop requests in time order on stored tables and report each table's life.
+
+    A new table is filled with the valid puts written between its create and its drop, by their
+    version in epoch ms. Returns ``table_lives`` with ``n_rows`` and ``n_cells``, the distinct rows
+    and cells it then held. Stored tables are called ``prefix`` and their name, and leave the
+    catalog at the end. Spark's driver handles one request at a time, as it does all
+    statements on the catalog; the puts stay on the executors.
+    """
+    lives = table_lives(requests)
+    ends = {r["request_id"]: r["ended"] for r in lives.select("request_id", F.unix_micros("dropped_at").alias("ended")).collect()}
+    steps = request_outcomes(requests).withColumn("at", F.unix_micros("requested_at")).orderBy("requested_at", "request_id")
+    held, standing = [], set()
+    for step in steps.collect():
+        name = prefix + step["table_name"]
+        if step["outcome"] == "created":
+            create_table(spark, name, step["families"], location)
+            standing.add(name)
+            written = F.col("version") * 1000
+            own = puts.where((F.col("table_name") == step["table_name"]) & (written >= step["at"]))
+            if (ended := ends[step["request_id"]]) is not None:
+                own = own.where(written < ended)
+            append_puts(spark, name, own)
+            cells = spark.table(_quoted(name)).groupBy("row_key", "family", "qualifier").count()
+            n = cells.agg(F.count_distinct("row_key"), F.count("*")).first()
+            held.append((step["request_id"], *n))
+        elif step["action"] == "drop":
+            drop_table(spark, name)
+            standing.discard(name)
+    for name in standing:
+        drop_table(spark, name)
+    return lives.join(spark.createDataFrame(held, "request_id BIGINT, n_rows BIGINT, n_cells BIGINT"), "request_id")

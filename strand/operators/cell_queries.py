@@ -52,6 +52,17 @@ def pivot_columns(
     Only cells of the requested families reach the shuffle. With ``every_row`` each row
     holding any cell is kept.
     """
+    wide, at = _gather(cells, columns, keys, every_row)
+    return wide.select(*keys, *[at[c].alias(_alias(c)) for c in at])
+
+
+def _gather(
+    cells: DataFrame, columns: Sequence[str], keys: Sequence[str], every_row: bool = False
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The records of ``pivot_columns`` and where each named column is in them.
+
+    Columns are named by position, as two of them may share a qualifier.
+    """
     specs = {c: column_spec(c) for c in dict.fromkeys(columns)}
     if not specs:
         raise ValueError("name at least one column")
@@ -60,13 +71,12 @@ def pivot_columns(
         wanted = wanted | _is(fam, qual)
     families = sorted({f for f, _ in specs.values()})
     narrowed = cells if every_row else cells.where(F.col("family").isin(families)).where(wanted)
-    if "seq" in cells.columns:
-        winner = F.struct("version", "seq", "value")
-        aggs = [F.max(F.when(_is(f, q), winner)).alias(f"_c{i}") for i, (f, q) in enumerate(specs.values())]
-        picked = [F.col(f"_c{i}").getField("value").alias(_alias(c)) for i, c in enumerate(specs)]
-        return narrowed.groupBy(*keys).agg(*aggs).select(*keys, *picked)
-    aggs = [F.max(F.when(_is(f, q), F.col("value"))).alias(_alias(c)) for c, (f, q) in specs.items()]
-    return narrowed.groupBy(*keys).agg(*aggs)
+    is_log = "seq" in cells.columns
+    found = F.struct("version", "seq", "value") if is_log else F.struct("value")
+    aggs = [F.max(F.when(_is(f, q), found)).alias(f"_c{i}") for i, (f, q) in enumerate(specs.values())]
+    values = [F.col(f"_c{i}").getField("value").alias(f"_c{i}") for i in range(len(specs))]
+    wide = narrowed.groupBy(*keys).agg(*aggs).select(*keys, *values)
+    return wide, {c: F.col(f"_c{i}") for i, c in enumerate(specs)}
 
 
 def project(cells: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("row_key",)) -> DataFrame:
@@ -93,19 +103,15 @@ def substring_filter(
     need not be projected. An empty ``filters`` keeps every row. Rows with none of the
     projected columns are left out.
     """
-    filter_cols = list(filters)
-    wide = pivot_columns(cells, list(columns) + filter_cols, keys)
-    # Filter columns get private names so they cannot clash with projected ones.
+    wide, at = _gather(cells, [*columns, *filters], keys)
     cond = F.lit(True)
     for c, text in filters.items():
-        v = F.col(_alias(c))
-        test = contains_ignore_case(v, text)
-        cond = cond & (F.coalesce(test, F.lit(keep_missing)) if keep_missing else F.coalesce(test, F.lit(False)))
-    out_cols = [_alias(c) for c in dict.fromkeys(columns)]
+        cond = cond & F.coalesce(contains_ignore_case(at[c], text), F.lit(keep_missing))
+    shown = list(dict.fromkeys(columns))
     any_present = F.lit(False)
-    for c in out_cols:
-        any_present = any_present | F.col(c).isNotNull()
-    return wide.where(cond).where(any_present).select(*keys, *out_cols)
+    for c in shown:
+        any_present = any_present | at[c].isNotNull()
+    return wide.where(cond).where(any_present).select(*keys, *[at[c].alias(_alias(c)) for c in shown])
 
 
 def grouped_sum(
@@ -129,25 +135,24 @@ def grouped_sum(
     written once to the shared checkpoint folder, so using both outputs shuffles the
     cells once instead of twice.
     """
-    m = _alias(measure)
-    dims = [_alias(d) for d in dimensions]
-    wide = pivot_columns(cells, list(dimensions) + [measure] + list(filters), keys, every_row=True)
+    wide, at = _gather(cells, [*dimensions, measure, *filters], keys, every_row=True)
     cond = F.lit(True)
     for c, text in filters.items():
-        cond = cond & F.coalesce(contains_ignore_case(F.col(_alias(c)), text), F.lit(True))
-    rows = wide.where(cond).withColumn("_m", parse_strict_long(F.col(m)))
+        cond = cond & F.coalesce(contains_ignore_case(at[c], text), F.lit(True))
+    rows = wide.where(cond).withColumn("_m", parse_strict_long(at[measure]))
     if shared_rows:
         rows = cut_lineage(rows)
-    bad = F.col(m).isNotNull() & F.col("_m").isNull()
-    rejects = rows.where(bad).select(*keys, F.col(m).alias("value"))
+    bad = at[measure].isNotNull() & F.col("_m").isNull()
+    rejects = rows.where(bad).select(*keys, at[measure].alias("value"))
     kept = rows.where(~bad)
+    dims = [at[d] for d in dimensions]
     sums = kept.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("n_rows"),
         # Only the final total has to fit, whatever the order of the rows.
         F.sum(F.coalesce(F.col("_m"), F.lit(0)).cast("decimal(20,0)")).cast("long").alias("total"),
     )
-    sums = sums.select(*dims, dimension_key(*[F.col(d) for d in dims]).alias("dimension_key"), "n_rows", "total")
-    return sums, rejects
+    named = [at[d].alias(_alias(d)) for d in dimensions]
+    return sums.select(*named, dimension_key(*dims).alias("dimension_key"), "n_rows", "total"), rejects
 
 
 def first_rows(rows: DataFrame, n: int, order_col: str = "row_key") -> DataFrame:

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
 PUT_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "version", "seq"]
 VISIBLE_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "version"]
@@ -154,6 +152,33 @@ def live_rows_after_deletes(puts: DataFrame, deletes: DataFrame) -> DataFrame:
     )
 
 
+def changed_cells(puts: DataFrame, deletes: DataFrame, start: int, end: int) -> DataFrame:
+    """Cells whose visible value before version ``end`` differs from that before ``start``.
+
+    Valid ``puts`` and whole-row ``deletes`` count where their version is below the instant.
+    ``change`` is ``added``, ``removed`` or ``changed``. Both states come from one aggregate.
+    """
+    put, early = F.struct("version", "seq", "value"), F.col("version") < start
+    cells = puts.where(F.col("version") < end).groupBy(*CELL_KEY).agg(
+        F.max(F.when(early, put)).alias("_old"), F.max(put).alias("_new")
+    )
+    gone = deletes.where(F.col("version") < end).groupBy("table_name", "row_key").agg(
+        F.max(F.when(early, F.col("version"))).alias("_old_gone"), F.max("version").alias("_new_gone")
+    )
+
+    def value(state: str) -> F.Column:
+        hidden = F.col(f"{state}.version") <= F.col(f"{state}_gone")
+        return F.when(~F.coalesce(hidden, F.lit(False)), F.col(f"{state}.value"))
+
+    both = cells.join(gone, ["table_name", "row_key"], "left").select(
+        *CELL_KEY, value("_old").alias("old_value"), value("_new").alias("new_value")
+    )
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        *CELL_KEY, change.alias("change"), "old_value", "new_value"
+    )
+
+
 def count_rows_per_table(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """``table_name, n_rows`` for every catalog table, 0 for a table with no rows."""
     counts = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))

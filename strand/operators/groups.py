@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 GROUP_KEY = ["group_id", "topic", "part_id"]
 
 
@@ -32,14 +30,20 @@ def group_lag(positions: DataFrame, feed: DataFrame) -> DataFrame:
 
     ``end_offset`` is the partition's highest offset + 1 (null without messages), ``lag``
     is ``end_offset - next_offset`` and ``n_unread`` counts stored messages at or above the
-    position. Positions are few (groups × partitions), so they are joined to the feed by
-    broadcast and the unread counts aggregate map-side.
+    position. Each message is counted once, by the number of its partition's positions that it
+    has reached; the groups' counts are then sums over that small table.
     """
     pos = positions.select(*GROUP_KEY, "next_offset")
-    per_group = feed.select("topic", "part_id", "msg_offset").join(pos, ["topic", "part_id"])
-    unread = per_group.groupBy(*GROUP_KEY).agg(
-        F.count(F.when(F.col("msg_offset") >= F.col("next_offset"), 1)).alias("n_unread"),
-        (F.max("msg_offset") + 1).alias("end_offset"),
+    partition = ["topic", "part_id"]
+    marks = pos.groupBy(*partition).agg(F.sort_array(F.collect_set("next_offset")).alias("marks"))
+    reached = F.size(F.filter("marks", lambda mark: mark <= F.col("msg_offset")))
+    counts = feed.join(marks, partition).groupBy(*partition, reached.alias("reached")).agg(
+        F.count(F.lit(1)).alias("n"), (F.max("msg_offset") + 1).alias("end")
+    )
+    ranked = pos.join(marks, partition).withColumn("rank", F.array_position("marks", F.col("next_offset")))
+    unread = ranked.join(counts, partition).groupBy(*GROUP_KEY).agg(
+        F.sum(F.when(F.col("reached") >= F.col("rank"), F.col("n"))).alias("n_unread"),
+        F.max("end").alias("end_offset"),
     )
     out = pos.join(unread, GROUP_KEY, "left")
     return out.select(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from strand.functions.ranking import number_rows
 from strand.functions.text import decode_utf8, interval_start, split_fields
 
-
 MESSAGE_ID = ["topic", "part_id", "msg_offset"]
 
 

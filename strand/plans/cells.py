@@ -18,7 +18,7 @@ from strand.operators import catalog as cat
 from strand.operators import cells as cl
 from strand.operators import cell_queries as cq
 from strand.plans.tables import read_table
-from strand.workspace import new_run_dir, read_written, write_once
+from strand.workspace import cut_lineage, new_run_dir, read_written, write_once
 
 PAGE_TABLE = "page_stats"
 
@@ -179,7 +179,7 @@ def cells_take(spark: SparkSession, data_dir: str) -> DataFrame:
     maps. A row is visible exactly when it has a valid put, so the first keys are found
     without resolving anything, and only those 20 rows are resolved."""
     puts = _valid(spark, data_dir, PAGE_TABLE)
-    first = cq.first_rows(cl.live_rows(puts).select("row_key"), 20)
+    first = cut_lineage(cq.first_rows(cl.live_rows(puts).select("row_key"), 20))
     chosen = puts.join(F.broadcast(first.select("row_key")), "row_key", "left_semi")  # 20 keys
     rows = cl.assemble_rows(cl.resolve(chosen).drop("table_name"), with_table=False)
     return rows.join(F.broadcast(first), "row_key").select("pos", "row_key", "families")
@@ -266,6 +266,25 @@ def cells_live_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.count_rows_per_table(rows, catalog)
 
 
+# Epoch ms of 2024-03-04 and 2024-03-06, 00:00 UTC.
+CHANGES_FROM, CHANGES_TO = 1_709_510_400_000, 1_709_683_200_000
+
+
+def cells_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells added, removed or changed between two instants, for an incremental export."""
+    puts, catalog = load(spark, data_dir)
+    deletes = read_table(spark, data_dir, "row_deletes")
+    return cl.changed_cells(cl.valid_puts(puts, catalog), deletes, CHANGES_FROM, CHANGES_TO)
+
+
+def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create, fill, drop and re-create the tables as requested; what each held during its life."""
+    run = new_run_dir(spark, "table_lifecycle")
+    puts = read_table(spark, data_dir, "cell_puts").select(*cl.PUT_COLUMNS)
+    prefix = f"life_{run.rsplit('/', 1)[-1][:12]}_"
+    return cat.replay_requests(spark, read_table(spark, data_dir, "table_defs"), puts, run, prefix)
+
+
 def assign_uuid_keys(rows: DataFrame, path: str) -> DataFrame:
     """Give each ``row_key`` a random version-4 UUID, written to ``path`` once.
 
@@ -434,3 +453,43 @@ FROM catalog c LEFT JOIN masked m USING (table_name) GROUP BY c.table_name"""
 
 CELLS_ROWS_FLATTEN_SQL = VISIBLE_CELLS_SQL + """
 SELECT table_name, row_key, family, qualifier, value FROM visible"""
+
+
+def _state_sql(name: str, before: int) -> str:
+    return f""",
+{name} AS (
+  SELECT v.* FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                                 ORDER BY version DESC, seq DESC, value DESC) AS rn
+    FROM valid WHERE version < {before}) v
+  LEFT JOIN (SELECT table_name, row_key, max(version) AS d FROM row_deletes
+             WHERE version < {before} GROUP BY ALL) x USING (table_name, row_key)
+  WHERE v.rn = 1 AND (x.d IS NULL OR v.version > x.d)
+)"""
+
+
+CELLS_CHANGES_SQL = VISIBLE_CELLS_SQL + _state_sql("older", CHANGES_FROM) + _state_sql("newer", CHANGES_TO) + """
+SELECT table_name, row_key, family, qualifier,
+       CASE WHEN o.value IS NULL THEN 'added' WHEN n.value IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.value AS old_value, n.value AS new_value
+FROM older o FULL JOIN newer n USING (table_name, row_key, family, qualifier)
+WHERE o.value IS DISTINCT FROM n.value"""
+
+TABLE_LIFECYCLE_SQL = """
+WITH events AS (
+  SELECT *, coalesce(lag(action) OVER (PARTITION BY table_name ORDER BY requested_at, request_id), 'drop') AS before
+  FROM table_defs WHERE action = 'drop' OR coalesce(len(families), 0) > 0
+), changes AS (
+  SELECT *, lead(requested_at) OVER (PARTITION BY table_name ORDER BY requested_at, request_id) AS dropped_at
+  FROM events WHERE action <> before
+), held AS (
+  SELECT c.request_id, p.row_key, p.family, p.qualifier
+  FROM changes c JOIN cell_puts p ON p.table_name = c.table_name
+  WHERE c.action = 'create' AND list_contains(c.families, p.family) AND p.value IS NOT NULL
+    AND p.version * 1000 >= epoch_us(c.requested_at)
+    AND (c.dropped_at IS NULL OR p.version * 1000 < epoch_us(c.dropped_at))
+)
+SELECT c.request_id, c.table_name, c.requested_at AS created_at, c.dropped_at,
+       (SELECT count(DISTINCT row_key) FROM held h WHERE h.request_id = c.request_id) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM held) h WHERE h.request_id = c.request_id) AS n_cells
+FROM changes c WHERE c.action = 'create'"""

@@ -122,7 +122,6 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("topic").alias("source_topic"),
         F.col("part_id").alias("source_part_id"),
         F.col("msg_offset").alias("source_offset"),
-        F.col("msg_seq").alias("_order"),
     )
     path = f"{new_run_dir(spark, 'topic_publish')}/topics"
     publish(out, "report_out", path=path)

@@ -62,7 +62,7 @@ def word_count_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     q.stop()
-    return spark.read.parquet(f"{run}/out/counts").select("batch_id", "batch_time", "word", "n")
+    return read_written(spark, f"{run}/out/counts", "batch_id INT, batch_time TIMESTAMP, word STRING, n BIGINT")
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     q.stop()
-    return spark.read.parquet(f"{run}/table")
+    spark.sql(f"DROP TABLE {table}")  # its files stay, and are the result
+    return read_written(spark, f"{run}/table", jobs.RECORDS)
 
 
 RATE_LIMIT_MESSAGES = 10_000

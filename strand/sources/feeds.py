@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strand.functions.text import decode_utf8, utf8_bytes
-from strand.workspace import read_written
 
 ENVELOPE = T.StructType(
     [
@@ -78,6 +77,8 @@ def read_feeds(spark: SparkSession, paths: Sequence[str], merge_schema: bool = T
 
 
 MAX_FILE_AGE = "36500d"
+# Bytes of files in one micro-batch, so that a backlog is worked off in several.
+MAX_BATCH_BYTES = 64 << 30
 
 
 def stream_feed(
@@ -90,7 +91,8 @@ def stream_feed(
     """Streaming read of a Parquet topic folder from its oldest file, optionally by topic.
 
     Each file is read once; the checkpoint of the query that consumes this DataFrame
-    records which. ``max_files_per_trigger`` bounds the intake of one micro-batch.
+    records which. ``max_files_per_trigger`` bounds the intake of one micro-batch, which is
+    ``MAX_BATCH_BYTES`` otherwise; a larger file is a batch of its own.
 
     Files count whatever their date: by default Spark skips those a week older than the
     newest, which would lose backfills. In return Spark's driver remembers the name of every
@@ -99,6 +101,8 @@ def stream_feed(
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return _subscribed(reader.parquet(path), topics)
 
 
@@ -183,14 +187,13 @@ def publish(
     topic: str,
     path: str | None = None,
     bootstrap_servers: str | None = None,
-    partitions: int = 8,
 ) -> None:
     """Append ``df`` (columns ``msg_key``, ``msg_value`` as text or bytes) to ``topic``.
 
     With ``bootstrap_servers`` the rows go to Kafka acknowledged by all in-sync replicas.
-    Otherwise they are appended to the Parquet topic folder ``path`` in the envelope: the
-    partition is ``pmod(hash(key), partitions)`` and offsets continue from the largest one
-    already stored in that partition. Extra columns are kept beside the envelope.
+    Otherwise they are appended to the Parquet folder ``path`` with ``topic`` and ``msg_ts``,
+    the time of publishing. Partitions and offsets are a broker's to give, so that folder has
+    none. Extra columns are kept there.
     """
     def as_bytes(c: str):
         field = df.schema[c].dataType
@@ -209,23 +212,8 @@ def publish(
         return
     if path is None:
         raise ValueError("give a Parquet topic folder or Kafka servers")
-    spark = df.sparkSession
-    part = F.pmod(F.hash(F.col("msg_key")), F.lit(partitions)).cast("int")
-    staged = out.withColumn("topic", F.lit(topic)).withColumn("part_id", part)
-    # Offsets follow the order of an ``_order`` column when the caller gives one.
-    order = [F.col("_order")] if "_order" in staged.columns else [F.col("msg_key")]
-    from strand.functions.ranking import number_rows
-
-    stored = read_written(spark, path, "topic STRING, part_id INT, msg_offset BIGINT")
-    base = stored.where(F.col("topic") == topic).groupBy("part_id").agg((F.max("msg_offset") + 1).alias("_base"))
-    numbered = number_rows(staged, order, name="_n", group_by=["part_id"])
-    rows = (
-        numbered.join(F.broadcast(base), "part_id", "left")
-        .withColumn("msg_offset", F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n") - 1)
-        .withColumn("msg_ts", F.current_timestamp())
-        .drop("_base", "_n")
-    )
-    rows.write.mode("append").parquet(path)
+    stamped = out.withColumn("topic", F.lit(topic)).withColumn("msg_ts", F.current_timestamp())
+    stamped.write.mode("append").parquet(path)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

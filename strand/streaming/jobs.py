@@ -33,6 +33,8 @@ from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, str
 
 log = logging.getLogger(__name__)
 
+RECORDS = "topic STRING, part_id INT, msg_offset BIGINT, record_no INT, record STRING"
+
 
 def _start(
     stream: DataFrame,
@@ -162,7 +164,8 @@ def read_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_word_count_audit(spark: SparkSession, out_root: str) -> DataFrame:
     """Per interval holding messages: label, messages, words and distinct words."""
-    msgs = spark.read.parquet(f"{out_root}/messages").groupBy("batch_start").agg(
+    stored = read_written(spark, f"{out_root}/messages", "batch_start TIMESTAMP, n_messages BIGINT")
+    msgs = stored.groupBy("batch_start").agg(
         F.sum("n_messages").cast("long").alias("n_messages")
     )
     words = read_word_counts(spark, out_root).groupBy("batch_start").agg(
@@ -343,7 +346,8 @@ def read_published(spark: SparkSession, out_root: str) -> DataFrame:
     """Messages written by :func:`run_publish_stream`, with the key decoded to text."""
     from strand.functions.text import decode_utf8
 
-    return spark.read.parquet(f"{out_root}/published").select(
+    stored = "topic STRING, msg_key BINARY, msg_value BINARY, source_topic STRING, source_part_id INT, source_offset BIGINT"
+    return read_written(spark, f"{out_root}/published", stored).select(
         "topic",
         decode_utf8(F.col("msg_key")).alias("msg_key"),
         "msg_value",
@@ -355,14 +359,14 @@ def read_published(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_ingest_records(spark: SparkSession, out_root: str) -> DataFrame:
     """Records written by :func:`run_log_ingest` with their message coordinates."""
-    return spark.read.parquet(f"{out_root}/records").drop("batch_id")
+    return read_written(spark, f"{out_root}/records", RECORDS)
 
 
 def read_ingest_text(spark: SparkSession, out_root: str) -> DataFrame:
     """Lines of the per-batch text folders written by :func:`run_log_ingest`:
     ``batch_id, line``. A record holding ``\n``, ``\r`` or ``\r\n`` reads back as
     several lines, as any line-based reader of those files sees it."""
-    return spark.read.text(f"{out_root}/text").select(
+    return read_written(spark, f"{out_root}/text", "value STRING, batch_id BIGINT", "text").select(
         F.col("batch_id").cast("long").alias("batch_id"), F.col("value").alias("line")
     )
 
@@ -371,7 +375,7 @@ def create_record_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the warehouse table of log records if absent, as Snappy-compressed Parquet."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} "
-        "(topic STRING, part_id INT, msg_offset BIGINT, record_no INT, record STRING) "
+        f"({RECORDS}) "
         f"USING parquet OPTIONS (compression 'snappy') LOCATION '{location}'"
     )
 
@@ -457,7 +461,6 @@ def read_batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:
     of batch numbers joined back is small next to the messages it describes.
     """
     from strand.functions.ranking import number_rows
-    
 
     ranges = spark.read.parquet(f"{out_root}/batches")
     ids = number_rows(ranges.select("batch_id").distinct(), ["batch_id"], name="_pos")

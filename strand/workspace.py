@@ -48,11 +48,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files under ``path``, or no rows where nothing was ever written."""
+def read_written(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """The files of format ``kind`` under ``path``, or no rows where nothing was ever written."""
     none = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path).select(*none.columns)
+        return spark.read.schema(schema).format(kind).load(path).select(*none.columns)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -28,6 +28,8 @@ CASES = {
     "cells_family_row_count": (cells.cells_family_row_count, cells.CELLS_FAMILY_ROW_COUNT_SQL),
     "cells_delete": (cells.cells_delete, cells.CELLS_DELETE_SQL),
     "cells_live_row_count": (cells.cells_live_row_count, cells.CELLS_LIVE_ROW_COUNT_SQL),
+    "cells_changes": (cells.cells_changes, cells.CELLS_CHANGES_SQL),
+    "table_lifecycle": (cells.table_lifecycle, cells.TABLE_LIFECYCLE_SQL),
     "cells_rows_flatten": (cells.cells_rows_flatten, cells.CELLS_ROWS_FLATTEN_SQL),
     "topic_offsets": (feeds.topic_offsets, feeds.TOPIC_OFFSETS_SQL),
     "topic_subscribe": (feeds.topic_subscribe, feeds.TOPIC_SUBSCRIBE_SQL),
