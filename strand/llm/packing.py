@@ -13,9 +13,12 @@ Null texts and texts without tokens take no place. Repeated documents are packed
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +28,8 @@ from strand.llm.pieces import default_model
 
 ROW_TOKENS = 4096
 POOL_TOKENS = 4_000_000
+# Characters encoded at a time; a longer text is encoded on its own.
+ENCODE_CHARS = 8_000_000
 # ids and positions: little-endian unsigned 16-bit numbers, one for each place in the row.
 PACKED = ("ids binary, positions binary, cumulative_lengths array<int>, "
           "segments array<struct<doc_id: {id_type}, first_token: int>>, n_tokens int")
@@ -92,20 +97,59 @@ def pack_pool(ids: list, tokens: list[np.ndarray], capacity: int, pad: int) -> p
     return pd.DataFrame(out, columns=["ids", "positions", "cumulative_lengths", "segments", "n_tokens"])
 
 
-def pack(docs: DataFrame, make_encoder: Callable[[], Callable[[str], np.ndarray]], id_col: str = "doc_id", text_col: str = "text",
+def word_encoder(tokenizer: SentencePieceProcessor) -> Callable[[list[str]], list[np.ndarray]]:
+    """Encodes texts as ``tokenizer`` does, but each distinct word of a call once.
+
+    Pieces do not reach from one word into the next where one space parts them. Texts with other
+    spaces, and all texts where the model has such pieces, go to the tokenizer whole.
+    """
+    space = "\u2581"
+    pieces = map(tokenizer.id_to_piece, range(tokenizer.get_piece_size()))
+    apart = not any(space in p.lstrip(space) for p in pieces) and tokenizer.encode("a a") == 2 * tokenizer.encode("a")
+    ids = lambda text: np.array(tokenizer.encode(text), np.int32)
+
+    def plain(text: str) -> bool:
+        return apart and "  " not in text and space not in text and text.strip(" ") == text != ""
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        lists = pc.split_pattern(pa.array([t for t in texts if plain(t)], pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        if not len(words):
+            return [ids(t) for t in texts]
+        own = tokenizer.encode(words.dictionary.to_pylist(), num_threads=1)
+        sizes, at = np.fromiter(map(len, own), np.int64, len(own)), words.indices.to_numpy()
+        starts, taken = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.append(0, np.cumsum(taken))
+        flat = np.fromiter(chain.from_iterable(own), np.int32, sizes.sum())
+        tokens = flat[np.repeat(starts[at] - ends[:-1], taken) + np.arange(ends[-1])]
+        done = iter(np.split(tokens, ends[lists.offsets.to_numpy()[1:-1]]))
+        return [next(done) if plain(t) else ids(t) for t in texts]
+
+    return encode
+
+
+def text_groups(parts: Iterator[pd.DataFrame], chars: int = ENCODE_CHARS) -> Iterator[tuple[list, list[str]]]:
+    """(ids, texts) of about so many characters; null and empty texts are left out."""
+    for part in parts:
+        part = part[part.iloc[:, 1].str.len() > 0]
+        group = part.iloc[:, 1].str.len().cumsum() // chars
+        for _, rows in part.groupby(group.to_numpy()):
+            yield rows.iloc[:, 0].tolist(), rows.iloc[:, 1].tolist()
+
+
+def pack(docs: DataFrame, make_encoder: Callable[[], Callable[[list[str]], list[np.ndarray]]], id_col: str = "doc_id", text_col: str = "text",
          row_tokens: int = ROW_TOKENS, pad: int = 0, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """Packed rows of the texts' token ids (below 65,536), encoded where they are packed.
 
-    ``make_encoder`` is called once in each task and returns the function from text to ids.
+    ``make_encoder`` is called once in each task and returns the function from texts to their ids.
     ``positions`` restart at 0 with every segment; ``cumulative_lengths`` has each segment's
     start and the last one's end; ``segments`` says where each came from.
     """
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, ids, tokens, held = make_encoder(), [], [], 0
-        for part in parts:
-            for i, text in zip(part.iloc[:, 0].tolist(), part.iloc[:, 1]):
-                own = encode(text) if text else ()
+        for names, texts in text_groups(parts):
+            for i, own in zip(names, encode(texts)):
                 if len(own):
                     if own.max() > 65_535:
                         raise ValueError("token ids above 65,535 do not fit 16 bits")
@@ -138,8 +182,4 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(default_model(), "rb") as file:
         model = file.read()
 
-    def make_encoder() -> Callable[[str], np.ndarray]:
-        tokenizer = SentencePieceProcessor(model_proto=model)
-        return lambda text: np.array(tokenizer.encode(text), np.int32)
-
-    return pack(read_documents(spark, data_dir), make_encoder)
+    return pack(read_documents(spark, data_dir), lambda: word_encoder(SentencePieceProcessor(model_proto=model)))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import random
+
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from strand.llm import packing
+from strand.llm.pieces import default_model
 
 
 def word_lengths():
     """An encoder for the tests: each word's length is its token."""
-    return lambda text: np.array([len(w) for w in text.split()], np.int32)
+    return lambda texts: [np.array([len(w) for w in text.split()], np.int32) for text in texts]
 
 
 def test_no_token_is_lost(odd_docs, odd_rows, no_docs):
@@ -49,3 +53,13 @@ def test_best_fit_matches_a_plain_scan():
         rows = packing.best_fit(lengths, capacity)
         assert sorted(i for row in rows for i in row) == list(range(300))
         assert sorted(capacity - int(lengths[row].sum()) for row in rows) == sorted(room)
+
+
+def test_words_encoded_once_give_the_tokenizers_ids():
+    tokenizer = SentencePieceProcessor(model_file=default_model())
+    encode, rng = packing.word_encoder(tokenizer), random.Random(3)
+    # Made-up scraps: spaces of all kinds, the tokenizer's own space sign, control strings, accents.
+    scraps = ["a", "The", "the ", " ", "  ", "\n", "\t", "\u2581", "é", "漢", ".", "x1", "</s>", "<0x0A>", "\xa0", "\x00", "🙂", "long" * 30]
+    texts = ["".join(rng.choices(scraps, k=rng.randint(1, 12))) for _ in range(5000)]
+    for some in (texts, ["  "], ["one"], []):
+        assert [t.tolist() for t in encode(some)] == [tokenizer.encode(t) for t in some]
