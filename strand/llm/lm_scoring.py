@@ -1,11 +1,12 @@
 """Stupid-backoff language-model scores of documents, under counts from the same corpus.
 
-A word w after v scores ``c(v w) / c(v)`` if the pair occurs at least ``MIN_PAIR_COUNT`` times,
-else ``BACKOFF * c(w) / N``. A document's score is the mean logarithm over its words.
+A word w after v scores ``c(v w) / c(v)``, and a document's first word ``c(w) / N``. A document's
+score is the mean logarithm over its words. Back-off is for pairs that were never counted; as the
+documents scored are those counted, each of their pairs has a count and none backs off.
 
-The logarithm is a sum of one term for each word, ``log(BACKOFF * c(w) / N)``, and one for each
-counted pair, its logarithm less that of the word it replaces. So a document's score is a join of
-its n-grams to one table of terms, summed by document.
+The logarithms add up to ``log c(v w)`` of every pair, less ``log c(w)`` of every word between the first
+and the last, less ``log N``. So a document's score is a join of its n-grams to one table of counts,
+summed by document. A pair that occurs once adds ``log 1 = 0``: it counts in full without a row there.
 
 The count table is partitioned by hash. Tasks count what they read before anything is shuffled
 and send n-grams as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurrences,
@@ -31,8 +32,6 @@ from pyspark.sql import functions as F
 from strand.llm.common import Memo, read_documents
 from strand.workspace import new_run_dir
 
-BACKOFF = 0.4
-MIN_PAIR_COUNT = 2
 FREQUENT = 2e-5
 # Words counted at a time in one task, and words looked up at a time, which takes twice the memory for each.
 POOL_WORDS = 1_000_000
@@ -55,14 +54,22 @@ def expand(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(turned.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
-def ngrams(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(n-gram, text) of every word and pair, and the words of each text; a pair is v * 2**32 + w."""
+def ngrams(texts: list[str], hashes: Memo, ends: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(n-gram, text) of every word and pair, and the words of each text; a pair is v * 2**32 + w.
+
+    Without ``ends``, the first and last words of texts with two words or more are left out; their pairs stay.
+    """
     words = [np.fromiter(map(hashes.__getitem__, t.encode("utf-8", "replace").lower().split()), np.uint64) for t in texts]
     lengths, flat = np.array([len(w) for w in words], np.int64), np.concatenate(words)
     doc = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     same = doc[1:] == doc[:-1]
     pairs = (flat[:-1] << np.uint64(32) | flat[1:])[same]
-    return np.concatenate([flat, pairs]), np.concatenate([doc, doc[1:][same]]), lengths
+    second = doc[1:][same]
+    if not ends:
+        place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        inside = (place > 0) == (place + 1 < np.repeat(lengths, lengths))
+        flat, doc = flat[inside], doc[inside]
+    return np.concatenate([flat, pairs]), np.concatenate([doc, second]), lengths
 
 
 def partition_of(keys: np.ndarray, partitions: int) -> np.ndarray:
@@ -86,7 +93,7 @@ def pools(parts: Iterator[pd.DataFrame], words: int) -> Iterator[tuple[np.ndarra
 
 
 def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
-    """(key, n) of every word and of the pairs that occur often enough."""
+    """(key, n) of every word and of the pairs that occur more than once; all others occur once."""
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Memo(word_hash)
@@ -102,24 +109,16 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         keys, at = np.unique(np.concatenate([expand(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
         n = np.bincount(at, np.concatenate([expand(k, np.uint32) for k in rows["n"]]), len(keys)).astype(np.int64)
-        kept = (keys < 2**32) | (n >= MIN_PAIR_COUNT)
+        kept = (keys < 2**32) | (n > 1)
         return pd.DataFrame({"key": keys[kept].view(np.int64), "n": n[kept]})
 
     return texts.mapInPandas(count, "p int, keys binary, n binary").groupBy("p").applyInPandas(add_up, "key long, n long")
 
 
-def terms(counts: DataFrame, total: int) -> DataFrame:
-    """(key, n, term): what each occurrence of a word or pair adds to its document."""
+def terms(counts: DataFrame) -> DataFrame:
+    """(key, term): what each occurrence of a pair, or of a word inside a document, adds to its document."""
     is_word = F.shiftrightunsigned("key", 32) == 0
-    words = counts.filter(is_word)
-    pairs = counts.filter(~is_word).select("n", F.shiftrightunsigned("key", 32).alias("v"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("w"))
-    first = words.select(F.col("key").alias("v"), F.col("n").alias("n_v"))
-    second = words.select(F.col("key").alias("w"), F.col("n").alias("n_w"))
-    backed_off = lambda n: F.log(F.lit(BACKOFF) * F.col(n) / F.lit(float(total)))
-    gained = F.log(F.col("n") / F.col("n_v")) - backed_off("n_w")
-    return words.select("key", "n", backed_off("n").alias("term")).unionByName(
-        pairs.join(first, "v").join(second, "w").select(F.shiftleft("v", 32).bitwiseOR(F.col("w")).alias("key"), "n", gained.alias("term"))
-    )
+    return counts.select("key", F.when(is_word, -F.log("n")).otherwise(F.log("n")).alias("term"))
 
 
 def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,10 +138,9 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     folder = new_run_dir(docs.sparkSession, "ngram_counts")
     count_ngrams(named.select("doc", "text"), partitions).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
-    total = counts.filter(F.shiftrightunsigned("key", 32) == 0).agg(F.sum("n")).first()[0] or 0
-    # A frequent pair's words are at least as frequent, so their terms follow from these rows alone.
-    common = F.col("n") > FREQUENT * total
-    hot = terms(counts.filter(common), max(total, 1)).toPandas()
+    n_total = counts.filter(F.shiftrightunsigned("key", 32) == 0).agg(F.sum("n")).first()[0] or 0
+    common = F.col("n") > FREQUENT * n_total
+    hot = terms(counts.filter(common)).toPandas()
     hot_keys = hot["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hot_keys)
     hot_keys, hot_terms = hot_keys[order], hot["term"].to_numpy(float)[order]
@@ -154,10 +152,9 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         """
         hashes = Memo(word_hash)
         for number, (ids, pool) in enumerate(pools(parts, LOOKUP_WORDS)):
-            keys, doc, lengths = ngrams(pool, hashes)
+            keys, doc, lengths = ngrams(pool, hashes, ends=False)
             found, value = look_up(keys, hot_keys, hot_terms)
-            # The first word has no word before it, so it does not back off.
-            so_far = np.bincount(doc, value, len(ids)) - np.where(lengths > 0, np.log(BACKOFF), 0)
+            so_far = np.bincount(doc, value, len(ids))
             seed = TaskContext.get().partitionId() << 32 | number
             name = xxhash.xxh64_intdigest(ids.tobytes(), seed) - 2**63
             rows = [(name % partitions, name, squeeze(ids), None, None, squeeze(so_far), squeeze(lengths))]
@@ -192,14 +189,17 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         total = expand(sums, float).copy()
         for docs, sums in zip(pool.loc[~whole, "docs"], pool.loc[~whole, "sums"]):
             total[expand(docs, np.uint32)] += expand(sums, float)
-        return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": expand(lengths, np.int64)})
+        n_words = expand(lengths, np.int64)
+        # The only word of a document is its first one, so its count is not divided by but multiplied.
+        total = np.where(n_words == 1, -total, total) - np.log(max(n_total, 1))
+        return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": n_words})
 
     @F.pandas_udf("int")
     def partition(keys: pd.Series) -> pd.Series:
         return pd.Series(partition_of(keys.to_numpy(np.int64).view(np.uint64), partitions), dtype="int32")
 
     asked = named.select("doc", "text").mapInPandas(ask, "p int, pool long, docs binary, keys binary, at binary, sums binary, lengths binary")
-    rare = terms(counts, max(total, 1)).filter(~common).select("key", "term", partition("key").alias("p"))
+    rare = terms(counts.filter(~common)).select("key", "term", partition("key").alias("p"))
     answered = asked.groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, "pool long, docs binary, sums binary, lengths binary")
     summed = answered.groupBy("pool").applyInPandas(add_up, "doc long, total double, n_words long")
     by_doc = summed.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))

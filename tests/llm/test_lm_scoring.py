@@ -19,8 +19,7 @@ def expected(texts: list[str | None]) -> list[tuple]:
     for d in docs:
         logs = [math.log(one[w] / n) for w in d[:1]]
         for v, w in zip(d, d[1:]):
-            counted = two[v, w] >= lm_scoring.MIN_PAIR_COUNT
-            logs.append(math.log(two[v, w] / one[v] if counted else lm_scoring.BACKOFF * one[w] / n))
+            logs.append(math.log(two[v, w] / one[v]))
         out.append((len(d), sum(logs) / len(d) if d else None))
     return out
 
@@ -36,5 +35,12 @@ def test_scores_match_plain_python(odd_docs, odd_rows, monkeypatch, frequent):
     assert [f[2] for f in found] == [w[2] if w[2] is None else pytest.approx(w[2]) for w in want]
 
 
+def test_pairs_that_occur_once_are_scored_by_their_count(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "b")], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in lm_scoring.score(docs).collect()}
+    first = math.log(2 / 5)
+    assert found == {i: pytest.approx(s) for i, s in {1: (first + math.log(1 / 2)) / 2, 2: (first + math.log(1 / 2)) / 2, 3: first}.items()}
+
+
 def test_no_documents(no_docs):
     assert lm_scoring.score(no_docs).collect() == []
