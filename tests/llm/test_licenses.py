@@ -29,6 +29,45 @@ def test_notices_are_found_and_placed(spark, odd_docs, no_docs):
         assert df.select(F.inline(licenses.licenses(F.col("text")))).collect() == []
 
 
+def test_whole_texts_headers_and_the_closest_of_similar_licenses(spark):
+    texts = {name: text for text, name in reversed(licenses.license_texts())}
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    cases = [
+        (gnu.format("General Public License", 2), "GPL-2.0"),
+        (gnu.format("General Public License", 3), "GPL-3.0"),
+        (gnu.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("Released under the Example License", None),
+        ("The above copyright notice" + texts["MIT"].partition("The above copyright notice")[2], "MIT"),
+        ("1. Redistributions" + texts["BSD-3-Clause"].partition("1. Redistributions")[2], "BSD-3-Clause"),
+        *((text, name) for name, text in texts.items()),
+    ]
+    rows = [(i, f"Some words before. {text} And some behind.") for i, (text, _) in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(licenses.licenses(F.col("text")))).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
+def test_the_most_common_words_are_those_of_the_longest_common_sequence():
+    rng = random.Random(4)
+    for _ in range(200):
+        a, b = ([rng.randint(1, 6) for _ in range(rng.randint(1, 15))] for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = longest_row(x, b, row)
+        places = {w: sum(1 << i for i, x in enumerate(b) if x == w) for w in b}
+        assert licenses.common_words(a, places) == row[-1]
+
+
+def longest_row(x: int, b: list[int], above: list[int]) -> list[int]:
+    row = [0]
+    for j, y in enumerate(b):
+        row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+    return row
+
+
 def test_alignment_rises_in_both_and_keeps_unique_common_runs():
     rng = random.Random(2)
     for _ in range(300):
