@@ -21,13 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strand.llm.common import Memo, read_documents
+from strand.llm.common import Memo, read_documents, slices
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 EDGE = ".,;:!?\"'()[]{}|*#$%&<>"
 # Word beginnings of these lengths are features, beside whole words.
 PREFIXES = range(3, 10)
-MAX_SENTENCES_LISTED = 20
 
 
 @dataclass(frozen=True)
@@ -149,14 +148,14 @@ def fit(bags: pd.DataFrame, names: list[str], steps: int, penalty: float) -> Tox
 def toxicity(text: Column, model: ToxicityModel, sentence_threshold: float = 0.5) -> Column:
     """``struct(score, sentences)`` of a text column.
 
-    ``sentences`` lists the sentences whose own probability reaches the threshold, worst
-    first, ``MAX_SENTENCES_LISTED`` at most; the score uses all sentences.
+    ``sentences`` lists every sentence whose own probability reaches the threshold, worst
+    first; the score uses all sentences.
     """
 
     @F.pandas_udf("score double, sentences array<struct<sentence string, score double>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weight = Memo(lambda word: sum(model.weights.get(f, 0.0) for f in word_features(word)))
-        for batch in batches:
+        for batch in slices(batches):
             scores, listed = [], []
             for t in batch:
                 sentences = sentences_of(t)
@@ -168,7 +167,7 @@ def toxicity(text: Column, model: ToxicityModel, sentence_threshold: float = 0.5
                 z += model.bias - model.slope * np.log(len(z))
                 scores.append(float(-np.expm1(-np.logaddexp(0, z).sum())))
                 p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
-                worst = [i for i in np.argsort(-p, kind="stable")[:MAX_SENTENCES_LISTED] if p[i] >= sentence_threshold]
+                worst = [i for i in np.argsort(-p, kind="stable") if p[i] >= sentence_threshold]
                 listed.append([{"sentence": sentences[i].strip(), "score": float(p[i])} for i in worst])
             yield pd.DataFrame({"score": scores, "sentences": listed})
 

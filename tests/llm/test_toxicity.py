@@ -36,6 +36,15 @@ def test_unseen_documents_and_their_offending_sentences(spark, odd_docs):
     assert all(0 <= r["s"] <= 1 for r in odd_scores) and {r["s"] for r in odd_scores if not r["text"]} == {0.0}
 
 
+def test_every_offending_sentence_of_a_long_document_is_listed(spark):
+    """The insult is made up for the test."""
+    model = toxicity.ToxicityModel({"zorkface": 9.0}, -5.0, 0.0)
+    text = " ".join(f"You zorkface number{i}! Clean words follow." for i in range(700))
+    docs = spark.createDataFrame([(text,)] * 3, "text string")
+    for row in docs.select(toxicity.toxicity(F.col("text"), model)["sentences"].alias("s")).collect():
+        assert [s["sentence"] for s in row["s"]] == [f"You zorkface number{i}!" for i in range(700)]
+
+
 def test_labels_of_one_class_or_none(spark):
     schema = "doc_id long, text string, label int"
     for rows in ([], [(1, "fine text.", 0)] * 5, [(1, "foul text.", 1)] * 5):
