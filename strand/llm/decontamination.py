@@ -1,8 +1,9 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
 Both sides are rewritten as templates: numbers, units after a number and capitalised words
-inside a sentence become typed placeholders; words all in capitals are ordinary ones. Windows of ``WINDOW`` template words are joined by
-hash. A document contains a question if at least ``MIN_COVERAGE`` of the question's windows lie
+inside a sentence become typed placeholders; words all in capitals are ordinary ones. Windows of
+``WINDOW`` template words are joined by hash, once with names as placeholders and once as plain words
+without case, so that a copy in other case is found as well. A document contains a question if at least ``MIN_COVERAGE`` of the question's windows lie
 in it along one alignment and each value of the question is replaced by one value throughout.
 
 Windows with fewer than ``MIN_LITERALS`` ordinary words say too little and do not count, so
@@ -32,51 +33,86 @@ MAX_SHIFT = 3
 # Questions with more windows than this are joined by a shuffle, without a table of hashes in memory.
 MAX_KNOWN_WINDOWS = 2_000_000
 
-NUMBER = re.compile(r"[+-]?\d[\d.,:/]*%?")
-NUMBER_WORDS = set("two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million".split())
+# With a currency sign, or with a unit or ending of up to three letters, as in $5, 5€, 5kg and 5th.
+NUMBER = re.compile(r"[+-]?[$€£¥]?[+-]?\d[\d.,:/]*(%|[$€£¥]|[^\W\d_]{1,3})?")
+NUMBER_WORDS = set("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+                   "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split())
+JOINED = re.compile(r"(.*\d)([^\W\d_]+)(\W*)")
 UNITS = set("mm cm m km in ft yd mi mg g kg t ml l s min h hour hours minute minutes second seconds day days week weeks "
             "month months year years meter meters metre metres mile miles foot feet inch inches gram grams liter liters "
             "litre litres dollar dollars euro euros cent cents percent degrees mph kmh".split())
 EDGE = ".,;:!?\"'()[]{}"
-FLAGS = np.uint64(15)
-CAPITAL, ENDS, IS_NUMBER, IS_UNIT = (np.uint64(1 << i) for i in range(4))
-# Template words 16, 32 and 48 are the placeholders; literals are hashes.
-NUM, UNIT, NAME = (np.uint64(16 * i) for i in (1, 2, 3))
+FLAGS = np.uint64(31)
+CAPITAL, ENDS, IS_NUMBER, IS_UNIT, IS_JOINED = (np.uint64(1 << i) for i in range(5))
+# Template words 32, 64 and 96 are the placeholders; literals are hashes.
+NUM, UNIT, NAME = (np.uint64(32 * i) for i in (1, 2, 3))
+
+
+def split_unit(word: str) -> list[str]:
+    """``5kg`` as ``5`` and ``kg``; other words as they are."""
+    found = JOINED.fullmatch(word)
+    return [found[1], found[2] + found[3]] if found and found[2].lower() in UNITS else [word]
 
 
 def word_code(word: str) -> int:
-    """The hash of a word without case and punctuation, with flags in its lowest four bits."""
+    """The hash of a word without case and punctuation, with flags in its lowest five bits."""
     core = word.strip(EDGE)
     low = core.lower()
     flags = (core[:1].isupper() and not core.isupper()) + 2 * (word.rstrip("\"')]}")[-1:] in tuple(".!?:"))
-    flags += 4 * bool(NUMBER.fullmatch(core) or low in NUMBER_WORDS) + 8 * (low in UNITS)
-    return (max(4, xxhash.xxh64_intdigest(low) >> 4) << 4) | flags
+    is_number = NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in low.split("-"))
+    flags += 4 * bool(is_number) + 8 * (low in UNITS) + 16 * (len(split_unit(word)) > 1)
+    return (max(4, xxhash.xxh64_intdigest(low) >> 5) << 5) | flags
+
 
+def coded_words(text: str | None, code: Memo) -> tuple[list[str], np.ndarray]:
+    """The words of a text, units apart from their numbers, and their codes."""
+    words = (text or "").split()
+    codes = np.fromiter(map(code.__getitem__, words), np.uint64, len(words))
+    joined = (codes & IS_JOINED) > 0
+    if joined.any():
+        words = [part for word, both in zip(words, joined.tolist()) for part in (split_unit(word) if both else [word])]
+        codes = np.fromiter(map(code.__getitem__, words), np.uint64, len(words))
+    return words, codes
 
-def templates(codes: np.ndarray) -> np.ndarray:
-    """Template words from word codes."""
+
+def templates(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Template words from word codes, with names as plain words and as placeholders."""
     before = np.append(ENDS, codes[:-1])
     number = (codes & IS_NUMBER) > 0
     unit = ((codes & IS_UNIT) > 0) & ((before & IS_NUMBER) > 0)
-    name = ((codes & CAPITAL) > 0) & ((before & ENDS) == 0)
-    return np.select([number, unit, name], [NUM, UNIT, NAME], codes & ~FLAGS)
+    name = ((codes & CAPITAL) > 0) & ((before & ENDS) == 0) & ~number & ~unit
+    plain = codes & ~FLAGS
+    plain[unit], plain[number] = UNIT, NUM
+    return plain, np.where(name, NAME, plain)
+
 
+def mixed(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+    key = (key ^ word) * np.uint64(0x9E3779B97F4A7C15)
+    return key ^ (key >> np.uint64(29))
 
-def windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows with enough literals."""
-    n = len(template) - WINDOW + 1
+
+def windows(plain: np.ndarray, named: np.ndarray, of_question: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the windows with enough literals, and whether names are placeholders there.
+
+    A window with names has a hash of either kind. In a question, names do not count as literals.
+    """
+    n = len(plain) - WINDOW + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    literal = np.cumsum(np.append(0, template > NAME))
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
+    within = lambda marks: (total := np.cumsum(np.append(0, marks)))[WINDOW:] - total[:-WINDOW]
+    enough = within(named > NAME) >= MIN_LITERALS
     key = np.zeros(n, np.uint64)
     for i in range(WINDOW):
-        key = (key ^ template[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
-    at = np.flatnonzero(literal[WINDOW:] - literal[:-WINDOW] >= MIN_LITERALS)
-    return at, key[at]
+        key = mixed(key, plain[i : i + n])
+    at = np.flatnonzero(enough if of_question else within(plain > NAME) >= MIN_LITERALS)
+    with_names = np.flatnonzero(enough & (within(named == NAME) > 0))
+    named_key = np.zeros(len(with_names), np.uint64)
+    for i in range(WINDOW):
+        named_key = mixed(named_key, named[with_names + i])
+    return np.append(at, with_names), np.append(key[at], named_key), np.repeat([False, True], [len(at), len(with_names)])
 
 
-def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
+def template_windows(text: Column, known: np.ndarray | None = None, of_question: bool = False) -> Column:
     """array of (at, key, slots): each window's position, hash and the values in its placeholders.
 
     ``known``: sorted hashes; other windows are left out.
@@ -88,15 +124,15 @@ def template_windows(text: Column, known: np.ndarray | None = None) -> Column:
         for batch in batches:
             out = []
             for text in batch:
-                words = (text or "").split()
-                template = templates(np.fromiter(map(code.__getitem__, words), np.uint64, len(words)))
-                at, key = windows(template)
+                words, codes = coded_words(text, code)
+                plain, named = templates(codes)
+                at, key, is_named = windows(plain, named, of_question)
                 if known is not None and len(at):
                     hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
-                    at, key = at[hit], key[hit]
+                    at, key, is_named = at[hit], key[hit], is_named[hit]
                 out.append([
-                    {"at": a, "key": k, "slots": [words[i].strip(EDGE) for i in range(a, a + WINDOW) if template[i] <= NAME]}
-                    for a, k in zip(at.tolist(), key.view(np.int64).tolist())
+                    {"at": a, "key": k, "slots": [words[i].strip(EDGE).lower() for i in range(a, a + WINDOW) if (named if by_name else plain)[i] <= NAME]}
+                    for a, k, by_name in zip(at.tolist(), key.view(np.int64).tolist(), is_named.tolist())
                 ])
             yield pd.Series(out)
 
@@ -111,9 +147,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     ids repeat or are null.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.xxhash64(item_text_col).alias("item"),
-                             F.inline(template_windows(F.col(item_text_col)))).distinct()
+                             F.inline(template_windows(F.col(item_text_col), of_question=True))).distinct()
     items = items.toDF("item_id", "item", "item_at", "key", "item_slots")
-    total = F.count("*").over(W.partitionBy("item_id", "item"))
+    total = F.size(F.collect_set("item_at").over(W.partitionBy("item_id", "item")))
     items = items.withColumn("total", total)
     known = None
     if items.count() <= MAX_KNOWN_WINDOWS:
