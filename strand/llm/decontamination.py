@@ -6,8 +6,10 @@ inside a sentence become typed placeholders; words all in capitals are ordinary
 without case, so that a copy in other case is found as well. A document contains a question if at least ``MIN_COVERAGE`` of the question's windows lie
 in it along one alignment and each value of the question is replaced by one value throughout.
 
-Windows with fewer than ``MIN_LITERALS`` ordinary words say too little and do not count, so
-questions without any other window are not searched. Null and empty texts contain nothing.
+Windows with fewer than ``MIN_LITERALS`` ordinary words say too little and do not count. Questions
+with fewer than ``FEW_WINDOWS`` others are also searched as they are, without case and punctuation;
+in scripts without spaces each character is a word there. A document that has all words of such a
+question in a row contains it, however short it is. Null and empty texts contain nothing.
 Repeated documents are each found; repeated questions are each reported.
 """
 
@@ -28,6 +30,7 @@ from strand.llm.common import Memo, read_documents
 WINDOW = 5
 MIN_LITERALS = 3
 MIN_COVERAGE = 0.8
+FEW_WINDOWS = 5
 # Alignments of a question that differ by at most so many words are one occurrence.
 MAX_SHIFT = 3
 # Questions with more windows than this are joined by a shuffle, without a table of hashes in memory.
@@ -41,6 +44,10 @@ JOINED = re.compile(r"(.*\d)([^\W\d_]+)(\W*)")
 UNITS = set("mm cm m km in ft yd mi mg g kg t ml l s min h hour hours minute minutes second seconds day days week weeks "
             "month months year years meter meters metre metres mile miles foot feet inch inches gram grams liter liters "
             "litre litres dollar dollars euro euros cent cents percent degrees mph kmh".split())
+# Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+# Words, and signs such as those of arithmetic, but no punctuation.
+TOKEN = re.compile(r"\w+|[^\w\s.,;:!?\"'()\[\]{}*_#、。「」『』（），：；？！“”‘’…]")
 EDGE = ".,;:!?\"'()[]{}"
 FLAGS = np.uint64(31)
 CAPITAL, ENDS, IS_NUMBER, IS_UNIT, IS_JOINED = (np.uint64(1 << i) for i in range(5))
@@ -139,6 +146,73 @@ def template_windows(text: Column, known: np.ndarray | None = None, of_question:
     return of(text)
 
 
+def token_codes(text: str | None, code: Memo) -> np.ndarray:
+    tokens = TOKEN.findall(SPACELESS.sub(r" \1 ", (text or "").lower()))
+    return np.fromiter(map(code.__getitem__, tokens), np.uint64, len(tokens))
+
+
+def runs(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, hash of each run of so many tokens) for rising lengths, as far as the text is long enough."""
+    key = np.zeros(len(codes), np.uint64)
+    wanted = set(lengths)
+    for i in range(min(max(lengths, default=0), len(codes))):
+        key = mixed(key[: len(codes) - i], codes[i:])
+        if i + 1 in wanted:
+            yield i + 1, key
+
+
+def whole_question(text: Column) -> Column:
+    """struct(length, key) of a question with few windows: its number of tokens and their hash; null for others."""
+
+    @F.pandas_udf("length int, key long")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        code, token = Memo(word_code), Memo(xxhash.xxh64_intdigest)
+        for batch in batches:
+            rows = []
+            for text in batch:
+                at = windows(*templates(coded_words(text, code)[1]), of_question=True)[0]
+                codes = token_codes(text, token) if len(np.unique(at)) < FEW_WINDOWS else []
+                rows += [(n, int(key.view(np.int64)[0])) for n, key in runs(codes, [len(codes)])] or [(None, None)]
+            yield pd.DataFrame(rows, columns=["length", "key"]).astype("Int64")
+
+    return of(text)
+
+
+def token_runs(text: Column, lengths: list[int], known: np.ndarray | None) -> Column:
+    """array of (length, key) of the different runs of tokens; ``known``: sorted hashes, others are left out."""
+
+    @F.pandas_udf("array<struct<length int, key long>>")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        token = Memo(xxhash.xxh64_intdigest)
+        for batch in batches:
+            out = []
+            for text in batch:
+                found = []
+                for n, key in runs(token_codes(text, token), lengths):
+                    if known is not None:
+                        key = key[known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key]
+                    found += [{"length": n, "key": k} for k in np.unique(key).view(np.int64).tolist()]
+                out.append(found)
+            yield pd.Series(out)
+
+    return of(text)
+
+
+def find_whole_questions(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame | None:
+    """(doc_id, text_hash, item_id, coverage) of the questions with few windows; None if there are none."""
+    short = benchmark.select(F.col(item_col).alias("item_id"), whole_question(F.col(item_text_col)).alias("q"))
+    short = short.select("item_id", "q.length", "q.key").filter("key is not null").distinct()
+    lengths = sorted(r["length"] for r in short.select("length").distinct().collect())
+    if not lengths:
+        return None
+    known = None
+    if short.count() <= MAX_KNOWN_WINDOWS:
+        known = np.sort(short.select("key").distinct().toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+        short = F.broadcast(short)
+    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.inline(token_runs(F.col(text_col), lengths, known)))
+    return own.join(short, ["length", "key"]).select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("coverage"))
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, text_hash, item_id, coverage) of every document and question found in it.
@@ -173,10 +247,11 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"),
     )
     one_value_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"]))) == F.size("pairs")
-    return (
-        found.filter(one_value_each & (F.col("n") >= MIN_COVERAGE * F.col("total")))
-        .groupBy("doc_id", "text_hash", "item_id").agg(F.max(F.col("n") / F.col("total")).alias("coverage"))
-    )
+    found = found.filter(one_value_each & (F.col("n") >= MIN_COVERAGE * F.col("total")))
+    found = found.select("doc_id", "text_hash", "item_id", (F.col("n") / F.col("total")).alias("coverage"))
+    whole = find_whole_questions(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    found = found.unionByName(whole) if whole is not None else found
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("coverage").alias("coverage"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
