@@ -13,8 +13,8 @@ and send n-grams as compressed arrays. N-grams with more than ``FREQUENT`` of al
 fewer than ``2 / FREQUENT`` by that definition, are looked up where the documents are read, so that no
 partition gathers a document list that grows without bound.
 
-Words are runs of characters other than ASCII white space, with A-Z lower-cased, known by 32-bit
-hashes. Null texts and texts without words have no score. Repeated rows all count and score alike.
+Words are runs of characters other than ASCII white space, with A-Z lower-cased. Words and pairs are
+known by 64-bit hashes of their own, whose lowest bit is set for pairs. Null texts and texts without words have no score. Repeated rows all count and score alike.
 """
 
 from __future__ import annotations
@@ -41,7 +41,13 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hash(word: bytes) -> int:
-    return max(1, xxhash.xxh32_intdigest(word))
+    return xxhash.xxh64_intdigest(word) & ~1
+
+
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    key = (first ^ first >> np.uint64(31)) * MIX + second
+    key = (key ^ key >> np.uint64(32)) * MIX
+    return key ^ key >> np.uint64(29) | np.uint64(1)
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -55,7 +61,7 @@ def expand(data: bytes, kind: type) -> np.ndarray:
 
 
 def ngrams(texts: list[str], hashes: Memo, ends: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(n-gram, text) of every word and pair, and the words of each text; a pair is v * 2**32 + w.
+    """(n-gram, text) of every word and pair, and the number of words of each text.
 
     Without ``ends``, the first and last words of texts with two words or more are left out; their pairs stay.
     """
@@ -63,7 +69,7 @@ def ngrams(texts: list[str], hashes: Memo, ends: bool = True) -> tuple[np.ndarra
     lengths, flat = np.array([len(w) for w in words], np.int64), np.concatenate(words)
     doc = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     same = doc[1:] == doc[:-1]
-    pairs = (flat[:-1] << np.uint64(32) | flat[1:])[same]
+    pairs = pair_hash(flat[:-1][same], flat[1:][same])
     second = doc[1:][same]
     if not ends:
         place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -109,7 +115,7 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         keys, at = np.unique(np.concatenate([expand(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
         n = np.bincount(at, np.concatenate([expand(k, np.uint32) for k in rows["n"]]), len(keys)).astype(np.int64)
-        kept = (keys < 2**32) | (n > 1)
+        kept = (keys & np.uint64(1) == 0) | (n > 1)
         return pd.DataFrame({"key": keys[kept].view(np.int64), "n": n[kept]})
 
     return texts.mapInPandas(count, "p int, keys binary, n binary").groupBy("p").applyInPandas(add_up, "key long, n long")
@@ -117,7 +123,7 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
 
 def terms(counts: DataFrame) -> DataFrame:
     """(key, term): what each occurrence of a pair, or of a word inside a document, adds to its document."""
-    is_word = F.shiftrightunsigned("key", 32) == 0
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
     return counts.select("key", F.when(is_word, -F.log("n")).otherwise(F.log("n")).alias("term"))
 
 
@@ -138,7 +144,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     folder = new_run_dir(docs.sparkSession, "ngram_counts")
     count_ngrams(named.select("doc", "text"), partitions).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
-    n_total = counts.filter(F.shiftrightunsigned("key", 32) == 0).agg(F.sum("n")).first()[0] or 0
+    n_total = counts.filter(F.col("key").bitwiseAND(F.lit(1)) == 0).agg(F.sum("n")).first()[0] or 0
     common = F.col("n") > FREQUENT * n_total
     hot = terms(counts.filter(common)).toPandas()
     hot_keys = hot["key"].to_numpy(np.int64).view(np.uint64)

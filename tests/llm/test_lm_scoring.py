@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from strand.llm import lm_scoring
@@ -42,5 +43,11 @@ def test_pairs_that_occur_once_are_scored_by_their_count(spark):
     assert found == {i: pytest.approx(s) for i, s in {1: (first + math.log(1 / 2)) / 2, 2: (first + math.log(1 / 2)) / 2, 3: first}.items()}
 
 
+def test_many_words_have_hashes_of_their_own():
+    words = np.array([lm_scoring.word_hash(b"%d" % i) for i in range(300_000)], np.uint64)
+    pairs = lm_scoring.pair_hash(words, words[::-1])
+    assert len(np.unique(np.concatenate([words, pairs]))) == 600_000
+
+
 def test_no_documents(no_docs):
     assert lm_scoring.score(no_docs).collect() == []
