@@ -1,6 +1,6 @@
 """Operators that prepare documents for training language models.
 
-Each module holds one operator with a general interface and, at its end, the function of
+Each module holds one operator with a general interface. Most end with a function of
 ``(spark, data_dir)`` that applies it to a whole table:
 
 - ``lm_scoring``: stupid-backoff language-model scores per document
@@ -13,6 +13,9 @@ Each module holds one operator with a general interface and, at its end, the fun
 - ``simhash``: near-duplicate groups by SimHash fingerprints
 - ``decontamination``: benchmark questions found in documents, re-parameterised ones included
 - ``licenses``: license texts found by alignment
+- ``hard_negatives``: rows of other labels that score almost as high as an anchor's own
+- ``manifest``: a Merkle tree over a dataset, with a proof for every row
+- ``byte_pairs``: byte-level BPE encoding and decoding
 """
 
 import sys
