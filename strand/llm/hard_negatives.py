@@ -106,13 +106,15 @@ class Tree:
                 if level:
                     put(level - 1, node * FAN, (node + 1) * FAN)
                     continue
-                leaf = slice(node * self.leaf_rows, (node + 1) * self.leaf_rows)
-                scores = rows[leaf] @ anchors[i]
-                fits = (scores >= max(least, best[0][0] if len(best) == k else least)) & (scores <= most)
-                fits &= ((self.labels[leaf] == label) == same_label) & (self.ids[leaf] != own)
-                at = np.flatnonzero(fits)
-                at = at[np.lexsort((self.ids[leaf][at], -scores[at]))[:k]]
-                for score, other in zip(scores[at].tolist(), self.ids[leaf][at].tolist()):
+                start = node * self.leaf_rows
+                scores = rows[start : start + self.leaf_rows] @ anchors[i]
+                at = np.flatnonzero(scores >= (best[0][0] if len(best) == k else least))
+                if not len(at):
+                    continue
+                scores, ids, labels = scores[at], self.ids[start + at], self.labels[start + at]
+                at = np.flatnonzero((scores <= most) & (ids != own) & ((labels == label) == same_label))
+                at = at[np.lexsort((ids[at], -scores[at]))[:k]]
+                for score, other in zip(scores[at].tolist(), ids[at].tolist()):
                     (heappush if len(best) < k else heappushpop)(best, (int(score), -other))
             out += [(own, part, -other, score) for score, other in best]
         return pd.DataFrame(out, columns=["id", "part", "other", "score"], dtype=np.int64)
