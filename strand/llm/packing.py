@@ -13,18 +13,15 @@ Null texts and texts without tokens take no place. Repeated documents are packed
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from strand.llm.common import read_documents
-from strand.llm.pieces import default_model
+from strand.llm.pieces import default_model, word_encoder
 
 ROW_TOKENS = 4096
 POOL_TOKENS = 4_000_000
@@ -97,37 +94,6 @@ def pack_pool(ids: list, tokens: list[np.ndarray], capacity: int, pad: int) -> p
     return pd.DataFrame(out, columns=["ids", "positions", "cumulative_lengths", "segments", "n_tokens"])
 
 
-def word_encoder(tokenizer: SentencePieceProcessor) -> Callable[[list[str]], list[np.ndarray]]:
-    """Encodes texts as ``tokenizer`` does, but each distinct word of a call once.
-
-    Pieces do not reach from one word into the next where one space parts them. Texts with other
-    spaces, and all texts where the model has such pieces, go to the tokenizer whole.
-    """
-    space = "\u2581"
-    pieces = map(tokenizer.id_to_piece, range(tokenizer.get_piece_size()))
-    apart = not any(space in p.lstrip(space) for p in pieces) and tokenizer.encode("a a") == 2 * tokenizer.encode("a")
-    ids = lambda text: np.array(tokenizer.encode(text), np.int32)
-
-    def plain(text: str) -> bool:
-        return apart and "  " not in text and space not in text and text.strip(" ") == text != ""
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        lists = pc.split_pattern(pa.array([t for t in texts if plain(t)], pa.large_string()), " ")
-        words = lists.flatten().dictionary_encode()
-        if not len(words):
-            return [ids(t) for t in texts]
-        own = tokenizer.encode(words.dictionary.to_pylist(), num_threads=1)
-        sizes, at = np.fromiter(map(len, own), np.int64, len(own)), words.indices.to_numpy()
-        starts, taken = np.cumsum(sizes) - sizes, sizes[at]
-        ends = np.append(0, np.cumsum(taken))
-        flat = np.fromiter(chain.from_iterable(own), np.int32, sizes.sum())
-        tokens = flat[np.repeat(starts[at] - ends[:-1], taken) + np.arange(ends[-1])]
-        done = iter(np.split(tokens, ends[lists.offsets.to_numpy()[1:-1]]))
-        return [next(done) if plain(t) else ids(t) for t in texts]
-
-    return encode
-
-
 def text_groups(parts: Iterator[pd.DataFrame], chars: int = ENCODE_CHARS) -> Iterator[tuple[list, list[str]]]:
     """(ids, texts) of about so many characters; null and empty texts are left out."""
     for part in parts:

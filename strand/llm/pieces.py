@@ -1,15 +1,16 @@
-"""SentencePiece encoding and decoding, giant documents in parallel chunks.
+"""SentencePiece encoding and decoding with a BPE model, giant documents in parallel chunks.
 
-A text's encoding is its best-scoring split into pieces of the model's vocabulary (the unigram
-rule, also for models whose scores are merge ranks). Characters outside the vocabulary become
-their UTF-8 bytes, so decoding gives back every text exactly.
+The ids are those of the model's own library, also for texts of more than ``chunk_chars``
+characters, which different tasks encode in chunks. A piece may reach over a cut, so a chunk is
+described by a matrix between boundary states: a state is the piece that ends at or reaches over
+the cut. An entry is 0 if the encoding of the text from the first state's piece to the last
+one's begins and ends with those pieces, and ``NEVER`` otherwise. Neighbouring pieces that the
+model would give for their joined text fit together in any text, so exactly one way through all
+chunks has no ``NEVER``, the model's encoding. Matrices combine associatively (max-plus
+products). Their product tree fixes the state at each cut, and then each chunk is encoded on its own.
 
-Texts of more than ``chunk_chars`` characters are cut into chunks. A piece may reach over a cut
-by fewer characters than the longest piece has, so a chunk is described by a matrix: the best
-score between every reach into it and every reach out of it. Matrices combine associatively
-(max-plus products). Their product tree fixes the reach at each cut, and then each chunk is
-encoded on its own. The cuts do not change the score; where the same pieces fit in two orders,
-as in "aaa", they may change the order.
+Characters outside the vocabulary become their UTF-8 bytes, so decoding gives back every text,
+except that the model takes the character U+2581 for a space.
 
 Null texts give null, empty texts an empty array.
 """
@@ -18,46 +19,44 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from strand.llm.common import Memo, read_documents, slices
 from strand.workspace import cut_lineage
 
 CHUNK_CHARS = 32_768
 MODEL = "piece_bpe_32k.model"
-NEVER = -(1 << 62)
-# Scores are whole numbers, so sums do not depend on their order; the last 12 bits settle ties.
-LOWEST_SCORE = -100_000.0
-
-
-def whole_score(score: float, piece: str) -> int:
-    return round(max(score, LOWEST_SCORE) * 1000) * 4096 - (zlib.crc32(piece.encode()) & 4095)
+SPACE = "\u2581"  # what stands for a space inside pieces
+EDGE = re.compile(r"(?<=[^ ]) ")
+NEVER = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``pieces``: text of a piece, spaces as spaces, to (score, id), and of other beginnings of
-    pieces to (); ``texts``: bytes of each id."""
+    """``model``: the model file; ``pieces``: ids by text, spaces as spaces; ``texts``: bytes of each id."""
 
-    pieces: dict[str, tuple]
+    model: bytes
+    pieces: dict[str, int]
     texts: list[bytes]
     byte_ids: list[int]
     longest: int
-    unit: str
+    apart: bool
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        with open(path, "rb") as file:
+            proto = file.read()
+        model = SentencePieceProcessor(model_proto=proto)
         pieces, texts, byte_ids = {}, [], [model.unk_id()] * 256
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
@@ -67,113 +66,106 @@ class Vocabulary:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 texts.append(b"")
             else:
-                piece = model.id_to_piece(i).replace("▁", " ")
-                pieces[piece] = whole_score(model.get_score(i), piece), i
+                piece = model.id_to_piece(i).replace(SPACE, " ")
+                pieces[piece] = i
                 texts.append(piece.encode())
         if model.unk_id() in byte_ids:
             raise ValueError(f"{path} has no pieces for single bytes, so texts could not be restored")
-        # If spaces only begin pieces, no piece crosses from one word to the next, nor to a full
-        # stop or comma after characters that precede those in no piece.
-        apart = all(" " not in p.lstrip(" ") and "\n" not in p for p in pieces)
-        joined = re.escape("".join(sorted({a for p in pieces for a, b in zip(p, p[1:]) if b in ".,"} | {" "})))
-        unit = rf" *[^ \n](?:[^ \n.,]+|(?<=[{joined}])[.,])*| +|\n"
-        beginnings = {p[:n]: () for p in pieces for n in range(1, len(p))}
-        return cls(beginnings | pieces, texts, byte_ids, max(map(len, pieces)), unit if apart else r"(?s).+")
-
-
-class Encoder:
-    """Best splits under one vocabulary, remembering words."""
+        if any("\n" in piece for piece in pieces):
+            raise ValueError(f"{path} has pieces with line breaks, which this encoder uses as an edge")
+        # Whether spaces only begin pieces, so that none reaches from a word to the next space.
+        apart = all(" " not in p.lstrip(" ") for p in pieces)
+        return cls(proto, pieces, texts, byte_ids, max(map(len, pieces)), apart)
+
+
+def word_encoder(tokenizer: SentencePieceProcessor) -> Callable[[list[str]], list[np.ndarray]]:
+    """Encodes texts as ``tokenizer`` does, but each distinct word of a call once.
+
+    Pieces do not reach from one word into the next where one space parts them. Texts with other
+    spaces, and all texts where the model has such pieces, go to the tokenizer whole.
+    """
+    space = "\u2581"
+    pieces = map(tokenizer.id_to_piece, range(tokenizer.get_piece_size()))
+    apart = not any(space in p.lstrip(space) for p in pieces) and tokenizer.encode("a a") == 2 * tokenizer.encode("a")
+    ids = lambda text: np.array(tokenizer.encode(text), np.int32)
+
+    def plain(text: str) -> bool:
+        return apart and "  " not in text and space not in text and text.strip(" ") == text != ""
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        lists = pc.split_pattern(pa.array([t for t in texts if plain(t)], pa.large_string()), " ")
+        words = lists.flatten().dictionary_encode()
+        if not len(words):
+            return [ids(t) for t in texts]
+        own = tokenizer.encode(words.dictionary.to_pylist(), num_threads=1)
+        sizes, at = np.fromiter(map(len, own), np.int64, len(own)), words.indices.to_numpy()
+        starts, taken = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.append(0, np.cumsum(taken))
+        flat = np.fromiter(chain.from_iterable(own), np.int32, sizes.sum())
+        tokens = flat[np.repeat(starts[at] - ends[:-1], taken) + np.arange(ends[-1])]
+        done = iter(np.split(tokens, ends[lists.offsets.to_numpy()[1:-1]]))
+        return [next(done) if plain(t) else ids(t) for t in texts]
+
+    return encode
+
+
+class ChunkEncoder:
+    """Encodes parts of a text, given as their characters with up to ``longest`` more on both sides."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.v, self.unit = vocabulary, re.compile(vocabulary.unit)
-        self.unknown = whole_score(LOWEST_SCORE, "") - 40_960_000
-        self.ids = Memo(lambda unit: self.best(unit).tobytes())
-
-    def lattice(self, text: str, cut: int) -> tuple[list[int], list[int], list[int]]:
-        """For every end, the best score, and the start and id of the last piece; all pieces begin before the cut."""
-        get, n, unknown = self.v.pieces.get, len(text), self.unknown
-        score, begin, piece = [NEVER] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
-        score[0] = 0
-        for start in range(cut):
-            base, end = score[start], start + 1
-            if base + unknown > score[end]:
-                score[end], begin[end], piece[end] = base + unknown, start, -1
-            while end <= n:
-                found = get(text[start:end])
-                if found is None:
-                    break
-                if found and base + found[0] > score[end]:
-                    score[end], begin[end], piece[end] = base + found[0], start, found[1]
-                end += 1
-        return score, begin, piece
-
-    def best(self, text: str, cut: int | None = None, reach: int = 0) -> array:
-        """Ids of the best split of ``text[:cut + reach]`` whose last piece begins before the cut."""
-        cut = len(text) if cut is None else cut
-        _, begin, piece = self.lattice(text, cut)
-        out, end = [], cut + reach
-        while end:
-            if piece[end] >= 0:
-                out.append(piece[end])
-            else:
-                out += [self.v.byte_ids[b] for b in reversed(text[begin[end] : end].encode())]
-            end = begin[end]
-        return array("i", out[::-1])
-
-    def encode(self, text: str) -> np.ndarray:
-        """A space is put before the text, as the first word would otherwise have no word-begin piece."""
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, self.unit.findall(" " + text))), np.int32) if text else np.empty(0, np.int32)
-
-    def edges(self, chunk: str, cut: int) -> tuple[int, int]:
-        """The first and last place inside the chunk that no piece crosses, or (cut, 0) without any."""
-        marks = [m.start() for m in self.unit.finditer(chunk, 0, cut)][1:]
-        marks = [m for m in marks if not (chunk[m] == " " and chunk[m - 1] == " ")]
-        return (marks[0], marks[-1]) if marks else (cut, 0)
-
-    def transfer(self, chunk: str, cut: int) -> np.ndarray:
-        """``matrix[i, j]``: the best score from i characters into the chunk to j characters beyond its cut.
-
-        Whole words inside the chunk add the same to every entry and are left out.
-        """
-        size = self.v.longest
-        matrix = np.full((size, size), NEVER, np.int64)
-        first, last = self.edges(chunk, cut)
-
-        def outward(start: int) -> np.ndarray:
-            score = self.lattice(chunk[start:], cut - start)[0][cut - start :][:size]
-            return np.array(score + [NEVER] * (size - len(score)), np.int64)
-
-        if last:
-            tail = outward(last)
-            for i in range(min(first + 1, size)):
-                matrix[i] = np.where(tail > NEVER // 2, self.lattice(chunk[i:first], first - i)[0][-1] + tail, NEVER)
+        self.v, self.model = vocabulary, SentencePieceProcessor(model_proto=vocabulary.model)
+        self.alone = Memo(lambda piece: self.ids(piece) == self.own(piece))
+
+    def ids(self, part: str) -> list[int]:
+        """The ids of a part as if inside a text: the line break keeps off the space put before texts."""
+        return self.model.encode("\n" + part)[2:]
+
+    def own(self, piece: str) -> list[int]:
+        return [self.v.pieces[piece]] if piece in self.v.pieces else [self.v.byte_ids[b] for b in piece.encode()]
+
+    def states(self, chunk: str, cut: int) -> list[tuple[int, int]]:
+        """Where the pieces start and end that may end at or reach over the cut."""
+        spans = [(a, b) for a in range(max(0, cut - self.v.longest), cut) for b in range(cut, min(len(chunk), a + self.v.longest) + 1)]
+        return [(a, b) for a, b in spans if (chunk[a:b] in self.v.pieces or b - a == 1) and self.alone[chunk[a:b]]]
+
+    def ends(self, chunk: str, start: int, cut: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+        """The states at both cuts; where the text begins or ends, there is one."""
+        return self.states(chunk, start) if start else [(0, 0)], self.states(chunk, cut) if cut < len(chunk) else [(cut, cut)]
+
+    def transfer(self, chunk: str, start: int, cut: int) -> np.ndarray:
+        """``matrix[i, j]``: 0 if the text between the cuts leads from state i to state j."""
+        before, after = self.ends(chunk, start, cut)
+
+        def leads(a: tuple[int, int] | None, b: tuple[int, int] | None, part: str) -> bool:
+            ids = self.ids(part)
+            first, last = self.own(chunk[slice(*a)]) if a else [], self.own(chunk[slice(*b)]) if b else []
+            return ids[: len(first)] == first and ids[len(ids) - len(last) :] == last
+
+        # Edges that no piece crosses: what happens before the first and after the last is independent.
+        edges = [m.start() for m in EDGE.finditer(chunk, start + self.v.longest, cut)] if self.v.apart else []
+        if edges:
+            into = np.array([leads(a, None, chunk[a[0] : edges[0]]) for a in before])
+            out = np.array([leads(None, b, chunk[edges[-1] : b[1]]) for b in after])
+            found = into[:, None] & out
         else:
-            for i in range(min(cut + 1, size)):
-                matrix[i] = outward(i)
-        for i in range(cut, size):  # a piece that covers the whole chunk
-            matrix[i] = NEVER
-            matrix[i, i - cut] = 0
-        return matrix
-
-    def encode_chunk(self, chunk: str, cut: int, into: int, reach: int) -> np.ndarray:
-        """The pieces that begin in the chunk, given how far pieces reach into it and out of it."""
-        first, last = self.edges(chunk, cut)
-        if into >= cut:
-            return np.empty(0, np.int32)
-        if not last:
-            return np.array(self.best(chunk[into:], cut - into, reach), np.int32)
-        middle = b"".join(map(self.ids.__getitem__, self.unit.findall(chunk[first:last])))
-        return np.concatenate([self.best(chunk[into:first]), np.frombuffer(middle, np.int32), self.best(chunk[last:], cut - last, reach)]).astype(np.int32)
+            found = np.array([[leads(a, b, chunk[a[0] : b[1]]) for b in after] for a in before])
+        return np.where(found, 0, NEVER).astype(np.int8)
+
+    def encode(self, chunk: str, start: int, cut: int, into: int, out: int) -> np.ndarray:
+        """The pieces after that of state ``into``, up to that of state ``out``."""
+        before, after = self.ends(chunk, start, cut)
+        (a, b), (_, end) = before[into], after[out]
+        return np.array(self.ids(chunk[a:end])[len(self.own(chunk[a:b])) :], np.int32)
 
 
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The max-plus product of two transfer matrices."""
-    return np.maximum((a[:, :, None] + np.maximum(b, NEVER // 4)[None]).max(axis=1), NEVER // 4)
+    return np.maximum((a[:, :, None] + b[None]).max(axis=1), NEVER).astype(np.int8)
 
 
-def reaches(matrices: list[np.ndarray]) -> list[int]:
-    """How far pieces reach over each cut on the best way through all chunks; nothing at both ends."""
-    levels = [[np.maximum(m, NEVER // 4) for m in matrices]]
+def way_through(matrices: list[np.ndarray]) -> list[int]:
+    """The state at each cut on the best way through all chunks."""
+    levels = [matrices]
     while len(levels[-1]) > 1:
         row = levels[-1]
         levels.append([combine(*row[i : i + 2]) if i + 1 < len(row) else row[i] for i in range(0, len(row), 2)])
@@ -191,9 +183,10 @@ def reaches(matrices: list[np.ndarray]) -> list[int]:
 def encode_short(text: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
+        ids = word_encoder(SentencePieceProcessor(model_proto=vocabulary.model))
         for batch in slices(batches):
-            yield pd.Series([None if t is None else encoder.encode(t) for t in batch], dtype=object)
+            found = iter(ids([t for t in batch if t is not None]))
+            yield pd.Series([None if t is None else next(found) for t in batch], dtype=object)
 
     return encode(text)
 
@@ -212,36 +205,43 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_long(docs: DataFrame, text_col: str, into: str, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     """``docs`` with ids, every text cut into chunks that are encoded by different tasks."""
-    size = vocabulary.longest
-    text = F.concat(F.lit(" "), F.col(text_col))
+    if chunk_chars <= vocabulary.longest:
+        raise ValueError(f"chunks must be longer than the longest piece, {vocabulary.longest} characters")
+    text = F.concat(F.lit(" "), F.translate(text_col, SPACE, " "))
     # The rows are numbered once and stored, so that a lost executor cannot number them anew.
     rows = cut_lineage(docs.select(F.struct("*").alias("row"), text.alias("text")).withColumn("n", F.monotonically_increasing_id()))
-    cut = F.transform(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars)),
-                      lambda s: F.struct(s.alias("start"), F.substring("text", s + 1, F.lit(chunk_chars + size - 1)).alias("chunk"),
-                                         F.least(F.lit(chunk_chars), F.length("text") - s).alias("cut")))
-    chunks = rows.select("n", F.inline(cut))
 
-    @F.pandas_udf("binary")
-    def transfer(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
-        for chunk, cut in batches:
-            yield pd.Series([encoder.transfer(c, k).tobytes() for c, k in zip(chunk, cut)], dtype=object)
+    def one(at: Column) -> Column:
+        before = F.least(at, F.lit(vocabulary.longest))
+        length = F.least(F.lit(chunk_chars), F.length("text") - at)
+        chunk = F.substring("text", at - before + 1, before + length + vocabulary.longest)
+        return F.struct(at.alias("at"), chunk.alias("chunk"), before.alias("start"), (before + length).alias("cut"))
+
+    chunks = rows.select("n", F.inline(F.transform(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars)), one)))
+
+    @F.pandas_udf("struct<states: int, entries: binary>")
+    def transfer(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        encoder = ChunkEncoder(vocabulary)
+        for columns in batches:
+            matrices = [encoder.transfer(*x) for x in zip(*columns)]
+            yield pd.DataFrame({"states": [len(m) for m in matrices], "entries": [m.tobytes() for m in matrices]})
 
     @F.pandas_udf("array<int>")
     def on_best_way(matrices: pd.Series) -> pd.Series:
-        return matrices.map(lambda ms: reaches([np.frombuffer(m["matrix"], np.int64).reshape(size, size) for m in ms]))
+        read = lambda m: np.frombuffer(m["entries"], np.int8).reshape(m["states"], -1)
+        return matrices.map(lambda ms: way_through([read(m["matrix"]) for m in ms]))
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
+        encoder = ChunkEncoder(vocabulary)
         for columns in batches:
-            yield pd.Series([encoder.encode_chunk(*x) for x in zip(*columns)], dtype=object)
+            yield pd.Series([encoder.encode(*x) for x in zip(*columns)], dtype=object)
 
-    matrices = chunks.select("n", "start", transfer("chunk", "cut").alias("matrix"))
-    ways = matrices.groupBy("n").agg(F.array_sort(F.collect_list(F.struct("start", "matrix"))).alias("m")).select("n", on_best_way("m").alias("way"))
-    k = (F.col("start") / chunk_chars).cast("int")
-    ids = chunks.join(ways, "n").select("n", "start", encode("chunk", "cut", F.get("way", k), F.get("way", k + 1)).alias("ids"))
-    whole = ids.groupBy("n").agg(F.array_sort(F.collect_list(F.struct("start", "ids"))).alias("parts"))
+    matrices = chunks.select("n", "at", transfer("chunk", "start", "cut").alias("matrix"))
+    ways = matrices.groupBy("n").agg(F.array_sort(F.collect_list(F.struct("at", "matrix"))).alias("m")).select("n", on_best_way("m").alias("way"))
+    k = (F.col("at") / chunk_chars).cast("int")
+    ids = chunks.join(ways, "n").select("n", "at", encode("chunk", "start", "cut", F.get("way", k), F.get("way", k + 1)).alias("ids"))
+    whole = ids.groupBy("n").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
     joined = rows.select("n", "row").join(whole, "n").select("row", F.flatten("parts.ids").alias("ids"))
     return joined.select("row.*", F.col("ids").alias(into))
 
