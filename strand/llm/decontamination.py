@@ -3,13 +3,16 @@
 Both sides are rewritten as templates: numbers, units after a number and capitalised words
 inside a sentence become typed placeholders; words all in capitals are ordinary ones. Windows of
 ``WINDOW`` template words are joined by hash, once with names as placeholders and once as plain words
-without case, so that a copy in other case is found as well. A document contains a question if at least ``MIN_COVERAGE`` of the question's windows lie
-in it along one alignment and each value of the question is replaced by one value throughout.
+without case, so that a copy in other case is found as well. A document contains a question if
+at least ``MIN_COVERAGE`` of the question's windows lie in it along one alignment and each value of
+the question is replaced by one value throughout. Where words were added or left out, alignments
+next to the best one give the windows that it lacks.
 
 Windows with fewer than ``MIN_LITERALS`` ordinary words say too little and do not count. Questions
 with fewer than ``FEW_WINDOWS`` others are also searched as they are, without case and punctuation;
 in scripts without spaces each character is a word there. A document that has all words of such a
-question in a row contains it, however short it is. Null and empty texts contain nothing.
+question in a row contains it. Questions of one or two words, and of up to ``FEW_WORDS`` short
+ones ("What is it?"), must be a whole sentence or line there. Null and empty texts contain nothing.
 Repeated documents are each found; repeated questions are each reported.
 """
 
@@ -31,6 +34,11 @@ WINDOW = 5
 MIN_LITERALS = 3
 MIN_COVERAGE = 0.8
 FEW_WINDOWS = 5
+FEW_WORDS = 7
+SHORT_WORD = re.compile("[a-z]{1,4}")
+SENTENCE_END = re.compile("[.!?:。！？：\n]+")
+# Sets apart the hashes of texts that must be whole sentences.
+ALONE = np.uint64(0x5851F42D4C957F2D)
 # Alignments of a question that differ by at most so many words are one occurrence.
 MAX_SHIFT = 3
 # Questions with more windows than this are joined by a shuffle, without a table of hashes in memory.
@@ -146,9 +154,17 @@ def template_windows(text: Column, known: np.ndarray | None = None, of_question:
     return of(text)
 
 
-def token_codes(text: str | None, code: Memo) -> np.ndarray:
-    tokens = TOKEN.findall(SPACELESS.sub(r" \1 ", (text or "").lower()))
-    return np.fromiter(map(code.__getitem__, tokens), np.uint64, len(tokens))
+def tokens(text: str | None) -> list[str]:
+    return TOKEN.findall(SPACELESS.sub(r" \1 ", (text or "").lower()))
+
+
+def hashes(words: list[str], code: Memo) -> np.ndarray:
+    return np.fromiter(map(code.__getitem__, words), np.uint64, len(words))
+
+
+def is_vague(words: list[str]) -> bool:
+    """Whether other texts have these words in a row by chance."""
+    return len(words) < 3 or len(words) <= FEW_WORDS and all(map(SHORT_WORD.fullmatch, words))
 
 
 def runs(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -162,37 +178,51 @@ def runs(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarra
 
 
 def whole_question(text: Column) -> Column:
-    """struct(length, key) of a question with few windows: its number of tokens and their hash; null for others."""
+    """struct(length, key, alone) of a question with few windows: its number of tokens, their hash and
+    whether it must be a whole sentence; null for others."""
 
-    @F.pandas_udf("length int, key long")
+    @F.pandas_udf("length int, key long, alone boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         code, token = Memo(word_code), Memo(xxhash.xxh64_intdigest)
         for batch in batches:
             rows = []
             for text in batch:
                 at = windows(*templates(coded_words(text, code)[1]), of_question=True)[0]
-                codes = token_codes(text, token) if len(np.unique(at)) < FEW_WINDOWS else []
-                rows += [(n, int(key.view(np.int64)[0])) for n, key in runs(codes, [len(codes)])] or [(None, None)]
-            yield pd.DataFrame(rows, columns=["length", "key"]).astype("Int64")
+                words = tokens(text) if len(np.unique(at)) < FEW_WINDOWS else []
+                alone = is_vague(words)
+                found = [(n, int((key ^ ALONE if alone else key).view(np.int64)[0]), alone) for n, key in runs(hashes(words, token), [len(words)])]
+                rows += found or [(None, None, None)]
+            found = pd.DataFrame(rows, columns=["length", "key", "alone"])
+            yield found.astype({"length": "Int64", "key": "Int64", "alone": "boolean"})
 
     return of(text)
 
 
-def token_runs(text: Column, lengths: list[int], known: np.ndarray | None) -> Column:
-    """array of (length, key) of the different runs of tokens; ``known``: sorted hashes, others are left out."""
+def token_runs(text: Column, lengths: list[int], alone: list[int], known: np.ndarray | None) -> Column:
+    """array of (length, key) of the different runs of tokens: anywhere those of ``lengths``, and whole
+    sentences those of ``alone``. ``known``: sorted hashes, others are left out."""
 
     @F.pandas_udf("array<struct<length int, key long>>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = Memo(xxhash.xxh64_intdigest)
+
+        def all_runs(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+            if lengths:
+                yield from runs(hashes(tokens(text), token), lengths)
+            for sentence in SENTENCE_END.split(text or "") if alone else []:
+                # A token has a character at least, so long sentences need no splitting.
+                if len(sentence) < 100 * max(alone) and len(words := tokens(sentence)) in alone:
+                    yield from ((n, key ^ ALONE) for n, key in runs(hashes(words, token), [len(words)]))
+
         for batch in batches:
             out = []
             for text in batch:
-                found = []
-                for n, key in runs(token_codes(text, token), lengths):
+                found = set()
+                for n, key in all_runs(text):
                     if known is not None:
                         key = key[known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key]
-                    found += [{"length": n, "key": k} for k in np.unique(key).view(np.int64).tolist()]
-                out.append(found)
+                    found.update((n, k) for k in key.view(np.int64).tolist())
+                out.append([{"length": n, "key": k} for n, k in found])
             yield pd.Series(out)
 
     return of(text)
@@ -201,18 +231,26 @@ def token_runs(text: Column, lengths: list[int], known: np.ndarray | None) -> Co
 def find_whole_questions(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str) -> DataFrame | None:
     """(doc_id, text_hash, item_id, coverage) of the questions with few windows; None if there are none."""
     short = benchmark.select(F.col(item_col).alias("item_id"), whole_question(F.col(item_text_col)).alias("q"))
-    short = short.select("item_id", "q.length", "q.key").filter("key is not null").distinct()
-    lengths = sorted(r["length"] for r in short.select("length").distinct().collect())
+    short = short.select("item_id", "q.*").filter("key is not null").distinct()
+    lengths = [(r["length"], r["alone"]) for r in short.select("length", "alone").distinct().collect()]
     if not lengths:
         return None
     known = None
     if short.count() <= MAX_KNOWN_WINDOWS:
         known = np.sort(short.select("key").distinct().toPandas()["key"].to_numpy(np.int64).view(np.uint64))
         short = F.broadcast(short)
-    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.inline(token_runs(F.col(text_col), lengths, known)))
+    found = token_runs(F.col(text_col), sorted(n for n, alone in lengths if not alone), sorted(n for n, alone in lengths if alone), known)
+    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.inline(found))
     return own.join(short, ["length", "key"]).select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("coverage"))
 
 
+def agreed_windows(found: Column) -> Column:
+    """How many of a question's windows were found; none if one of its values became two."""
+    pairs = F.array_distinct(F.flatten(found["pairs"]))
+    values = F.array_distinct(F.transform(pairs, lambda p: p["was"]))
+    return F.when(F.size(values) == F.size(pairs), F.size(F.array_distinct(found["item_at"]))).otherwise(0)
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, text_hash, item_id, coverage) of every document and question found in it.
@@ -235,19 +273,18 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     met = own.join(items, "key").withColumn("shift", F.col("at") - F.col("item_at"))
     # Slots of windows with the same hash pair up in order.
     pairs = F.arrays_zip(F.col("item_slots").alias("was"), F.col("slots").alias("is"))
-    doc_item = ["doc_id", "text_hash", "item_id", "item"]
-    aligned = met.groupBy(*doc_item, "total", "shift").agg(
-        F.collect_set("item_at").alias("ats"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
-    )
+    doc_item = ["doc_id", "text_hash", "item_id", "item", "total"]
+    aligned = met.groupBy(*doc_item, "shift").agg(F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
     order = W.partitionBy(*doc_item).orderBy("shift")
     apart = F.coalesce(F.col("shift") - F.lag("shift").over(order) > MAX_SHIFT, F.lit(True))
     placed = aligned.withColumn("apart", apart.cast("int")).withColumn("occurrence", F.sum("apart").over(order))
-    found = placed.groupBy(*doc_item, "total", "occurrence").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"),
-        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"),
-    )
-    one_value_each = F.size(F.array_distinct(F.transform("pairs", lambda p: p["was"]))) == F.size("pairs")
-    found = found.filter(one_value_each & (F.col("n") >= MIN_COVERAGE * F.col("total")))
+    placed = placed.withColumn("own", agreed_windows(F.col("windows")))
+    found = placed.groupBy(*doc_item, "occurrence").agg(
+        F.max("own").alias("own"), F.sort_array(F.collect_list(F.struct(F.size("windows").alias("n"), "shift", "windows")), False).alias("shifts"))
+    # The best alignment first; each further one adds the windows still missing.
+    added = F.aggregate("shifts", F.slice(F.col("shifts")[0]["windows"], 1, 0), lambda have, s: F.concat(
+        have, F.filter(s["windows"], lambda w: ~F.array_contains(have["item_at"], w["item_at"]))))
+    found = found.withColumn("n", F.greatest("own", agreed_windows(added))).filter(F.col("n") >= MIN_COVERAGE * F.col("total"))
     found = found.select("doc_id", "text_hash", "item_id", (F.col("n") / F.col("total")).alias("coverage"))
     whole = find_whole_questions(docs, benchmark, id_col, text_col, item_col, item_text_col)
     found = found.unionByName(whole) if whole is not None else found
