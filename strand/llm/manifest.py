@@ -118,9 +118,8 @@ def manifest(rows: DataFrame, leaf_digest: Column, group: Column, order: Column,
     rounds = climb(leaves)
 
     groups = number_rows(rounds[-1].select("tree", "digest"), ["tree"])
-    n_groups = groups.agg(F.count("*").alias("n"))
-    one_tree = groups.join(F.broadcast(n_groups)).select(  # one row
-        F.lit("").alias("tree"), "n", (F.col("pos") - 1).alias("place"), "digest", F.col("tree").alias("item"))
+    one_tree = groups.select(
+        F.lit("").alias("tree"), F.lit(groups.count()).cast("long").alias("n"), (F.col("pos") - 1).alias("place"), "digest", F.col("tree").alias("item"))
     upper = climb(one_tree)
     root = upper[-1].select("tree", F.col("digest").alias("root"), F.array().cast("array<struct<left: string, right: string>>").alias("proof"))
     trees = descend(upper, root).select(F.col("item").alias("tree"), F.col("digest").alias("subroot"), "root", "proof")
