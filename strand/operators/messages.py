@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strand.functions.ranking import number_rows
@@ -77,6 +77,67 @@ def ingest_stats(feed: DataFrame, seconds: int = 5) -> DataFrame:
     )
 
 
+# Six whole numbers and five decimals, as vehicle terminals send them.
+POSITION_REPORT = r"\A-?[0-9]+(,-?[0-9]+){5}(,-?[0-9]+(\.[0-9]+)?){5}\z"
+
+
+def position_reports(feed: DataFrame) -> DataFrame:
+    """Every message with ``row_key`` (its key as text), ``fields`` (the texts between its commas)
+    and ``valid``: whether it has a key and exactly the fields of a position report."""
+    value = decode_utf8(F.col("msg_value"))
+    valid = F.col("msg_key").isNotNull() & F.coalesce(value.rlike(POSITION_REPORT), F.lit(False))
+    return feed.select(
+        decode_utf8(F.col("msg_key")).alias("row_key"), F.split(value, ",").alias("fields"), "msg_ts", *MESSAGE_ID, valid.alias("valid")
+    )
+
+
+# Offsets of one partition that one task compares, however long the partition is.
+SLICE_OFFSETS = 1_000_000
+
+
+def without_retries(feed: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> DataFrame:
+    """``feed`` without producer retries: messages whose key and value equal those of the message
+    before them in their partition, be it a retry itself or not.
+
+    Partitions are cut into slices by offset, so that one with most of the messages is compared
+    by many tasks. Each slice also gets the last message of the one before it. That takes
+    one row per slice, which is broadcast: some megabytes for a million million messages.
+    """
+    cut = F.floor(F.col("msg_offset") / slice_offsets)
+    slices = feed.groupBy("topic", "part_id", cut.alias("_slice")).agg(F.max("msg_offset").alias("msg_offset"))
+    after = Window.partitionBy("topic", "part_id").orderBy("_slice")
+    handed_on = slices.withColumn("_slice", F.lead("_slice").over(after)).where(F.col("_slice").isNotNull())
+    handed_on = feed.join(F.broadcast(handed_on), MESSAGE_ID).withColumn("_handed_on", F.lit(True))
+    own = feed.withColumns({"_slice": cut, "_handed_on": F.lit(False)})
+    order = Window.partitionBy("topic", "part_id", "_slice").orderBy("msg_offset")
+    content = F.struct("msg_key", "msg_value")
+    is_retry = F.lag(content).over(order).eqNullSafe(content)
+    compared = own.unionByName(handed_on).withColumn("_retry", is_retry)
+    return compared.where(~F.col("_retry") & ~F.col("_handed_on")).select(*feed.columns)
+
+
+LOG_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+
+
+def parse_log_records(records: DataFrame) -> DataFrame:
+    """Records of the form ``time|level|service|rest`` with ``logged_at``, ``level``, ``service``
+    and ``rest``; ``well_formed`` is false where any other text stands. Empty records are left out."""
+    part = lambda i: F.get(F.split("record", r"\|", 4), F.lit(i))
+    logged_at = F.when(part(0).rlike(LOG_TIME), part(0).try_cast("timestamp"))
+    well_formed = logged_at.isNotNull() & (part(1) != "") & (part(2) != "") & part(3).isNotNull()
+    return records.where(F.col("record") != "").withColumns({
+        "logged_at": logged_at, "level": part(1), "service": part(2), "rest": part(3),
+        "well_formed": F.coalesce(well_formed, F.lit(False))})
+
+
+def service_report(parsed: DataFrame) -> DataFrame:
+    """Records and errors of each service in each minute of the records' own time."""
+    is_error = F.upper("level") == "ERROR"
+    return parsed.where("well_formed").groupBy(interval_start(F.col("logged_at"), 60).alias("minute"), "service").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(is_error).alias("n_errors")
+    )
+
+
 def partition_offsets(feed: DataFrame) -> DataFrame:
     """Per topic partition: ``earliest_offset``, ``end_offset`` (highest + 1), ``n_messages``."""
     return feed.groupBy("topic", "part_id").agg(

@@ -69,6 +69,24 @@ def log_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.ingest_stats(_feed(spark, data_dir, "log_feed"))
 
 
+def store_log_records(feed: DataFrame, table: str, folder: str) -> DataFrame:
+    """Save every record of the packed log messages, producer retries left out, as the warehouse
+    table ``table`` in ``folder``, and read it back. Its partition ``well_formed=true`` holds the
+    parsed records, the other one malformed texts with their message's coordinates."""
+    records = ms.parse_log_records(ms.log_records(ms.without_retries(feed)))
+    records.write.partitionBy("well_formed").option("path", folder).saveAsTable(table)
+    return feed.sparkSession.read.schema(records.schema).parquet(folder)
+
+
+def log_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and errors per service and minute from the packed log messages, without producer retries."""
+    folder = new_run_dir(spark, "log_service_report")
+    table = "parsed_log_" + folder.rpartition("/")[2][:12]
+    records = store_log_records(_feed(spark, data_dir, "log_feed"), table, folder)
+    spark.sql(f"DROP TABLE {table}")  # its files stay, and are what the report reads
+    return ms.service_report(records)
+
+
 def consumer_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consumer group's current position per partition: its latest commit."""
     return gr.group_positions(read_table(spark, data_dir, "group_offsets"))

@@ -65,6 +65,30 @@ def word_count_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_written(spark, f"{run}/out/counts", "batch_id INT, batch_time TIMESTAMP, word STRING, n BIGINT")
 
 
+POSITION_TOPICS = ("term_up_position", "term_up_position_late")
+
+STREAM_LATEST_REPORTS_SQL = """
+WITH r AS (
+  SELECT TRY(decode(msg_key)) AS row_key, TRY(decode(msg_value)) AS v, msg_ts, topic, part_id, msg_offset
+  FROM report_feed WHERE topic IN ('term_up_position', 'term_up_position_late')
+), valid AS (
+  SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY msg_ts DESC, topic DESC, part_id DESC, msg_offset DESC) AS n
+  FROM r WHERE row_key IS NOT NULL AND regexp_full_match(v, '-?[0-9]+(,-?[0-9]+){5}(,-?[0-9]+(\\.[0-9]+)?){5}')
+)
+SELECT row_key, string_split(v, ',') AS fields, msg_ts, topic, part_id, msg_offset FROM valid WHERE n = 1"""
+
+
+def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed position reports upserted into a stored table: each terminal's newest valid one."""
+    run = new_run_dir(spark, "stream_latest_reports")
+    q = jobs.run_latest_reports(
+        spark, table_path(data_dir, "report_feed"), f"{run}/out", f"{run}/checkpoint", POSITION_TOPICS
+    )
+    q.awaitTermination()
+    q.stop()
+    return jobs.latest_report_store(spark, f"{run}/out/latest").read()
+
+
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed log topics split into records on ';', each batch landed as text (and indexed Parquet)."""
     run = new_run_dir(spark, "stream_log_ingest")

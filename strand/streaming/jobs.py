@@ -19,14 +19,18 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strand.functions.text import format_second
 from strand.workspace import read_written, write_once
+from strand.operators.keyed_store import KeyedStore
 from strand.operators.messages import (
+    MESSAGE_ID,
     interval_message_stats,
     log_records,
     partition_offsets,
+    position_reports,
     word_counts,
 )
 from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, stream_feed, stream_path
@@ -338,6 +342,47 @@ def run_publish_stream(
     return _start(stream, batch, checkpoint, trigger)
 
 
+LATEST_REPORT = T.StructType(
+    [T.StructField("row_key", T.StringType()), T.StructField("fields", T.ArrayType(T.StringType()))]
+    + [ENVELOPE[c] for c in ("msg_ts", "topic", "part_id", "msg_offset")]
+)
+
+
+def latest_report_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
+    """The table of every terminal's newest position report."""
+    return KeyedStore(spark, path, LATEST_REPORT, ("row_key",), ("msg_ts", "topic", "part_id", "msg_offset"), buckets)
+
+
+def run_latest_reports(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint: str,
+    topics: Iterable[str] | None = None,
+    buckets: int = 64,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each terminal's newest valid position report in the table ``<out_root>/latest``.
+
+    Invalid reports are set aside by topic, partition and offset in ``invalid/batch_id=N``.
+    Late older reports, restarts and retried batches leave the same table.
+    """
+    stream = _source(spark, source, topics, max_files_per_trigger)
+    store = latest_report_store(spark, f"{out_root}/latest", buckets)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        reports = position_reports(df)
+        _write_batch(reports.where(~F.col("valid")).select(*MESSAGE_ID), out_root, "invalid", batch_id)
+        store.merge(reports.where("valid"), batch_id)
+
+    return _start(stream, batch, checkpoint, trigger)
+
+
+def read_invalid_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_written(spark, f"{out_root}/invalid", "topic STRING, part_id INT, msg_offset BIGINT")
+
+
 def _last_key(spark: SparkSession, out_root: str, batch_id: int) -> int:
     return int(spark.read.parquet(f"{out_root}/keys/batch_id={batch_id}").first()["last_key"])
 

@@ -59,15 +59,24 @@ def read_written(spark: SparkSession, path: str, schema: str, kind: str = "parqu
         return none
 
 
+def finished_writes(spark: SparkSession, pattern: str, below: str = "") -> list[str]:
+    """Folders matching ``pattern`` that Spark finished writing, or the folders ``below`` them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = path(f"{pattern}/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(f.getPath().getParent().toString() for f in fs.globStatus(done) or [])
+    if below:
+        return sorted(f.getPath().toString() for folder in folders for f in fs.globStatus(path(f"{folder}/{below}")) or [])
+    return folders
+
+
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` as first written in full under ``path``; later calls read that copy.
 
     Every attempt writes a folder of its own, so one that broke off does no harm.
     """
     spark = rows.sparkSession
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    finished = sorted(f.getPath().getParent().toString() for f in fs.globStatus(pattern) or [])
+    finished = finished_writes(spark, f"{path}/*")
     if not finished:
         finished = [f"{path}/{uuid.uuid4().hex}"]
         rows.write.parquet(finished[0])

@@ -39,6 +39,7 @@ CASES = {
     "log_ingest_audit": (feeds.log_ingest_audit, feeds.LOG_INGEST_AUDIT_SQL),
     "topic_publish": (feeds.topic_publish, feeds.TOPIC_PUBLISH_SQL),
     "topic_publish_stream": (streams.topic_publish_stream, streams.TOPIC_PUBLISH_STREAM_SQL),
+    "stream_latest_reports": (streams.stream_latest_reports, streams.STREAM_LATEST_REPORTS_SQL),
     "feed_merge_schema": (feeds.feed_merge_schema, feeds.FEED_MERGE_SCHEMA_SQL),
 }
 
