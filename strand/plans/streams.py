@@ -125,26 +125,17 @@ def stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 RATE_LIMIT_MESSAGES = 10_000
 
 
-def stream_rate_limit_from(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """Messages per batch when consuming ``topic_dir`` one file per batch; the publisher
-    writes at most ``RATE_LIMIT_MESSAGES`` messages per file."""
+def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per batch when the chat topics are read with at most ``RATE_LIMIT_MESSAGES`` a batch."""
     run = new_run_dir(spark, "stream_rate_limit")
-    q = jobs.run_rate_limited(spark, topic_dir, f"{run}/out", f"{run}/checkpoint", 1)
-    q.awaitTermination()
+    q = jobs.run_intake_report(
+        spark, table_path(data_dir, "text_feed"), f"{run}/out", f"{run}/checkpoint", RATE_LIMIT_MESSAGES
+    )
+    q.processAllAvailable()
     q.stop()
     return jobs.read_batch_sizes(spark, f"{run}/out")
 
 
-def stream_rate_limit_offsets_from(spark: SparkSession, topic_dir: str) -> DataFrame:
-    """Per batch and partition, the offset range consumed when reading ``topic_dir`` one
-    file per batch, so the in-order intake can be checked row by row."""
-    run = new_run_dir(spark, "stream_rate_limit_offsets")
-    q = jobs.run_rate_limited(spark, topic_dir, f"{run}/out", f"{run}/checkpoint", 1)
-    q.awaitTermination()
-    q.stop()
-    return jobs.read_batch_offsets(spark, f"{run}/out")
-
-
 def topic_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log topics read from their end at the first start: nothing already stored is delivered."""
     run = new_run_dir(spark, "topic_start_latest")

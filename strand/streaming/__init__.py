@@ -1,7 +1,8 @@
 """Structured Streaming jobs over topic feeds, with checkpointed, retry-safe sinks."""
 
 from strand.streaming.jobs import (
-    read_batch_offsets,
+    latest_report_store,
+    read_batch_ranges,
     read_batch_sizes,
     read_ingest_records,
     read_ingest_text,
@@ -9,6 +10,8 @@ from strand.streaming.jobs import (
     read_word_counts,
     read_word_count_audit,
     run_group_consumer,
+    run_intake_report,
+    run_latest_reports,
     run_log_ingest,
     run_publish_stream,
     run_rate_limited,
@@ -19,7 +22,8 @@ from strand.streaming.jobs import (
 )
 
 __all__ = [
-    "read_batch_offsets",
+    "latest_report_store",
+    "read_batch_ranges",
     "read_batch_sizes",
     "read_ingest_records",
     "read_ingest_text",
@@ -27,6 +31,8 @@ __all__ = [
     "read_word_counts",
     "read_word_count_audit",
     "run_group_consumer",
+    "run_intake_report",
+    "run_latest_reports",
     "run_log_ingest",
     "run_publish_stream",
     "run_rate_limited",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from strand.functions.ranking import number_rows
 from strand.functions.text import format_second
 from strand.workspace import read_written, write_once
 from strand.operators.keyed_store import KeyedStore
@@ -33,7 +34,8 @@ from strand.operators.messages import (
     position_reports,
     word_counts,
 )
-from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, stream_feed, stream_path
+from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, read_feed, stream_feed, stream_path
+from strand.sources.offset_ranges import stream_ranges
 
 log = logging.getLogger(__name__)
 
@@ -312,7 +314,6 @@ def run_publish_stream(
     in-sync replicas; a retried batch is then sent again with the same keys.
     """
     from strand.sources.feeds import publish
-    from strand.functions.ranking import number_rows
     from strand.functions.text import utf8_bytes
 
     stream = _source(spark, source, topics, max_files_per_trigger).where(F.col("msg_value").isNotNull())
@@ -457,66 +458,65 @@ def run_to_table(
 def run_rate_limited(
     spark: SparkSession,
     source: str,
-    out_root: str,
+    each_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
-    max_files_per_trigger: int,
+    max_messages: int,
     topics: Iterable[str] | None = None,
     trigger: dict | None = None,
-    max_messages_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Consume a feed at most ``max_files_per_trigger`` files per batch and record, per
-    batch, its message count and the offset range it took from each partition.
+    """Hand ``each_batch`` the messages of a feed and the batch number, at most ``max_messages``
+    at a time, each partition's in the order of their offsets.
 
-    On Kafka the cap is ``max_messages_per_trigger`` (``maxOffsetsPerTrigger``); on the
-    Parquet transport it is a file count, so publishers cap rows per file.
+    A stored feed is not copied: a batch reads its offset ranges from the files, whose
+    statistics skip what lies outside. The query keeps looking for more until it is stopped;
+    ``processAllAvailable()`` waits until all is read.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger, max_messages_per_trigger)
+    trigger = trigger or {"processingTime": "0 seconds"}
+    if source.startswith(KAFKA_PREFIX):
+        return _start(_source(spark, source, topics, max_messages_per_trigger=max_messages), each_batch, checkpoint, trigger)
+    feed = read_feed(spark, source, topics)
+
+    def batch(ranges: DataFrame, batch_id: int) -> None:
+        found = ranges.collect()  # a row per topic partition
+        low, high = min((r["first_offset"] for r in found), default=0), max((r["end_offset"] for r in found), default=0)
+        own = F.broadcast(spark.createDataFrame(found, ranges.schema))
+        within = (F.col("msg_offset") >= F.col("first_offset")) & (F.col("msg_offset") < F.col("end_offset"))
+        near = feed.where((F.col("msg_offset") >= low) & (F.col("msg_offset") < high))
+        each_batch(near.join(own, ["topic", "part_id"]).where(within).select(*feed.columns), batch_id)
+
+    return _start(stream_ranges(spark, partition_offsets(feed), max_messages), batch, checkpoint, trigger)
+
+
+def run_intake_report(
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, max_messages: int, topics: Iterable[str] | None = None
+) -> StreamingQuery:
+    """Read a feed with a cap of messages per batch and record each batch's messages and offsets."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
         ranges = df.groupBy("topic", "part_id").agg(
             F.count(F.lit(1)).alias("n_messages"),
-            F.min("msg_offset").alias("min_offset"),
-            F.max("msg_offset").alias("max_offset"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
         )
-        _write_batch(ranges, out_root, "batches", batch_id)
+        _write_batch(ranges.coalesce(1), out_root, "batches", batch_id)
 
-    return _start(stream, batch, checkpoint, trigger)
+    return run_rate_limited(spark, source, batch, checkpoint, max_messages, topics)
+
+
+BATCH_RANGES = "batch_id BIGINT, topic STRING, part_id INT, n_messages BIGINT, first_offset BIGINT, last_offset BIGINT"
 
 
 def read_batch_sizes(spark: SparkSession, out_root: str) -> DataFrame:
     """``batch_id, n_messages`` for every batch that held data, renumbered 0, 1, 2, ... in
-    processing order (batches without data write nothing)."""
-    from strand.functions.ranking import number_rows
-
-    sizes = spark.read.parquet(f"{out_root}/batches").groupBy("batch_id").agg(
-        F.sum("n_messages").cast("long").alias("n_messages")
-    )
+    processing order (offsets that were skipped may leave a batch without messages)."""
+    sizes = read_batch_ranges(spark, out_root).groupBy("batch_id").agg(F.sum("n_messages").cast("long").alias("n_messages"))
     numbered = number_rows(sizes, ["batch_id"], name="_pos")
     return numbered.select((F.col("_pos") - 1).cast("long").alias("batch_id"), "n_messages")
 
 
-def read_batch_offsets(spark: SparkSession, out_root: str) -> DataFrame:
-    """``batch_id, topic, part_id, n_messages, first_offset, last_offset``: the offset range
-    every batch took from each partition, with batches numbered as ``read_batch_sizes`` does.
-
-    Together these rows state the intake law: per partition, each batch starts above
-    where the previous one ended. There is one row per batch and partition, so the table
-    of batch numbers joined back is small next to the messages it describes.
-    """
-    from strand.functions.ranking import number_rows
-
-    ranges = spark.read.parquet(f"{out_root}/batches")
-    ids = number_rows(ranges.select("batch_id").distinct(), ["batch_id"], name="_pos")
-    return ranges.join(ids, "batch_id").select(
-        (F.col("_pos") - 1).cast("long").alias("batch_id"),
-        "topic",
-        "part_id",
-        F.col("n_messages").cast("long").alias("n_messages"),
-        F.col("min_offset").alias("first_offset"),
-        F.col("max_offset").alias("last_offset"),
-    )
+def read_batch_ranges(spark: SparkSession, out_root: str) -> DataFrame:
+    """What every batch took from each partition: ``n_messages``, ``first_offset`` and ``last_offset``."""
+    return read_written(spark, f"{out_root}/batches", BATCH_RANGES)
 
 
 def run_start_latest(
@@ -535,7 +535,6 @@ def run_start_latest(
     ``messages/batch_id=N`` with the value decoded.
     """
     from strand.functions.text import decode_utf8
-    from strand.sources.feeds import read_feed
 
     if source.startswith(KAFKA_PREFIX):
         # Kafka resolves "latest" once at the first start and the checkpoint keeps it.
