@@ -19,7 +19,8 @@ Repeated documents are each found; repeated questions are each reported.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -73,26 +74,38 @@ def word_code(word: str) -> int:
     """The hash of a word without case and punctuation, with flags in its lowest five bits."""
     core = word.strip(EDGE)
     low = core.lower()
-    flags = (core[:1].isupper() and not core.isupper()) + 2 * (word.rstrip("\"')]}")[-1:] in tuple(".!?:"))
-    is_number = NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in low.split("-"))
-    flags += 4 * bool(is_number) + 8 * (low in UNITS) + 16 * (len(split_unit(word)) > 1)
+    flags = 8 * (low in UNITS)
+    if core != low:
+        flags |= core[:1].isupper() and not core.isupper()
+    if core != word:
+        flags |= 2 * word.rstrip("\"')]}").endswith((".", "!", "?", ":"))
+    if core.isalpha():
+        flags |= 4 * (low in NUMBER_WORDS)
+    else:
+        is_number = NUMBER.fullmatch(core) or all(part in NUMBER_WORDS for part in low.split("-"))
+        flags |= 4 * bool(is_number) | 16 * (len(split_unit(word)) > 1)
     return (max(4, xxhash.xxh64_intdigest(low) >> 5) << 5) | flags
 
 
-def coded_words(text: str | None, code: Memo) -> tuple[list[str], np.ndarray]:
-    """The words of a text, units apart from their numbers, and their codes."""
-    words = (text or "").split()
+def coded_words(texts: Iterable[str | None], code: Memo) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The words of all texts in a row, units apart from their numbers; their codes; each one's text."""
+    lists = [(text or "").split() for text in texts]
+    words = list(chain.from_iterable(lists))
     codes = np.fromiter(map(code.__getitem__, words), np.uint64, len(words))
+    doc = np.repeat(np.arange(len(lists)), [len(own) for own in lists])
     joined = (codes & IS_JOINED) > 0
     if joined.any():
-        words = [part for word, both in zip(words, joined.tolist()) for part in (split_unit(word) if both else [word])]
+        parts = [split_unit(word) if both else [word] for word, both in zip(words, joined.tolist())]
+        doc = np.repeat(doc, [len(p) for p in parts])
+        words = list(chain.from_iterable(parts))
         codes = np.fromiter(map(code.__getitem__, words), np.uint64, len(words))
-    return words, codes
+    return words, codes, doc
 
 
-def templates(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def templates(codes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Template words from word codes, with names as plain words and as placeholders."""
-    before = np.append(ENDS, codes[:-1])
+    before = np.append(ENDS, codes[:-1])[: len(codes)]
+    before[1:][doc[1:] != doc[:-1]] = ENDS
     number = (codes & IS_NUMBER) > 0
     unit = ((codes & IS_UNIT) > 0) & ((before & IS_NUMBER) > 0)
     name = ((codes & CAPITAL) > 0) & ((before & ENDS) == 0) & ~number & ~unit
@@ -106,7 +119,7 @@ def mixed(key: np.ndarray, word: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(29))
 
 
-def windows(plain: np.ndarray, named: np.ndarray, of_question: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(plain: np.ndarray, named: np.ndarray, doc: np.ndarray, of_question: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and hashes of the windows with enough literals, and whether names are placeholders there.
 
     A window with names has a hash of either kind. In a question, names do not count as literals.
@@ -115,11 +128,12 @@ def windows(plain: np.ndarray, named: np.ndarray, of_question: bool = False) ->
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     within = lambda marks: (total := np.cumsum(np.append(0, marks)))[WINDOW:] - total[:-WINDOW]
-    enough = within(named > NAME) >= MIN_LITERALS
+    in_one_text = doc[:n] == doc[WINDOW - 1 :]
+    enough = in_one_text & (within(named > NAME) >= MIN_LITERALS)
     key = np.zeros(n, np.uint64)
     for i in range(WINDOW):
         key = mixed(key, plain[i : i + n])
-    at = np.flatnonzero(enough if of_question else within(plain > NAME) >= MIN_LITERALS)
+    at = np.flatnonzero(enough if of_question else in_one_text & (within(plain > NAME) >= MIN_LITERALS))
     with_names = np.flatnonzero(enough & (within(named == NAME) > 0))
     named_key = np.zeros(len(with_names), np.uint64)
     for i in range(WINDOW):
@@ -127,6 +141,13 @@ def windows(plain: np.ndarray, named: np.ndarray, of_question: bool = False) ->
     return np.append(at, with_names), np.append(key[at], named_key), np.repeat([False, True], [len(at), len(with_names)])
 
 
+def text_groups(texts: pd.Series, chars: int = 2_000_000) -> Iterator[pd.Series]:
+    """The texts in groups of about so many characters; numpy works on a group at once."""
+    group = texts.str.len().fillna(0).cumsum() // chars
+    for _, own in texts.groupby(group.to_numpy()):
+        yield own
+
+
 def template_windows(text: Column, known: np.ndarray | None = None, of_question: bool = False) -> Column:
     """array of (at, key, slots): each window's position, hash and the values in its placeholders.
 
@@ -138,18 +159,21 @@ def template_windows(text: Column, known: np.ndarray | None = None, of_question:
         code = Memo(word_code)
         for batch in batches:
             out = []
-            for text in batch:
-                words, codes = coded_words(text, code)
-                plain, named = templates(codes)
-                at, key, is_named = windows(plain, named, of_question)
+            for texts in text_groups(batch):
+                words, codes, doc = coded_words(texts, code)
+                plain, named = templates(codes, doc)
+                at, key, is_named = windows(plain, named, doc, of_question)
                 if known is not None and len(at):
                     hit = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
                     at, key, is_named = at[hit], key[hit], is_named[hit]
-                out.append([
-                    {"at": a, "key": k, "slots": [words[i].strip(EDGE).lower() for i in range(a, a + WINDOW) if (named if by_name else plain)[i] <= NAME]}
-                    for a, k, by_name in zip(at.tolist(), key.view(np.int64).tolist(), is_named.tolist())
-                ])
-            yield pd.Series(out)
+                starts = np.searchsorted(doc, np.arange(len(texts)))
+                found = [[] for _ in texts]
+                for a, own, k, by_name in zip(at.tolist(), doc[at].tolist(), key.view(np.int64).tolist(), is_named.tolist()):
+                    template = (named if by_name else plain)[a : a + WINDOW].tolist()
+                    slots = [word.strip(EDGE).lower() for word, t in zip(words[a : a + WINDOW], template) if t <= NAME]
+                    found[own].append({"at": a - int(starts[own]), "key": k, "slots": slots})
+                out += found
+            yield pd.Series(out, dtype=object)
 
     return of(text)
 
@@ -187,7 +211,8 @@ def whole_question(text: Column) -> Column:
         for batch in batches:
             rows = []
             for text in batch:
-                at = windows(*templates(coded_words(text, code)[1]), of_question=True)[0]
+                _, codes, doc = coded_words([text], code)
+                at = windows(*templates(codes, doc), doc, of_question=True)[0]
                 words = tokens(text) if len(np.unique(at)) < FEW_WINDOWS else []
                 alone = is_vague(words)
                 found = [(n, int((key ^ ALONE if alone else key).view(np.int64)[0]), alone) for n, key in runs(hashes(words, token), [len(words)])]
