@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strand.workspace import read_written
+
 log = logging.getLogger(__name__)
 
 CATALOG_COLUMNS = ["table_name", "families", "created_by", "created_at"]
@@ -103,18 +105,24 @@ def declared_families(catalog: DataFrame) -> DataFrame:
 
 
 FAMILIES_PROPERTY = "strand.families"
+STORED_PUT = "row_key STRING, qualifier STRING, value STRING, version BIGINT, seq BIGINT, family STRING"
+
+
+_PLAIN_NAME = re.compile(r"(?!hex_)[a-z0-9_]+")
+
 
+def stored_name(name: str) -> str:
+    """The name in Spark's catalog of the cell table ``name``.
 
-# Characters Spark's catalog accepts in a table name.
-_TABLE_NAME = re.compile(r"[A-Za-z0-9_]+")
+    Spark's catalog ignores case and takes letters, digits and ``_`` only, while here any text is
+    a name of its own. Names that Spark would change are written as the hexadecimal digits of
+    their bytes, after ``hex_``.
+    """
+    return name if _PLAIN_NAME.fullmatch(name) else "hex_" + name.encode().hex()
 
 
 def _quoted(name: str) -> str:
-    if not _TABLE_NAME.fullmatch(name):
-        raise ValueError(f"table name {name!r} may only hold letters, digits and '_'")
-    # Spark's catalog ignores case; names here do not, so their capitals are spelt out.
-    capitals = "".join(str(i) + "_" for i, c in enumerate(name) if c.isupper())
-    return "`" + name.lower() + ("__upper_" + capitals.rstrip("_") if capitals else "") + "`"
+    return f"`{stored_name(name)}`"
 
 
 def _literal(text: str) -> str:
@@ -132,16 +140,19 @@ def create_table(spark: SparkSession, name: str, families: list[str], location:
     """
     if spark.catalog.tableExists(_quoted(name)):
         return False
+    _register(spark, name, families, f"{location}/{uuid.uuid4().hex}")
+    return True
+
+
+def _register(spark: SparkSession, name: str, families: list[str], folder: str) -> None:
     fams = list(dict.fromkeys(families))
     if not fams:
         raise ValueError(f"table {name!r} needs at least one column family")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} "
-        "(row_key STRING, qualifier STRING, value STRING, version BIGINT, seq BIGINT, family STRING) "
-        f"USING parquet PARTITIONED BY (family) LOCATION {_literal(f"{location}/{uuid.uuid4().hex}")} "
+        f"CREATE TABLE IF NOT EXISTS {_quoted(name)} ({STORED_PUT}) "
+        f"USING parquet PARTITIONED BY (family) LOCATION {_literal(folder)} "
         f"TBLPROPERTIES ({_literal(FAMILIES_PROPERTY)} = {_literal(json.dumps(fams))})"
     )
-    return True
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
@@ -181,32 +192,56 @@ def append_puts(spark: SparkSession, name: str, puts: DataFrame) -> DataFrame:
 def replay_requests(spark: SparkSession, requests: DataFrame, puts: DataFrame, location: str, prefix: str = "") -> DataFrame:
     """Carry out create and drop requests in time order on stored tables and report each table's life.
 
-    A new table is filled with the valid puts written between its create and its drop, by their
-    version in epoch ms. Returns ``table_lives`` with ``n_rows`` and ``n_cells``, the distinct rows
-    and cells it then held. Stored tables are called ``prefix`` and their name, and leave the
-    catalog at the end. Spark's driver handles one request at a time, as it does all
-    statements on the catalog; the puts stay on the executors.
+    A new table holds the valid puts written between its create and its drop, by their version
+    in epoch ms. Returns ``table_lives`` with ``n_rows`` and ``n_cells``, the distinct rows and
+    cells it then held. Stored tables are called ``prefix`` and their name, and leave the
+    catalog at the end.
+
+    One job writes the puts of all lives, a folder for each. Spark's driver then only registers
+    and drops tables, one request at a time, as it does all statements on the catalog.
     """
-    lives = table_lives(requests)
-    ends = {r["request_id"]: r["ended"] for r in lives.select("request_id", F.unix_micros("dropped_at").alias("ended")).collect()}
-    steps = request_outcomes(requests).withColumn("at", F.unix_micros("requested_at")).orderBy("requested_at", "request_id")
-    held, standing = [], set()
-    for step in steps.collect():
+    steps = request_outcomes(requests).select(
+        "request_id", "action", "table_name", "families", "outcome", F.unix_micros("requested_at").alias("at")
+    ).orderBy("at", "request_id").collect()
+    changes = [s for s in steps if s["outcome"] in ("created", "dropped")]
+    lives, open_lives = [], {}
+    for step in changes:
+        # The first whole millisecond at or after the request: requests come before puts of their instant.
+        at = -(-step["at"] // 1000)
+        if step["outcome"] == "created":
+            open_lives[step["table_name"]] = [step["request_id"], step["table_name"], step["families"], at, None]
+            lives.append(open_lives[step["table_name"]])
+        else:
+            open_lives.pop(step["table_name"])[4] = at
+    # The driver handles every request anyway, so their table is small enough to send to all tasks.
+    spans = F.broadcast(spark.createDataFrame(lives, "life BIGINT, table_name STRING, families ARRAY<STRING>, starts BIGINT, ends BIGINT"))
+    accepted = puts.where(F.col("value").isNotNull()).join(spans, "table_name").where(
+        F.array_contains("families", F.col("family"))
+        & (F.col("version") >= F.col("starts")) & (F.col("ends").isNull() | (F.col("version") < F.col("ends")))
+    )
+    folder = f"{location}/{uuid.uuid4().hex}"
+    accepted.select("life", *[c.split()[0] for c in STORED_PUT.split(", ")]).write.partitionBy("life", "family").parquet(folder)
+
+    stored = read_written(spark, folder, f"life BIGINT, {STORED_PUT}")
+    rows = stored.groupBy("life", "row_key", "family", "qualifier").count().groupBy("life", "row_key").agg(F.count("*").alias("cells"))
+    held = rows.groupBy(F.col("life").alias("request_id")).agg(F.count("*").alias("n_rows"), F.sum("cells").alias("n_cells")).collect()
+    filled = {r["request_id"] for r in held}
+
+    standing = set()
+    for step in steps:
         name = prefix + step["table_name"]
         if step["outcome"] == "created":
-            create_table(spark, name, step["families"], location)
+            _register(spark, name, step["families"], f"{folder}/life={step['request_id']}")
+            if step["request_id"] in filled:
+                spark.catalog.recoverPartitions(_quoted(name))
             standing.add(name)
-            written = F.col("version") * 1000
-            own = puts.where((F.col("table_name") == step["table_name"]) & (written >= step["at"]))
-            if (ended := ends[step["request_id"]]) is not None:
-                own = own.where(written < ended)
-            append_puts(spark, name, own)
-            cells = spark.table(_quoted(name)).groupBy("row_key", "family", "qualifier").count()
-            n = cells.agg(F.count_distinct("row_key"), F.count("*")).first()
-            held.append((step["request_id"], *n))
         elif step["action"] == "drop":
             drop_table(spark, name)
             standing.discard(name)
     for name in standing:
         drop_table(spark, name)
-    return lives.join(spark.createDataFrame(held, "request_id BIGINT, n_rows BIGINT, n_cells BIGINT"), "request_id")
+
+    none = F.lit(0).cast("long")
+    counts = spark.createDataFrame(held, "request_id BIGINT, n_rows BIGINT, n_cells BIGINT")
+    return table_lives(requests).join(counts, "request_id", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("n_rows", "n_cells")})

@@ -82,11 +82,13 @@ def visible_cells(puts: DataFrame, catalog: DataFrame) -> DataFrame:
 def write_store(cells: DataFrame, path: str) -> None:
     """Write cells as a table store: a folder per table, files range-partitioned and sorted
     by row key, so each file covers its own key slice and key or range filters skip whole
-    files by their statistics."""
+    files by their statistics. Bloom filters on the row keys let lookups of single rows skip
+    parts of files that would span the key but do not hold it."""
     (
         cells.repartitionByRange("table_name", "row_key")
         .sortWithinPartitions("table_name", "row_key")
         .write.partitionBy("table_name")
+        .option("parquet.bloom.filter.enabled#row_key", "true")
         .parquet(path)
     )
 

@@ -151,23 +151,23 @@ def start_at_time(feed: DataFrame, instant: dt.datetime) -> DataFrame:
     """Messages of each partition from the first offset created at or after ``instant``.
 
     Later offsets are read even when their ``msg_ts`` is earlier (late messages); a
-    partition with nothing at or after ``instant`` contributes nothing. The per-partition
-    start table has one row per partition.
+    partition with nothing at or after ``instant`` contributes nothing. The table of starts has
+    one row per partition, so it is broadcast and the feed stays where it is.
     """
     starts = (
         feed.where(F.col("msg_ts") >= F.lit(instant))
         .groupBy("topic", "part_id")
         .agg(F.min("msg_offset").alias("_start"))
     )
-    return feed.join(starts, ["topic", "part_id"]).where(
+    return feed.join(F.broadcast(starts), ["topic", "part_id"]).where(
         F.col("msg_offset") >= F.col("_start")
     ).drop("_start")
 
 
 def from_positions(feed: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or above a per-partition ``next_offset``; partitions without a position
-    are read from their oldest message."""
-    pos = positions.select("topic", "part_id", "next_offset")
+    are read from their oldest message. ``positions`` has one row per partition."""
+    pos = F.broadcast(positions.select("topic", "part_id", "next_offset"))
     joined = feed.join(pos, ["topic", "part_id"], "left")
     return joined.where(
         F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))

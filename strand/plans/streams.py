@@ -18,8 +18,7 @@ def _word_count_run(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    readers: int | None = None,
-    group_id: str | None = None,
+    **options,
 ) -> str:
     run = new_run_dir(spark, name)
     q = jobs.run_word_count(
@@ -27,8 +26,7 @@ def _word_count_run(
         table_path(data_dir, "text_feed"),
         f"{run}/out",
         f"{run}/checkpoint",
-        readers=readers,
-        group_id=group_id,
+        **options,
     )
     q.awaitTermination()
     q.stop()
@@ -42,14 +40,15 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most ten word-count rows of every interval, as the console preview shows them."""
-    counts = jobs.read_word_counts(spark, _word_count_run(spark, data_dir, "stream_console_preview"))
+    counts = jobs.read_word_counts(spark, _word_count_run(spark, data_dir, "stream_console_preview", interval_rows=10))
     return jobs.preview(counts, 10)
 
 
 def stream_word_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count read under group ``wc_audit`` with parallel readers, as one audit row per interval."""
     out = _word_count_run(
-        spark, data_dir, f"stream_word_count_audit/{WORD_COUNT_GROUP}", GROUP_READERS, WORD_COUNT_GROUP
+        spark, data_dir, f"stream_word_count_audit/{WORD_COUNT_GROUP}",
+        readers=GROUP_READERS, group_id=WORD_COUNT_GROUP, console_rows=0,
     )
     return jobs.read_word_count_audit(spark, out)
 

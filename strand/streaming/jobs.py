@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -114,6 +114,7 @@ def run_word_count(
     topics: Iterable[str] | None = None,
     seconds: int = 5,
     console_rows: int = 10,
+    interval_rows: int = 0,
     readers: int | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -122,10 +123,11 @@ def run_word_count(
     """Count space-separated words per ``seconds`` interval of ``msg_ts``, batch by batch.
 
     Each batch writes its partial counts (``counts``), its messages per interval
-    (``messages``) and one audit row (``audit``: batch id, time label, messages, words);
-    it prints up to ``console_rows`` of its counts. ``readers`` spreads each batch over
-    at least that many tasks, as parallel readers of a consumer group would. Returns the running
-    query; call ``awaitTermination()`` and ``stop()`` on it.
+    (``messages``) and one audit row (``audit``: batch id, time label, messages, words).
+    It prints its ``console_rows`` highest counts. With ``interval_rows`` it prints up to so many
+    of every interval instead, which are also kept under ``preview``. ``readers`` spreads each
+    batch over at least that many tasks, as parallel readers of a consumer group would.
+    Returns the running query; call ``awaitTermination()`` and ``stop()`` on it.
     """
     stream = _source(spark, source, topics, max_files_per_trigger, group_id=group_id, readers=readers)
 
@@ -133,31 +135,29 @@ def run_word_count(
         if df.isEmpty():
             return
         df = _at_least(df, readers).persist()
-        counts = word_counts(df, seconds)
-        _write_batch(counts, out_root, "counts", batch_id)
-        _write_batch(interval_message_stats(df, seconds), out_root, "messages", batch_id)
-        written = spark.read.parquet(f"{out_root}/counts/batch_id={batch_id}")
-        # The audit row sums the two small outputs just written, in one job, rather than
-        # rescanning the batch.
-        stats = spark.read.parquet(f"{out_root}/messages/batch_id={batch_id}")
-        zero = F.lit(0).cast("long")
-        totals = (
-            written.select(F.col("n").cast("long").alias("w"), zero.alias("m"))
-            .unionByName(stats.select(zero.alias("w"), F.col("n_messages").cast("long").alias("m")))
-            .agg(F.sum("w").alias("w"), F.sum("m").alias("m"))
-        )
-        audit = totals.select(
+        # The totals are observed while the outputs are written, so nothing is read again for them.
+        words, messages = Observation(), Observation()
+        _write_batch(word_counts(df, seconds).observe(words, F.sum("n").alias("n")), out_root, "counts", batch_id)
+        stats = interval_message_stats(df, seconds).observe(messages, F.sum("n_messages").alias("n"))
+        _write_batch(stats, out_root, "messages", batch_id)
+        df.unpersist()
+        audit = spark.range(1).select(
             F.lit(batch_id).cast("long").alias("batch"),
             format_second(F.current_timestamp()).alias("batch_label"),
-            F.coalesce(F.col("m"), zero).alias("n_messages"),
-            F.coalesce(F.col("w"), zero).alias("n_words"),
+            F.lit(messages.get["n"] or 0).cast("long").alias("n_messages"),
+            F.lit(words.get["n"] or 0).cast("long").alias("n_words"),
         )
         _write_batch(audit.coalesce(1), out_root, "audit", batch_id)
-        if console_rows:
+        written = spark.read.parquet(f"{out_root}/counts/batch_id={batch_id}")
+        if interval_rows:
             print(f"-------- batch {batch_id} --------")
-            shown = preview(written, console_rows)
-            shown.show(shown.count(), truncate=False)
-        df.unpersist()
+            _write_batch(preview(written, interval_rows).orderBy("batch_start", F.desc("n")), out_root, "preview", batch_id)
+            # The rows pass through the driver one file at a time.
+            for r in spark.read.parquet(f"{out_root}/preview/batch_id={batch_id}").toLocalIterator():
+                print(f"|{r['batch_start']}|{r['word']}|{r['n']}|")
+        elif console_rows:
+            print(f"-------- batch {batch_id} --------")
+            written.orderBy(F.desc("n"), "batch_start", "word").show(console_rows, truncate=False)
 
     return _start(stream, batch, checkpoint, trigger)
 

@@ -87,13 +87,14 @@ def test_dropped_rows_stay_gone_and_case_matters(spark, tmp_path):
 def test_lives_start_empty_and_take_puts_of_their_time(spark, tmp_path):
     ms = lambda minute: int(at(minute).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     requests = [(1, "create", "t", ["f"], at(1)), (2, "drop", "t", None, at(5)), (3, "create", "t", ["f"], at(9)),
-                (4, "create", "T", ["g"], at(9)), (5, "drop", "ghost", None, at(9))]
+                (4, "create", "T", ["g"], at(9)), (5, "drop", "ghost", None, at(9)), (6, "create", "page-stats", ["f", "f"], at(9))]
     puts = [("t", "r", "f", "q", "early", ms(0), 0), ("t", "r", "f", "q", "at create", ms(1), 0), ("t", "r", "f", "p", "v", ms(2), 0),
-            ("t", "s", "f", "q", "at drop", ms(5), 0), ("t", "s", "f", "q", "between", ms(6), 0), ("T", "r", "f", "q", "undeclared", ms(10), 0)]
+            ("t", "s", "f", "q", "at drop", ms(5), 0), ("t", "s", "f", "q", "between", ms(6), 0), ("T", "r", "f", "q", "undeclared", ms(10), 0),
+            ("page-stats", "r", "f", "q", "far version", 2**62, 0), ("page-stats", "r", "f", "", None, ms(10), 0), ("t", "r", "f", "q", "v", -(2**62), 0)]
     lives = [(r[0], *r[-2:]) for r in cat.replay_requests(
         spark, spark.createDataFrame(requests, DEFS), spark.createDataFrame(puts, PUTS), str(tmp_path / "lives"), "edge_life_").collect()]
-    assert sorted(lives) == [(1, 1, 2), (3, 0, 0), (4, 0, 0)]
-    assert not any(t.name.startswith("edge_life_") for t in spark.catalog.listTables())
+    assert sorted(lives) == [(1, 1, 2), (3, 0, 0), (4, 0, 0), (6, 1, 1)]
+    assert not any(t.name.startswith(("edge_life_", "hex_")) for t in spark.catalog.listTables())
 
 
 def test_changes_between_two_versions(spark):

@@ -4,7 +4,9 @@ Python function runs per row."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from strand.operators import cells as cl
 from strand.plans import cells, feeds
 
 BATCH_QUERIES = [
@@ -100,3 +102,30 @@ def test_bucketed_store_joins_without_shuffling_the_store(spark, data_root, tmp_
         for k, v in saved.items():
             spark.conf.set(k, v)
         spark.sql("DROP TABLE IF EXISTS bucketed_cells")
+
+
+def test_start_at_a_time_leaves_the_feed_where_it_is(spark, data_root):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as for tables too large for it
+        plan = feeds.topic_start_at_time(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # The only shuffle is that of the partial minimum of each partition.
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lookup_of_an_absent_row_reads_nothing(spark, tmp_path):
+    keys = spark.range(0, 200_000, 2).select(F.format_string("%08d", "id").alias("row_key"), F.lit("t").alias("table_name"))
+    cl.write_store(keys.coalesce(1), str(tmp_path / "store"))
+
+    def rows_read(key: str) -> int:
+        found = spark.read.parquet(str(tmp_path / "store")).where(F.col("row_key") == key)
+        execution = found._jdf.queryExecution()
+        execution.executedPlan().executeCollect()
+        scan = execution.executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read("00000500") > 0
+    assert rows_read("00000501") == 0  # between keys that are there

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -105,10 +106,14 @@ def test_broken_off_first_writes_are_done_again(spark, halves, tmp_path):
     assert normalized(assign_uuid_keys(rows, str(tmp_path / "mapping")).collect()) == normalized(first)
 
 
-def test_console_shows_ten_rows_of_every_interval(spark, tmp_path, capsys):
+@pytest.mark.parametrize("options, shown", [({}, 10), ({"interval_rows": 10}, 20), ({"console_rows": 0}, 0)])
+def test_rows_on_the_console(spark, tmp_path, capsys, options, shown):
+    """Ten rows of a batch, or of each of its two intervals, or none."""
     at = dt.datetime(2024, 3, 4, 9, 0, 0)
     words = " ".join(f"w{i:02}" for i in range(12)).encode()
     rows = [("chat", 0, i, at + dt.timedelta(seconds=10 * i), None, words) for i in range(2)]
     spark.createDataFrame(rows, feeds.ENVELOPE).write.parquet(str(tmp_path / "topic"))
-    jobs.run_word_count(spark, str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
-    assert capsys.readouterr().out.count("|w0") == 20
+    jobs.run_word_count(spark, str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck"), **options).awaitTermination()
+    assert len(re.findall(r"\|w\d", capsys.readouterr().out)) == shown
+    audit = spark.read.parquet(str(tmp_path / "out" / "audit")).select("batch", "n_messages", "n_words").collect()
+    assert [tuple(r) for r in audit] == [(0, 2, 24)]
