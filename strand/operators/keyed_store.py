@@ -1,7 +1,7 @@
-"""A stored table with one row per key, kept current by merging batches of rows into it.
+"""A stored table kept current by merging batches of rows into it.
 
-For every key the row with the highest ``newest`` columns stays, whatever order rows arrive in.
-Keys are spread over a fixed number of buckets by hash. A batch reads and writes only the buckets
+What becomes of the rows of one key is the store's ``combine`` function: with ``newest_row`` the
+row with the highest order columns stays, whatever order rows arrive in. Keys are spread over a fixed number of buckets by hash. A batch reads and writes only the buckets
 that it has keys for, into a folder of its own, and is then published as a version: a small
 table that names, for every bucket, the batch that wrote it last. Readers take the newest
 published version, so they never see half a batch.
@@ -17,6 +17,7 @@ that still have them open; ``superseded`` lists them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,25 +27,31 @@ from pyspark.sql import types as T
 from strand.workspace import cut_lineage, finished_writes
 
 
+def newest_row(key: Sequence[str], newest: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps, for every key, the row with the highest ``newest`` columns; nulls there come lowest.
+    Tasks collapse hot keys before rows are shuffled."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*key, *newest)]
+        best = rows.groupBy(*key).agg(F.max(F.struct(*newest, *others)).alias("_best"))
+        return best.select(*[F.col(c) if c in key else F.col("_best")[c].alias(c) for c in rows.columns])
+
+    return combine
+
+
 @dataclass(frozen=True)
 class KeyedStore:
-    """``schema`` names all columns, ``key`` and ``newest`` some of them. Nulls in ``newest``
-    come lowest. One task handles a bucket, so choose ``buckets`` for a few hundred MB each."""
+    """``schema`` names all columns, ``key`` some of them. ``combine`` takes rows of whole keys and
+    returns fewer or as many; combining its results with further rows must equal combining all
+    at once. One task handles a bucket, so choose ``buckets`` for a few hundred MB each."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
     key: tuple[str, ...]
-    newest: tuple[str, ...]
+    combine: Callable[[DataFrame], DataFrame]
     buckets: int = 64
 
-    def _resolved(self, rows: DataFrame) -> DataFrame:
-        """The newest row of every key; tasks collapse hot keys before rows are shuffled."""
-        others = [c for c in self.schema.fieldNames() if c not in (*self.key, *self.newest)]
-        best = F.max(F.struct(*self.newest, *others)).alias("_best")
-        picked = [F.col(c) if c in self.key else F.col("_best")[c].alias(c) for c in self.schema.fieldNames()]
-        return rows.groupBy("_bucket", *self.key).agg(best).select("_bucket", *picked)
-
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))
 
@@ -75,13 +82,13 @@ class KeyedStore:
         done = self.published()
         if done and done[-1] >= batch:
             return
-        fresh = cut_lineage(self._resolved(self._placed(rows.select(*self.schema.fieldNames()))))
+        fresh = cut_lineage(self._placed(self.combine(rows.select(*self.schema.fieldNames()))))
         touched = [r["_bucket"] for r in fresh.select("_bucket").distinct().collect()]
         if not touched:
             return
         version = self._version()
-        stored = self._placed(self._read({b: version[b] for b in touched if b in version}))
-        merged = self._resolved(stored.unionByName(fresh).repartition(len(touched), "_bucket"))
+        stored = self._read({b: version[b] for b in touched if b in version})
+        merged = self._placed(self.combine(stored.unionByName(fresh.drop("_bucket")))).repartition(len(touched), "_bucket")
         merged.withColumnRenamed("_bucket", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/rows/batch={batch}")
         version |= dict.fromkeys(touched, batch)
         entries = self.spark.createDataFrame(sorted(version.items()), "bucket INT, written BIGINT")

@@ -51,6 +51,27 @@ def word_counts(feed: DataFrame, seconds: int = 5) -> DataFrame:
     return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def trending_words(feed: DataFrame, minutes: int = 10, windows_before: int = 6, top: int = 10) -> DataFrame:
+    """The ``top`` words of every window of ``minutes`` that rose most against the windows before it.
+
+    ``n`` and ``n_before`` count messages that hold the word, in the window and in the
+    ``windows_before`` ones before; ``rise`` is ``n / (n_before + windows_before)``. The empty word is
+    left out, and ties go to the lower word. Messages are counted per window and word
+    first, so what follows has at most one row for each window of a word.
+    """
+    width = minutes * 60
+    held = F.array_distinct(split_fields(decode_utf8(F.col("msg_value")), " "))
+    words = feed.select(interval_start(F.col("msg_ts"), width).alias("window_start"), F.explode(held).alias("word"))
+    counts = words.where(F.col("word") != "").groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("word").orderBy(F.unix_seconds("window_start")).rangeBetween(-windows_before * width, -1)
+    risen = counts.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    risen = risen.withColumn("rise", F.col("n") / (F.col("n_before") + windows_before))
+    best = Window.partitionBy("window_start").orderBy(F.desc("rise"), "word")
+    return risen.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= top).select(
+        "window_start", "pos", "word", "n", "n_before", "rise"
+    )
+
+
 def interval_message_stats(feed: DataFrame, seconds: int = 5) -> DataFrame:
     """Per interval of ``msg_ts``: ``batch_start, n_messages, n_null``."""
     return feed.groupBy(interval_start(F.col("msg_ts"), seconds).alias("batch_start")).agg(
@@ -116,28 +137,6 @@ def without_retries(feed: DataFrame, slice_offsets: int = SLICE_OFFSETS) -> Data
     return compared.where(~F.col("_retry") & ~F.col("_handed_on")).select(*feed.columns)
 
 
-LOG_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
-
-
-def parse_log_records(records: DataFrame) -> DataFrame:
-    """Records of the form ``time|level|service|rest`` with ``logged_at``, ``level``, ``service``
-    and ``rest``; ``well_formed`` is false where any other text stands. Empty records are left out."""
-    part = lambda i: F.get(F.split("record", r"\|", 4), F.lit(i))
-    logged_at = F.when(part(0).rlike(LOG_TIME), part(0).try_cast("timestamp"))
-    well_formed = logged_at.isNotNull() & (part(1) != "") & (part(2) != "") & part(3).isNotNull()
-    return records.where(F.col("record") != "").withColumns({
-        "logged_at": logged_at, "level": part(1), "service": part(2), "rest": part(3),
-        "well_formed": F.coalesce(well_formed, F.lit(False))})
-
-
-def service_report(parsed: DataFrame) -> DataFrame:
-    """Records and errors of each service in each minute of the records' own time."""
-    is_error = F.upper("level") == "ERROR"
-    return parsed.where("well_formed").groupBy(interval_start(F.col("logged_at"), 60).alias("minute"), "service").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(is_error).alias("n_errors")
-    )
-
-
 def partition_offsets(feed: DataFrame) -> DataFrame:
     """Per topic partition: ``earliest_offset``, ``end_offset`` (highest + 1), ``n_messages``."""
     return feed.groupBy("topic", "part_id").agg(

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from strand.functions.ranking import number_rows
 from strand.functions.text import contains_ignore_case
+from strand.operators import bulk_load
 from strand.operators import catalog as cat
 from strand.operators import cells as cl
 from strand.operators import cell_queries as cq
+from strand.operators.cell_history import row_history
 from strand.plans.tables import read_table
 from strand.workspace import cut_lineage, new_run_dir, read_written, write_once
 
@@ -285,6 +287,28 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.replay_requests(spark, read_table(spark, data_dir, "table_defs"), puts, run, prefix)
 
 
+USER_TABLE = "user_profile"
+PROFILE_COLUMNS = {"name": ("basic", "name"), "city": ("basic", "city"), "email": ("contact", "email")}
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored row per period in which a user's name, city and email stayed the same."""
+    deletes = read_table(spark, data_dir, "row_deletes").where(F.col("table_name") == USER_TABLE)
+    history = row_history(_valid(spark, data_dir, USER_TABLE), deletes, PROFILE_COLUMNS)
+    path = new_run_dir(spark, "user_profile_history")
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def cells_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view table written as key ranges of even write load; the ranges with their rows, puts and cells."""
+    puts = _valid(spark, data_dir, PAGE_TABLE)
+    loads = cut_lineage(puts.groupBy("row_key").agg(F.count(F.lit(1)).alias("n_puts")))
+    starts, path = bulk_load.range_starts(loads), new_run_dir(spark, "cells_bulk_load")
+    bulk_load.write_ranges(cl.resolve(puts), starts, path)
+    return bulk_load.range_report(loads, read_written(spark, path, "region_no INT, row_key STRING"), starts)
+
+
 def assign_uuid_keys(rows: DataFrame, path: str) -> DataFrame:
     """Give each ``row_key`` a random version-4 UUID, written to ``path`` once.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strand.functions.text import decode_utf8
 from strand.operators import groups as gr
+from strand.operators import log_records as lr
 from strand.operators import messages as ms
 from strand.sources.feeds import ENVELOPE_WITH_HEADERS, binary_as_text, decoded, publish, read_feed, read_feeds
 from strand.plans.tables import read_table, table_path
@@ -73,18 +74,32 @@ def store_log_records(feed: DataFrame, table: str, folder: str) -> DataFrame:
     """Save every record of the packed log messages, producer retries left out, as the warehouse
     table ``table`` in ``folder``, and read it back. Its partition ``well_formed=true`` holds the
     parsed records, the other one malformed texts with their message's coordinates."""
-    records = ms.parse_log_records(ms.log_records(ms.without_retries(feed)))
+    records = lr.parse_log_records(ms.log_records(ms.without_retries(feed)))
     records.write.partitionBy("well_formed").option("path", folder).saveAsTable(table)
     return feed.sparkSession.read.schema(records.schema).parquet(folder)
 
 
-def log_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records and errors per service and minute from the packed log messages, without producer retries."""
-    folder = new_run_dir(spark, "log_service_report")
+def _stored_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    folder = new_run_dir(spark, job)
     table = "parsed_log_" + folder.rpartition("/")[2][:12]
     records = store_log_records(_feed(spark, data_dir, "log_feed"), table, folder)
-    spark.sql(f"DROP TABLE {table}")  # its files stay, and are what the report reads
-    return ms.service_report(records)
+    spark.sql(f"DROP TABLE {table}")  # its files stay, and are what the reports read
+    return records
+
+
+def log_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and errors per service and minute from the packed log messages, without producer retries."""
+    return lr.service_report(_stored_records(spark, data_dir, "log_service_report"))
+
+
+def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and latencies per service, path and 5 minutes, without producer retries."""
+    return lr.latency_report(_stored_records(spark, data_dir, "request_latency_report"))
+
+
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words of every 10 minutes of chat that rose most against the hour before."""
+    return ms.trending_words(_feed(spark, data_dir, "text_feed"))
 
 
 def consumer_group_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strand.plans.cells import user_profile_history
 from strand.plans.tables import table_path
-from strand.streaming import jobs
+from strand.streaming import jobs, tables
 from strand.workspace import new_run_dir, read_written
 
 WORD_COUNT_GROUP = "wc_audit"
@@ -80,12 +81,37 @@ SELECT row_key, string_split(v, ',') AS fields, msg_ts, topic, part_id, msg_offs
 def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed position reports upserted into a stored table: each terminal's newest valid one."""
     run = new_run_dir(spark, "stream_latest_reports")
-    q = jobs.run_latest_reports(
+    q = tables.run_latest_reports(
         spark, table_path(data_dir, "report_feed"), f"{run}/out", f"{run}/checkpoint", POSITION_TOPICS
     )
     q.awaitTermination()
     q.stop()
-    return jobs.latest_report_store(spark, f"{run}/out/latest").read()
+    return tables.latest_report_store(spark, f"{run}/out/latest").read()
+
+
+UPLINK_TOPICS = (*POSITION_TOPICS, "term_up_alarm")
+
+
+def stream_terminal_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle terminal was online, kept in a stored table that every streamed batch updates."""
+    run = new_run_dir(spark, "stream_terminal_sessions")
+    q = tables.run_terminal_sessions(
+        spark, table_path(data_dir, "report_feed"), f"{run}/out", f"{run}/checkpoint", UPLINK_TOPICS
+    )
+    q.awaitTermination()
+    q.stop()
+    return tables.session_store(spark, f"{run}/out/sessions").read()
+
+
+def stream_chat_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed chat messages, each with its sender's name and city as they were when it was written."""
+    run = new_run_dir(spark, "stream_chat_profiles")
+    q = tables.run_chat_profiles(
+        spark, table_path(data_dir, "text_feed"), user_profile_history(spark, data_dir), f"{run}/out", f"{run}/checkpoint"
+    )
+    q.awaitTermination()
+    q.stop()
+    return tables.read_chat_profiles(spark, f"{run}/out")
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

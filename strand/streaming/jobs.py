@@ -19,19 +19,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strand.functions.ranking import number_rows
 from strand.functions.text import format_second
 from strand.workspace import read_written, write_once
-from strand.operators.keyed_store import KeyedStore
 from strand.operators.messages import (
-    MESSAGE_ID,
     interval_message_stats,
     log_records,
     partition_offsets,
-    position_reports,
     word_counts,
 )
 from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, read_feed, stream_feed, stream_path
@@ -42,7 +38,7 @@ log = logging.getLogger(__name__)
 RECORDS = "topic STRING, part_id INT, msg_offset BIGINT, record_no INT, record STRING"
 
 
-def _start(
+def start_query(
     stream: DataFrame,
     fn: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -53,7 +49,7 @@ def _start(
     return writer.start()
 
 
-def _write_batch(df: DataFrame, root: str, kind: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, root: str, kind: str, batch_id: int, fmt: str = "parquet") -> None:
     target = f"{root}/{kind}/batch_id={batch_id}"
     w = df.write.mode("overwrite")
     if fmt == "text":
@@ -65,7 +61,7 @@ def _write_batch(df: DataFrame, root: str, kind: str, batch_id: int, fmt: str =
 KAFKA_PREFIX = "kafka://"
 
 
-def _source(
+def open_stream(
     spark: SparkSession,
     source: str,
     topics: Iterable[str] | None,
@@ -129,7 +125,7 @@ def run_word_count(
     batch over at least that many tasks, as parallel readers of a consumer group would.
     Returns the running query; call ``awaitTermination()`` and ``stop()`` on it.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger, group_id=group_id, readers=readers)
+    stream = open_stream(spark, source, topics, max_files_per_trigger, group_id=group_id, readers=readers)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -137,9 +133,9 @@ def run_word_count(
         df = _at_least(df, readers).persist()
         # The totals are observed while the outputs are written, so nothing is read again for them.
         words, messages = Observation(), Observation()
-        _write_batch(word_counts(df, seconds).observe(words, F.sum("n").alias("n")), out_root, "counts", batch_id)
+        write_batch(word_counts(df, seconds).observe(words, F.sum("n").alias("n")), out_root, "counts", batch_id)
         stats = interval_message_stats(df, seconds).observe(messages, F.sum("n_messages").alias("n"))
-        _write_batch(stats, out_root, "messages", batch_id)
+        write_batch(stats, out_root, "messages", batch_id)
         df.unpersist()
         audit = spark.range(1).select(
             F.lit(batch_id).cast("long").alias("batch"),
@@ -147,11 +143,11 @@ def run_word_count(
             F.lit(messages.get["n"] or 0).cast("long").alias("n_messages"),
             F.lit(words.get["n"] or 0).cast("long").alias("n_words"),
         )
-        _write_batch(audit.coalesce(1), out_root, "audit", batch_id)
+        write_batch(audit.coalesce(1), out_root, "audit", batch_id)
         written = spark.read.parquet(f"{out_root}/counts/batch_id={batch_id}")
         if interval_rows:
             print(f"-------- batch {batch_id} --------")
-            _write_batch(preview(written, interval_rows).orderBy("batch_start", F.desc("n")), out_root, "preview", batch_id)
+            write_batch(preview(written, interval_rows).orderBy("batch_start", F.desc("n")), out_root, "preview", batch_id)
             # The rows pass through the driver one file at a time.
             for r in spark.read.parquet(f"{out_root}/preview/batch_id={batch_id}").toLocalIterator():
                 print(f"|{r['batch_start']}|{r['word']}|{r['n']}|")
@@ -159,7 +155,7 @@ def run_word_count(
             print(f"-------- batch {batch_id} --------")
             written.orderBy(F.desc("n"), "batch_start", "word").show(console_rows, truncate=False)
 
-    return _start(stream, batch, checkpoint, trigger)
+    return start_query(stream, batch, checkpoint, trigger)
 
 
 def read_word_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -214,7 +210,7 @@ def run_word_count_by_arrival(
     ``counts/batch_id=N``; counts restart with every batch. Run it with
     ``trigger={"processingTime": "5 seconds"}`` for 5-second batches of a live feed.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger)
+    stream = open_stream(spark, source, topics, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
@@ -225,9 +221,9 @@ def run_word_count_by_arrival(
         counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).withColumn(
             "batch_time", F.current_timestamp()
         )
-        _write_batch(counts, out_root, "counts", batch_id)
+        write_batch(counts, out_root, "counts", batch_id)
 
-    return _start(stream, batch, checkpoint, trigger)
+    return start_query(stream, batch, checkpoint, trigger)
 
 
 def run_log_ingest(
@@ -246,18 +242,18 @@ def run_log_ingest(
     records are also written with their message coordinates to ``records/batch_id=N``
     (Parquet), which keeps records that hold line breaks whole.
     """
-    stream = _source(spark, source, topics, max_files_per_trigger)
+    stream = open_stream(spark, source, topics, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
             return
         records = log_records(df).persist()
-        _write_batch(records.select("record"), out_root, "text", batch_id, fmt="text")
+        write_batch(records.select("record"), out_root, "text", batch_id, fmt="text")
         if keep_index:
-            _write_batch(records, out_root, "records", batch_id)
+            write_batch(records, out_root, "records", batch_id)
         records.unpersist()
 
-    return _start(stream, batch, checkpoint, trigger)
+    return start_query(stream, batch, checkpoint, trigger)
 
 
 def run_group_consumer(
@@ -277,15 +273,15 @@ def run_group_consumer(
     """
     from strand.functions.text import decode_utf8
 
-    stream = _source(spark, source, topics, group_id=group_id).select(
+    stream = open_stream(spark, source, topics, group_id=group_id).select(
         "topic", "part_id", "msg_offset", decode_utf8(F.col("msg_value")).alias("msg_value")
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if not df.isEmpty():
-            _write_batch(df, f"{out_root}/{group_id}", "values", batch_id)
+            write_batch(df, f"{out_root}/{group_id}", "values", batch_id)
 
-    return _start(stream, batch, f"{checkpoint_root}/{group_id}", trigger)
+    return start_query(stream, batch, f"{checkpoint_root}/{group_id}", trigger)
 
 
 def run_publish_stream(
@@ -316,7 +312,7 @@ def run_publish_stream(
     from strand.sources.feeds import publish
     from strand.functions.text import utf8_bytes
 
-    stream = _source(spark, source, topics, max_files_per_trigger).where(F.col("msg_value").isNotNull())
+    stream = open_stream(spark, source, topics, max_files_per_trigger).where(F.col("msg_value").isNotNull())
 
     def batch(df: DataFrame, batch_id: int) -> None:
         base = _last_key(spark, out_root, batch_id - 1) if batch_id > 0 else 0
@@ -333,55 +329,14 @@ def run_publish_stream(
                 F.col("msg_offset").alias("source_offset"),
             )
             if bootstrap_servers is None:
-                _write_batch(out, out_root, "published", batch_id)
+                write_batch(out, out_root, "published", batch_id)
             else:
                 publish(out.drop("topic"), target_topic, bootstrap_servers=bootstrap_servers)
             last = base + keyed.count()
         ends = spark.createDataFrame([(int(last),)], "last_key BIGINT")
-        _write_batch(ends.coalesce(1), out_root, "keys", batch_id)
+        write_batch(ends.coalesce(1), out_root, "keys", batch_id)
 
-    return _start(stream, batch, checkpoint, trigger)
-
-
-LATEST_REPORT = T.StructType(
-    [T.StructField("row_key", T.StringType()), T.StructField("fields", T.ArrayType(T.StringType()))]
-    + [ENVELOPE[c] for c in ("msg_ts", "topic", "part_id", "msg_offset")]
-)
-
-
-def latest_report_store(spark: SparkSession, path: str, buckets: int = 64) -> KeyedStore:
-    """The table of every terminal's newest position report."""
-    return KeyedStore(spark, path, LATEST_REPORT, ("row_key",), ("msg_ts", "topic", "part_id", "msg_offset"), buckets)
-
-
-def run_latest_reports(
-    spark: SparkSession,
-    source: str,
-    out_root: str,
-    checkpoint: str,
-    topics: Iterable[str] | None = None,
-    buckets: int = 64,
-    trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Keep each terminal's newest valid position report in the table ``<out_root>/latest``.
-
-    Invalid reports are set aside by topic, partition and offset in ``invalid/batch_id=N``.
-    Late older reports, restarts and retried batches leave the same table.
-    """
-    stream = _source(spark, source, topics, max_files_per_trigger)
-    store = latest_report_store(spark, f"{out_root}/latest", buckets)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        reports = position_reports(df)
-        _write_batch(reports.where(~F.col("valid")).select(*MESSAGE_ID), out_root, "invalid", batch_id)
-        store.merge(reports.where("valid"), batch_id)
-
-    return _start(stream, batch, checkpoint, trigger)
-
-
-def read_invalid_reports(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_written(spark, f"{out_root}/invalid", "topic STRING, part_id INT, msg_offset BIGINT")
+    return start_query(stream, batch, checkpoint, trigger)
 
 
 def _last_key(spark: SparkSession, out_root: str, batch_id: int) -> int:
@@ -443,7 +398,7 @@ def run_to_table(
     folder to see only committed files.
     """
     create_record_table(spark, table, location)
-    records = log_records(_source(spark, source, topics, max_files_per_trigger))
+    records = log_records(open_stream(spark, source, topics, max_files_per_trigger))
     writer = (
         records.writeStream.format("parquet")
         .option("compression", "snappy")
@@ -473,7 +428,7 @@ def run_rate_limited(
     """
     trigger = trigger or {"processingTime": "0 seconds"}
     if source.startswith(KAFKA_PREFIX):
-        return _start(_source(spark, source, topics, max_messages_per_trigger=max_messages), each_batch, checkpoint, trigger)
+        return start_query(open_stream(spark, source, topics, max_messages_per_trigger=max_messages), each_batch, checkpoint, trigger)
     feed = read_feed(spark, source, topics)
 
     def batch(ranges: DataFrame, batch_id: int) -> None:
@@ -484,7 +439,7 @@ def run_rate_limited(
         near = feed.where((F.col("msg_offset") >= low) & (F.col("msg_offset") < high))
         each_batch(near.join(own, ["topic", "part_id"]).where(within).select(*feed.columns), batch_id)
 
-    return _start(stream_ranges(spark, partition_offsets(feed), max_messages), batch, checkpoint, trigger)
+    return start_query(stream_ranges(spark, partition_offsets(feed), max_messages), batch, checkpoint, trigger)
 
 
 def run_intake_report(
@@ -498,7 +453,7 @@ def run_intake_report(
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
-        _write_batch(ranges.coalesce(1), out_root, "batches", batch_id)
+        write_batch(ranges.coalesce(1), out_root, "batches", batch_id)
 
     return run_rate_limited(spark, source, batch, checkpoint, max_messages, topics)
 
@@ -538,20 +493,20 @@ def run_start_latest(
 
     if source.startswith(KAFKA_PREFIX):
         # Kafka resolves "latest" once at the first start and the checkpoint keeps it.
-        stream = _source(spark, source, topics, starting="latest").select(
+        stream = open_stream(spark, source, topics, starting="latest").select(
             "topic", "part_id", "msg_offset", decode_utf8(F.col("msg_value")).alias("msg_value")
         )
 
         def deliver(df: DataFrame, batch_id: int) -> None:
             if not df.isEmpty():
-                _write_batch(df, out_root, "messages", batch_id)
+                write_batch(df, out_root, "messages", batch_id)
 
-        return _start(stream, deliver, checkpoint, trigger)
+        return start_query(stream, deliver, checkpoint, trigger)
 
     starts_path = f"{checkpoint}-start-positions"
     ends = partition_offsets(read_feed(spark, source, topics))
     starts = write_once(ends.select("topic", "part_id", F.col("end_offset").alias("_start")), starts_path)
-    stream = _source(spark, source, topics)
+    stream = open_stream(spark, source, topics)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         # One start row per topic partition: bounded by the partition count, not the data.
@@ -563,6 +518,6 @@ def run_start_latest(
         )
         if out.isEmpty():
             return
-        _write_batch(out, out_root, "messages", batch_id)
+        write_batch(out, out_root, "messages", batch_id)
 
-    return _start(stream, batch, checkpoint, trigger)
+    return start_query(stream, batch, checkpoint, trigger)

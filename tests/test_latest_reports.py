@@ -9,7 +9,7 @@ import shutil
 import pytest
 
 from strand.sources.feeds import ENVELOPE
-from strand.streaming import jobs
+from strand.streaming import tables
 
 START = dt.datetime(2024, 3, 4, 9, 0, 0)
 
@@ -33,8 +33,8 @@ def feed(spark, tmp_path):
 
 def run(spark, folder, home):
     """Run the job in ``home`` on what is new; the store and each terminal's newest report."""
-    jobs.run_latest_reports(spark, folder, str(home / "out"), str(home / "ck"), buckets=4).awaitTermination()
-    store = jobs.latest_report_store(spark, str(home / "out" / "latest"), 4)
+    tables.run_latest_reports(spark, folder, str(home / "out"), str(home / "ck"), buckets=4).awaitTermination()
+    store = tables.latest_report_store(spark, str(home / "out" / "latest"), 4)
     return store, {r["row_key"]: int(r["fields"][5]) for r in store.read().collect()}
 
 
@@ -52,7 +52,7 @@ def test_invalid_reports_are_set_aside(spark, feed, tmp_path):
     bad = [None, b"", report(9) + b",", report(9) + b"\n", b" " + report(9), report(9, "1.5"), report(9, "١"), report(9)[:-2], b"\xff" + report(9)]
     folder = feed((b"a", 1, report(1)), *[(b"a", 50, v) for v in bad], (None, 60, report(60)))
     assert run(spark, folder, tmp_path)[1] == {"a": 1}
-    aside = jobs.read_invalid_reports(spark, str(tmp_path / "out")).collect()
+    aside = tables.read_invalid_reports(spark, str(tmp_path / "out")).collect()
     assert sorted(r["msg_offset"] for r in aside) == list(range(1, len(bad) + 2))
 
 
@@ -67,7 +67,7 @@ def test_retried_batch_leaves_the_same_table(spark, feed, tmp_path, written):
     # The state after a batch that broke off before the stream noted its end.
     for kind in {"nothing": [], "rows": ["rows"], "rows and version": ["rows", "versions"]}[written]:
         shutil.copytree(first / "out" / "latest" / kind / "batch=1", again / "out" / "latest" / kind / "batch=1")
-    store = jobs.latest_report_store(spark, str(again / "out" / "latest"), 4)
+    store = tables.latest_report_store(spark, str(again / "out" / "latest"), 4)
     assert store.read().count() == (3 if "version" in written else 2)
     assert run(spark, folder, again)[1] == want == {"a": 2, "b": 1, "c": 2}
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strand.operators import messages as ms
+from strand.operators.log_records import parse_log_records
 from strand.plans import feeds
 from strand.sources.feeds import ENVELOPE, read_feed
 from tests.conftest import normalized
@@ -75,6 +76,6 @@ def test_malformed_records(spark):
     bad = ["2024-02-30T00:00:00.000Z|E|s|r", "2024-03-04T24:00:00.000Z|E|s|r", "2024-03-04T09:00:00Z|E|s|r", "2024-03-04T09:00:00.000Z|E|s",
            "2024-03-04T09:00:00.000Z||s|r", "2024-03-04T09:00:00.000Z|E||r", " 2024-03-04T09:00:00.000Z|E|s|r", "٢024-03-04T09:00:00.000Z|E|s|r", "|"]
     records = spark.createDataFrame([(r,) for r in [*good, *bad, ""]], "record STRING")
-    found = ms.parse_log_records(records)
+    found = parse_log_records(records)
     assert {r["record"] for r in found.where("well_formed").collect()} == set(good)
     assert {r["record"] for r in found.where(~F.col("well_formed")).collect()} == set(bad)
