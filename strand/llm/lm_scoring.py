@@ -1,25 +1,26 @@
-"""Stupid-backoff language-model scores of documents, under counts from the same corpus.
-
-A word w after v scores ``c(v w) / c(v)``, and a document's first word ``c(w) / N``. A document's
-score is the mean logarithm over its words. Back-off is for pairs that were never counted; as the
-documents scored are those counted, each of their pairs has a count and none backs off.
-
-The logarithms add up to ``log c(v w)`` of every pair, less ``log c(w)`` of every word between the first
-and the last, less ``log N``. So a document's score is a join of its n-grams to one table of counts,
-summed by document. A pair that occurs once adds ``log 1 = 0``: it counts in full without a row there.
-
-The count table is partitioned by hash. Tasks count what they read before anything is shuffled
-and send n-grams as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurrences,
-fewer than ``2 / FREQUENT`` by that definition, are looked up where the documents are read, so that no
-partition gathers a document list that grows without bound.
-
-Words are runs of characters other than ASCII white space, with A-Z lower-cased. Words and pairs are
-known by 64-bit hashes of their own, whose lowest bit is set for pairs. Null texts and texts without words have no score. Repeated rows all count and score alike.
+"""Stupid-backoff language-model scores of documents, under counts from the rest of the corpus.
+
+A word after its context scores ``c(context word) / c(context)`` where the corpus has that n-gram, and
+``BACKOFF`` times its score after the context without its first word where it has not. Without
+context it scores ``c(word) / N``; a word found nowhere else counts as seen ``BACKOFF`` times. A document's own
+n-grams are left out of all counts, so its score says how well the other documents predict it.
+The score is the mean logarithm over its words. ``order`` is the length of the longest n-grams.
+
+Counts are looked up relationally. The count table is partitioned by hash. Documents are read in
+pools; each pool asks every partition once for the different n-grams that it has there, and
+gets their counts back in the same order. What is left of a pool between its question and its answers
+is its words as numbers. Tasks count what they read before anything is shuffled and send n-grams
+as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurrences, fewer than
+``order / FREQUENT`` by that definition, are known to all tasks, and n-grams that occur once have no row.
+
+Words are runs of characters other than ASCII white space, with A-Z lower-cased. N-grams are known by
+64-bit hashes, whose lowest bit is set for all but single words. Null texts and texts without words
+have no score. Repeated rows all count, also for each other, and score alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from strand.llm.common import Memo, read_documents
 from strand.workspace import new_run_dir
 
+ORDER = 2
+BACKOFF = 0.4
 FREQUENT = 2e-5
 # Words counted at a time in one task, and words looked up at a time, which takes twice the memory for each.
 POOL_WORDS = 1_000_000
@@ -60,22 +63,21 @@ def expand(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(turned.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
-def ngrams(texts: list[str], hashes: Memo, ends: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(n-gram, text) of every word and pair, and the number of words of each text.
-
-    Without ``ends``, the first and last words of texts with two words or more are left out; their pairs stay.
-    """
+def word_numbers(texts: list[str], hashes: Memo) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words in a row, and the number of words of each text."""
     words = [np.fromiter(map(hashes.__getitem__, t.encode("utf-8", "replace").lower().split()), np.uint64) for t in texts]
-    lengths, flat = np.array([len(w) for w in words], np.int64), np.concatenate(words)
-    doc = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-    same = doc[1:] == doc[:-1]
-    pairs = pair_hash(flat[:-1][same], flat[1:][same])
-    second = doc[1:][same]
-    if not ends:
-        place = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        inside = (place > 0) == (place + 1 < np.repeat(lengths, lengths))
-        flat, doc = flat[inside], doc[inside]
-    return np.concatenate([flat, pairs]), np.concatenate([doc, second]), lengths
+    return np.concatenate(words), np.array([len(w) for w in words], np.int64)
+
+
+def ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For n-grams of one word to ``order`` words, where they end and their hashes."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys = words
+    for n in range(1, order + 1):
+        if n > 1:
+            keys = np.append(np.uint64(0), pair_hash(keys[:-1], words[1:])) if len(words) else words
+        ends = np.flatnonzero(place >= n - 1)
+        yield ends, keys[ends]
 
 
 def partition_of(keys: np.ndarray, partitions: int) -> np.ndarray:
@@ -98,17 +100,18 @@ def pools(parts: Iterator[pd.DataFrame], words: int) -> Iterator[tuple[np.ndarra
         yield np.array(keys, np.int64), texts
 
 
-def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
-    """(key, n) of every word and of the pairs that occur more than once; all others occur once."""
+def count_ngrams(texts: DataFrame, partitions: int, order: int) -> DataFrame:
+    """(key, n) of every word and of the longer n-grams that occur more than once; all others occur once."""
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Memo(word_hash)
         for _, pool in pools(parts, POOL_WORDS):
-            keys, n = np.unique(ngrams(pool, hashes)[0], return_counts=True)
+            found = ngrams(*word_numbers(pool, hashes), order)
+            keys, n = np.unique(np.concatenate([keys for _, keys in found]), return_counts=True)
             where = partition_of(keys, partitions)
-            order = np.argsort(where, kind="stable")
-            ends = np.searchsorted(where[order], np.arange(partitions + 1))
-            keys, n = keys[order], n[order].astype(np.uint32)
+            by_partition = np.argsort(where, kind="stable")
+            ends = np.searchsorted(where[by_partition], np.arange(partitions + 1))
+            keys, n = keys[by_partition], n[by_partition].astype(np.uint32)
             rows = [(p, squeeze(keys[a:b]), squeeze(n[a:b])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
             yield pd.DataFrame(rows, columns=["p", "keys", "n"])
 
@@ -121,92 +124,108 @@ def count_ngrams(texts: DataFrame, partitions: int) -> DataFrame:
     return texts.mapInPandas(count, "p int, keys binary, n binary").groupBy("p").applyInPandas(add_up, "key long, n long")
 
 
-def terms(counts: DataFrame) -> DataFrame:
-    """(key, term): what each occurrence of a pair, or of a word inside a document, adds to its document."""
-    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
-    return counts.select("key", F.when(is_word, -F.log("n")).otherwise(F.log("n")).alias("term"))
-
-
-def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are known, and the value of each (0 for others)."""
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each key; 0 for those that are not known."""
     if not len(known):
-        return np.zeros(len(keys), bool), np.zeros(len(keys))
+        return np.zeros(len(keys), np.int64)
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    found = known[at] == keys
-    return found, np.where(found, values[at], 0.0)
-
-
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    return np.where(known[at] == keys, values[at], 0)
+
+
+def log_scores(words: np.ndarray, lengths: np.ndarray, order: int, n_total: int, count_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of its words' log scores for each text. ``count_of`` gives the corpus's counts of sorted n-grams."""
+    doc = np.repeat(np.arange(len(lengths)), lengths)
+    others = np.maximum(n_total - lengths, 1)[doc]
+    score, before = np.zeros(len(words)), None
+    grams = list(ngrams(words, lengths, order))
+    keys, at = np.unique(np.concatenate([keys for _, keys in grams]), return_inverse=True)
+    counts = count_of(keys)
+    for n, (ends, own) in enumerate(grams, 1):
+        at_n, at = at[: len(own)], at[len(own) :]
+        _, same, in_doc = np.unique(doc[ends] * len(keys) + at_n, return_inverse=True, return_counts=True)
+        left = np.zeros(len(words))
+        left[ends] = counts[at_n] - in_doc[same]
+        if n == 1:
+            score = np.log(np.maximum(left, BACKOFF)) - np.log(others)
+        else:
+            seen = ends[left[ends] > 0]
+            score[ends] += np.log(BACKOFF)
+            score[seen] = np.log(left[seen]) - np.log(before[seen - 1])
+        before = left
+    return np.bincount(doc, score, len(lengths))
+
+
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
     """(``id_col``, n_words, score) of every row of ``docs``, which should be read from a stored table."""
     named = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     chars = named.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = max(12, -(-chars // PARTITION_CHARS))
     folder = new_run_dir(docs.sparkSession, "ngram_counts")
-    count_ngrams(named.select("doc", "text"), partitions).write.parquet(folder)
+    count_ngrams(named.select("doc", "text"), partitions, order).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
     n_total = counts.filter(F.col("key").bitwiseAND(F.lit(1)) == 0).agg(F.sum("n")).first()[0] or 0
     common = F.col("n") > FREQUENT * n_total
-    hot = terms(counts.filter(common)).toPandas()
+    hot = counts.filter(common).toPandas()
     hot_keys = hot["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hot_keys)
-    hot_keys, hot_terms = hot_keys[order], hot["term"].to_numpy(float)[order]
+    by_key = np.argsort(hot_keys)
+    hot_keys, hot_counts = hot_keys[by_key], hot["n"].to_numpy(np.int64)[by_key]
 
-    def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each partition, a pool's n-grams to look up there with the places of their documents in the pool.
+    def rare(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(partition, places of its keys) for the keys that are not known to all tasks."""
+        at = np.flatnonzero(look_up(keys, hot_keys, hot_counts) == 0)
+        where = partition_of(keys[at], partitions)
+        at = at[np.argsort(where, kind="stable")]
+        ends = np.cumsum(np.bincount(where, minlength=partitions))
+        return ((p, part) for p, part in enumerate(np.split(at, ends[:-1])) if len(part))
 
-        One row of each pool has its documents, their sums so far and their lengths instead.
-        """
+    def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each partition, a pool's different n-grams there; one row of each pool has its documents instead."""
         hashes = Memo(word_hash)
         for number, (ids, pool) in enumerate(pools(parts, LOOKUP_WORDS)):
-            keys, doc, lengths = ngrams(pool, hashes, ends=False)
-            found, value = look_up(keys, hot_keys, hot_terms)
-            so_far = np.bincount(doc, value, len(ids))
+            words, lengths = word_numbers(pool, hashes)
+            keys = np.unique(np.concatenate([keys for _, keys in ngrams(words, lengths, order)]))
             seed = TaskContext.get().partitionId() << 32 | number
             name = xxhash.xxh64_intdigest(ids.tobytes(), seed) - 2**63
-            rows = [(name % partitions, name, squeeze(ids), None, None, squeeze(so_far), squeeze(lengths))]
-            keys, doc = keys[~found], doc[~found]
-            del found, value, so_far
-            where = partition_of(keys, partitions)
-            order = np.lexsort((keys, where))
-            keys, doc = keys[order], doc[order]
-            ends = np.searchsorted(where[order], np.arange(partitions + 1))
-            for p, (a, b) in enumerate(zip(ends, ends[1:])):
-                if b > a:
-                    own, at = np.unique(doc[a:b], return_inverse=True)
-                    rows.append((p, name, squeeze(own.astype(np.uint32)), squeeze(keys[a:b]), squeeze(at.astype(np.uint32)), None, None))
-            yield pd.DataFrame(rows, columns=["p", "pool", "docs", "keys", "at", "sums", "lengths"])
+            known, at = np.unique(words, return_inverse=True)
+            own = (name % partitions, name, squeeze(known), squeeze(at.astype(np.uint32)), squeeze(ids), squeeze(lengths)) if len(words) else None
+            rows = [(p, name, squeeze(keys[part]), None, None, None) for p, part in rare(keys)]
+            yield pd.DataFrame(rows + [own] * (own is not None), columns=["p", "pool", "keys", "words", "docs", "lengths"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = known["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        keys, values = keys[order], known["term"].to_numpy(float)[order]
-        asked = asked.drop(columns="p")
-        for row, (docs, wanted, at) in enumerate(zip(asked["docs"], asked["keys"], asked["at"])):
-            if wanted is not None:
-                value = look_up(expand(wanted, np.uint64), keys, values)[1]
-                asked.at[row, "sums"] = squeeze(np.bincount(expand(at, np.uint32), value, len(expand(docs, np.uint32))))
-        return asked.drop(columns=["keys", "at"])
+        by_key = np.argsort(keys)
+        keys, n = keys[by_key], known["n"].to_numpy(np.int64)[by_key]
+        for row, (wanted, words) in enumerate(zip(asked["keys"], asked["words"])):
+            if words is None:
+                found = np.maximum(look_up(expand(wanted, np.uint64), keys, n), 1)  # no row: it occurs once
+                asked.at[row, "keys"] = squeeze(found.astype(np.uint32))
+        return asked
 
     def add_up(pool: pd.DataFrame) -> pd.DataFrame:
-        whole = pool["lengths"].notna()
+        whole = pool["words"].notna()
         if whole.sum() != 1:
             raise ValueError("the documents came in another order when a lost task ran again; store them first")
-        ids, sums, lengths = pool.loc[whole, ["docs", "sums", "lengths"]].iloc[0]
-        total = expand(sums, float).copy()
-        for docs, sums in zip(pool.loc[~whole, "docs"], pool.loc[~whole, "sums"]):
-            total[expand(docs, np.uint32)] += expand(sums, float)
-        n_words = expand(lengths, np.int64)
-        # The only word of a document is its first one, so its count is not divided by but multiplied.
-        total = np.where(n_words == 1, -total, total) - np.log(max(n_total, 1))
-        return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": n_words})
+        known, at, ids, lengths = pool.loc[whole, ["keys", "words", "docs", "lengths"]].iloc[0]
+        answers = dict(zip(pool.loc[~whole, "p"], pool.loc[~whole, "keys"]))
+
+        def count_of(keys: np.ndarray) -> np.ndarray:
+            found = look_up(keys, hot_keys, hot_counts)
+            for p, part in rare(keys):
+                found[part] = expand(answers[p], np.uint32)
+            return found
+
+        lengths = expand(lengths, np.int64)
+        total = log_scores(expand(known, np.uint64)[expand(at, np.uint32)], lengths, order, n_total, count_of)
+        return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": lengths})
 
     @F.pandas_udf("int")
     def partition(keys: pd.Series) -> pd.Series:
         return pd.Series(partition_of(keys.to_numpy(np.int64).view(np.uint64), partitions), dtype="int32")
 
-    asked = named.select("doc", "text").mapInPandas(ask, "p int, pool long, docs binary, keys binary, at binary, sums binary, lengths binary")
-    rare = terms(counts.filter(~common)).select("key", "term", partition("key").alias("p"))
-    answered = asked.groupBy("p").cogroup(rare.groupBy("p")).applyInPandas(answer, "pool long, docs binary, sums binary, lengths binary")
+    row = "p int, pool long, keys binary, words binary, docs binary, lengths binary"
+    asked = named.select("doc", "text").mapInPandas(ask, row)
+    others = counts.filter(~common).select("key", "n", partition("key").alias("p"))
+    answered = asked.groupBy("p").cogroup(others.groupBy("p")).applyInPandas(answer, row)
     summed = answered.groupBy("pool").applyInPandas(add_up, "doc long, total double, n_words long")
     by_doc = summed.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
     # Rows that repeat id and text share one sum, so their mean is each one's own.
@@ -216,5 +235,5 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean log score of every document's words under the whole corpus."""
+    """The mean log score of every document's words under all other documents."""
     return score(read_documents(spark, data_dir))
