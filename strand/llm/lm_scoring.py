@@ -14,7 +14,9 @@ as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurren
 ``order / FREQUENT`` by that definition, are known to all tasks, and n-grams that occur once have no row.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. N-grams are known by
-64-bit hashes, whose lowest bit is set for all but single words. Null texts and texts without words
+their partition and 48 bits of a hash, the last of which is set for all but single words. Partitions
+keep their size as the corpus grows, and so does the chance that two n-grams share a count, about one in
+500 million. Null texts and texts without words
 have no score. Repeated rows all count, also for each other, and score alike.
 """
 
@@ -54,7 +56,7 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Compressed with all first bytes first, as sorted keys differ in their last bytes only."""
+    """Compressed with all first bytes first, as many of those are alike."""
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T))
 
 
@@ -84,6 +86,19 @@ def partition_of(keys: np.ndarray, partitions: int) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(33)).astype(np.int64) % partitions
 
 
+def short(keys: np.ndarray) -> np.ndarray:
+    """What tells n-grams of one partition apart; in the order of ``keys``, but for a few."""
+    return keys >> np.uint64(16) & ~np.uint64(1) | keys & np.uint64(1)
+
+
+def squeeze_sorted(keys: np.ndarray) -> bytes:
+    return squeeze(np.diff(keys, prepend=np.uint64(0)))
+
+
+def expand_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(expand(data, np.uint64), dtype=np.uint64)
+
+
 def pools(parts: Iterator[pd.DataFrame], words: int) -> Iterator[tuple[np.ndarray, list[str]]]:
     """(keys, texts) of about so many words at a time."""
     keys, texts, chars = [], [], 0
@@ -101,7 +116,7 @@ def pools(parts: Iterator[pd.DataFrame], words: int) -> Iterator[tuple[np.ndarra
 
 
 def count_ngrams(texts: DataFrame, partitions: int, order: int) -> DataFrame:
-    """(key, n) of every word and of the longer n-grams that occur more than once; all others occur once."""
+    """(p, key, n) of every word and of the longer n-grams that occur more than once; all others occur once."""
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Memo(word_hash)
@@ -112,16 +127,16 @@ def count_ngrams(texts: DataFrame, partitions: int, order: int) -> DataFrame:
             by_partition = np.argsort(where, kind="stable")
             ends = np.searchsorted(where[by_partition], np.arange(partitions + 1))
             keys, n = keys[by_partition], n[by_partition].astype(np.uint32)
-            rows = [(p, squeeze(keys[a:b]), squeeze(n[a:b])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            rows = [(p, squeeze_sorted(short(keys[a:b])), squeeze(n[a:b])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
             yield pd.DataFrame(rows, columns=["p", "keys", "n"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([expand(k, np.uint64) for k in rows["keys"]]), return_inverse=True)
+        keys, at = np.unique(np.concatenate([expand_sorted(k) for k in rows["keys"]]), return_inverse=True)
         n = np.bincount(at, np.concatenate([expand(k, np.uint32) for k in rows["n"]]), len(keys)).astype(np.int64)
         kept = (keys & np.uint64(1) == 0) | (n > 1)
-        return pd.DataFrame({"key": keys[kept].view(np.int64), "n": n[kept]})
+        return pd.DataFrame({"p": rows["p"].iloc[0], "key": keys[kept].view(np.int64), "n": n[kept]})
 
-    return texts.mapInPandas(count, "p int, keys binary, n binary").groupBy("p").applyInPandas(add_up, "key long, n long")
+    return texts.mapInPandas(count, "p int, keys binary, n binary").groupBy("p").applyInPandas(add_up, "p int, key long, n long")
 
 
 def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -166,13 +181,18 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
     n_total = counts.filter(F.col("key").bitwiseAND(F.lit(1)) == 0).agg(F.sum("n")).first()[0] or 0
     common = F.col("n") > FREQUENT * n_total
     hot = counts.filter(common).toPandas()
-    hot_keys = hot["key"].to_numpy(np.int64).view(np.uint64)
+    everywhere = lambda p, keys: keys ^ p.astype(np.uint64) * MIX  # apart over all partitions
+    hot_keys = everywhere(hot["p"].to_numpy(np.int64), hot["key"].to_numpy(np.int64).view(np.uint64))
     by_key = np.argsort(hot_keys)
     hot_keys, hot_counts = hot_keys[by_key], hot["n"].to_numpy(np.int64)[by_key]
 
-    def rare(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(partition, places of its keys) for the keys that are not known to all tasks."""
-        at = np.flatnonzero(look_up(keys, hot_keys, hot_counts) == 0)
+    def known_count(keys: np.ndarray) -> np.ndarray:
+        """The counts of the n-grams that are known to all tasks; 0 for others."""
+        return look_up(everywhere(partition_of(keys, partitions), short(keys)), hot_keys, hot_counts)
+
+    def rare(keys: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(partition, places of its keys) for the keys without a known count."""
+        at = np.flatnonzero(known == 0)
         where = partition_of(keys[at], partitions)
         at = at[np.argsort(where, kind="stable")]
         ends = np.cumsum(np.bincount(where, minlength=partitions))
@@ -187,8 +207,8 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
             seed = TaskContext.get().partitionId() << 32 | number
             name = xxhash.xxh64_intdigest(ids.tobytes(), seed) - 2**63
             known, at = np.unique(words, return_inverse=True)
-            own = (name % partitions, name, squeeze(known), squeeze(at.astype(np.uint32)), squeeze(ids), squeeze(lengths)) if len(words) else None
-            rows = [(p, name, squeeze(keys[part]), None, None, None) for p, part in rare(keys)]
+            own = (name % partitions, name, squeeze_sorted(known), squeeze(at.astype(np.uint32)), squeeze(ids), squeeze(lengths)) if len(words) else None
+            rows = [(p, name, squeeze_sorted(short(keys[part])), None, None, None) for p, part in rare(keys, known_count(keys))]
             yield pd.DataFrame(rows + [own] * (own is not None), columns=["p", "pool", "keys", "words", "docs", "lengths"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -197,7 +217,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
         keys, n = keys[by_key], known["n"].to_numpy(np.int64)[by_key]
         for row, (wanted, words) in enumerate(zip(asked["keys"], asked["words"])):
             if words is None:
-                found = np.maximum(look_up(expand(wanted, np.uint64), keys, n), 1)  # no row: it occurs once
+                found = np.maximum(look_up(expand_sorted(wanted), keys, n), 1)  # no row: it occurs once
                 asked.at[row, "keys"] = squeeze(found.astype(np.uint32))
         return asked
 
@@ -209,22 +229,18 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
         answers = dict(zip(pool.loc[~whole, "p"], pool.loc[~whole, "keys"]))
 
         def count_of(keys: np.ndarray) -> np.ndarray:
-            found = look_up(keys, hot_keys, hot_counts)
-            for p, part in rare(keys):
+            found = known_count(keys)
+            for p, part in rare(keys, found):
                 found[part] = expand(answers[p], np.uint32)
             return found
 
         lengths = expand(lengths, np.int64)
-        total = log_scores(expand(known, np.uint64)[expand(at, np.uint32)], lengths, order, n_total, count_of)
+        total = log_scores(expand_sorted(known)[expand(at, np.uint32)], lengths, order, n_total, count_of)
         return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": lengths})
 
-    @F.pandas_udf("int")
-    def partition(keys: pd.Series) -> pd.Series:
-        return pd.Series(partition_of(keys.to_numpy(np.int64).view(np.uint64), partitions), dtype="int32")
-
     row = "p int, pool long, keys binary, words binary, docs binary, lengths binary"
     asked = named.select("doc", "text").mapInPandas(ask, row)
-    others = counts.filter(~common).select("key", "n", partition("key").alias("p"))
+    others = counts.filter(~common)
     answered = asked.groupBy("p").cogroup(others.groupBy("p")).applyInPandas(answer, row)
     summed = answered.groupBy("pool").applyInPandas(add_up, "doc long, total double, n_words long")
     by_doc = summed.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total"))
