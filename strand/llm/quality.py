@@ -1,8 +1,11 @@
 """Quality rules as a short-circuit cascade, in DataFrame functions only.
 
-A document is rejected by the first rule that holds for it, and later rules are not evaluated.
-The order does not change which documents are kept, only what that costs: every rule is run on
-a sample first, and rules that reject the most for each second come first.
+A document is rejected once any rule holds for it, and further rules are not evaluated. The order
+does not change which documents are kept, only what that costs. Every rule is first run on a
+sample of documents that pass the base rule, as often as it takes for its own cost to stand out from
+that of running a job, and rules that reject the most for each second come first. Rejected
+documents name the first rule that holds in the order in which rules are declared, so the
+result does not depend on any measured time.
 
 Words are runs of characters other than ASCII white space. Null and empty texts have none and
 fail the base rule. Each row is judged by its text alone.
@@ -11,6 +14,7 @@ fail the base rule. Each row is judged by its text alone.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,8 @@ SPACES = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SAMPLE_DOCS = 2_000
+# A rule is run on its sample so many times in one job.
+REPEATS = 30
 
 # Each rule says when a document is poor, from the text and the counts of ``with_counts``.
 RULES = {
@@ -73,40 +79,46 @@ def base_failed() -> Column:
 
 
 def order_rules(counted: DataFrame, rules: dict[str, str] = RULES, sample_docs: int = SAMPLE_DOCS) -> list[str]:
-    """The names of the rules by rejected documents per second on about ``sample_docs`` documents."""
+    """The names of the rules by rejected documents per second, on about ``sample_docs`` documents."""
     share = min(1.0, sample_docs / max(1, counted.count()))
-    sample = cut_lineage(counted.drop("row").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    sample = counted.drop("row").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Stored before it is filtered: Spark would otherwise copy the counts' whole computation into the filter.
+    sample = cut_lineage(sample).filter(~base_failed())
+    repeated = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
 
     def run(condition: str) -> tuple[float, int]:
-        best = float("inf")
-        for _ in range(2):
+        times = []
+        for _ in range(3):
             began = time.perf_counter()
-            rejected = sample.filter(condition).count()
-            best = min(best, time.perf_counter() - began)
-        return best, rejected
+            # A count over all repeats; as a filter, Spark would evaluate the rule once for each document.
+            rejected = repeated.agg(F.count_if(F.expr(condition))).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
 
-    idle, _ = run("n_words < 0")
+    idle, _ = run("again < 0")
     worth = {}
     for name, condition in rules.items():
         seconds, rejected = run(condition)
-        worth[name] = rejected / max(seconds - idle, 1e-4)
+        worth[name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda name: -worth[name])
 
 
-def first_rejection(order: list[str], rules: dict[str, str] = RULES) -> Column:
-    """The name of the first rule that holds, or null."""
-    cascade = F
+def first_rejection(order: Iterable[str], rules: dict[str, str] = RULES) -> Column:
+    """The name of the first rule that holds, or null; later ones are not evaluated."""
+    cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for name in order:
         cascade = cascade.when(F.expr(rules[name]), F.lit(name))
-    return cascade.otherwise(F.lit(None).cast("string")) if order else F.lit(None).cast("string")
+    return cascade
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: dict[str, str] = RULES) -> DataFrame:
     """The columns of ``with_counts`` with base_failed, rejected_by and kept."""
     counted = with_counts(docs, text_col)
     order = order_rules(counted, rules)
-    rejected_by = F.when(base_failed(), F.lit("base")).otherwise(first_rejection(order, rules))
-    return counted.withColumn("rejected_by", rejected_by).withColumn("base_failed", base_failed()).withColumn("kept", F.col("rejected_by").isNull())
+    judged = counted.withColumn("base_failed", base_failed())
+    judged = judged.withColumn("kept", ~F.col("base_failed") & first_rejection(order, rules).isNull())
+    named = F.when(F.col("base_failed"), "base").when(~F.col("kept"), first_rejection(rules, rules))
+    return judged.withColumn("rejected_by", named)
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,30 @@ def test_order_changes_no_verdict(spark):
         for order in (names, names[::-1], quality.order_rules(docs))
     ]
     assert verdicts[0] == verdicts[1] == verdicts[2] and len(set(verdicts[0])) == 2
+
+
+def test_costly_rules_come_after_cheap_ones_that_reject_as_much(spark):
+    docs = quality.with_counts(spark.createDataFrame([(" ".join(f"w{i * j}" for i in range(400)),) for j in range(1, 300)], "text string"))
+    rules = {
+        "rejects nothing": "n_words < 0",
+        "costly": "regexp_count(text, '[0-4]') >= 0",
+        "cheap": "n_words > 0",
+    }
+    for _ in range(3):
+        assert quality.order_rules(docs, rules) == ["cheap", "costly", "rejects nothing"]
+
+
+def test_kept_and_reasons_match_plain_python(spark):
+    """Each rule stated anew; the reason is the first declared rule that holds."""
+    docs = spark.createDataFrame([(t,) for t in TEXTS + [None, ""]], "text string")
+    for r in quality.judge(docs).collect():
+        text = r["text"]
+        n_words, word_chars, symbols, duplicates, _, base_failed = counts(text)
+        letters, capitals = sum(c.isalpha() for c in text), sum(c.isupper() for c in text)
+        holds = [
+            symbols > 0.1 * n_words, word_chars < 2.5 * n_words or word_chars > 12 * n_words,
+            duplicates >= 3 and 2 * duplicates > text.count("\n") + 1, 2 * capitals > letters,
+            2 * text.count("!") > n_words, 4 * letters < 2 * word_chars,
+        ]
+        reasons = ["base"] * base_failed + [name for name, bad in zip(quality.RULES, holds) if bad] + [None]
+        assert (r["rejected_by"], r["kept"]) == (reasons[0], reasons[0] is None)
