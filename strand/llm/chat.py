@@ -1,6 +1,7 @@
 """Conversations cut into training windows of a token budget, in DataFrame functions only.
 
-Prefix sums of the turns' tokens cut a conversation into spans of whole turns. Every window
+Running sums of the turns' tokens cut a conversation into spans of whole turns, each filled up to
+the budget. A reply stays with the turn before it where both fit one window. Every window
 holds the system turn if the conversation opens with one, some turns of the span before as
 history, and its own span. The loss mask covers the assistant's texts of the own span alone, so
 each counts once however often it is repeated as history.
@@ -9,7 +10,8 @@ A turn is written ``<|turn|>role<|text|>text<|end|>``. Control strings inside ro
 get a backslash after their bracket, which ``unescape`` takes out again.
 
 Turns follow the column ``turn``, ties by role and text. Null roles and texts are empty. A turn
-larger than the budget has a window of its own that exceeds it.
+larger than the budget has a window of its own that exceeds it. After every ``BLOCK`` turns of a
+conversation a new span begins, so that no more of them are gathered at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 BUDGET = 1024
 HISTORY = 256
+BLOCK = 1024
 
 
 def escape(text: Column) -> Column:
@@ -34,8 +37,27 @@ def unescape(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """A token for every four characters begun."""
-    return F.ceil(F.length(text) / 4)
+    """A token for every four characters, and one for every two bytes that characters take beyond
+    their first, as tokenizers cut scripts other than the Latin one into more pieces."""
+    return F.ceil(F.length(text) / 4 + (F.octet_length(text) - F.length(text)) / 2)
+
+
+def fill_spans(turns: DataFrame) -> DataFrame:
+    """``turns`` with ``span``, which rises where a new span begins. They have conv_id, block, place,
+    ``own`` (tokens), ``need`` (tokens that must fit as well for it to begin here) and ``room``."""
+    rest = [c for c in turns.columns if c not in ("conv_id", "block")]
+    start = F.struct(F.lit(0).cast("long").alias("used"), F.lit(0).alias("span"), F.array().cast("array<int>").alias("spans"))
+
+    def add(state: Column, turn: Column) -> Column:
+        full = (state["used"] > 0) & (state["used"] + turn["need"] > turn["room"])
+        span = state["span"] + full.cast("int")
+        used = F.when(full, turn["own"]).otherwise(state["used"] + turn["own"])
+        return F.struct(used.alias("used"), span.alias("span"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    blocks = turns.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("place", *[c for c in rest if c != "place"]))).alias("t"))
+    spans = F.aggregate("t", start, add, lambda state: state["spans"])
+    each = blocks.select("conv_id", "block", F.explode(F.arrays_zip(F.col("t"), spans.alias("span"))).alias("x"))
+    return each.select("conv_id", "block", "x.t.*", "x.span")
 
 
 def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens=estimated_tokens) -> DataFrame:
@@ -51,14 +73,20 @@ def windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, toke
     order = talk.orderBy("turn", "role", "text").rowsBetween(W.unboundedPreceding, 0)
     own = own.withColumn("place", F.row_number().over(talk.orderBy("turn", "role", "text"))).withColumn("upto", F.sum("tokens").over(order))
     own = own.withColumn("system", (F.col("place") == 1) & (F.col("role") == "system")).drop("text", "turn")
-    # A span's turns begin within ``room`` tokens, so with the longest turn it still fits.
     fixed = F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(talk)
-    own = own.withColumn("room", F.greatest(F.lit(1), budget - history - fixed - F.max("tokens").over(talk)))
-    whole = F.max("upto").over(talk) <= budget
-    own = own.withColumn("slot", F.when(whole, 0).otherwise(F.floor((F.col("upto") - F.col("tokens")) / F.col("room"))))
-    own = own.withColumn("window", F.dense_rank().over(talk.orderBy("slot")))
+    own = own.withColumn("left", budget - fixed)  # for all but the system turn
+    own = own.withColumn("room", F.greatest(F.lit(1), F.col("left") - history)).withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
+    after = talk.orderBy("place")
+    with_reply = F.col("own") + F.lead("own").over(after)
+    waits = (F.col("role") != "assistant") & (F.lead("role").over(after) == "assistant") & (with_reply <= F.col("room"))
+    own = own.withColumn("need", F.when(waits, with_reply).otherwise(F.col("own"))).withColumn("whole", F.max("upto").over(talk) <= budget)
+    own = fill_spans(own.withColumn("block", F.floor((F.col("place") - 1) / BLOCK)))
+    own = own.withColumn("window", F.when(F.col("whole"), 1).otherwise(F.dense_rank().over(talk.orderBy("block", "span"))))
     own = own.withColumn("windows", F.max("window").over(talk)).withColumn("span_end", F.max("upto").over(W.partitionBy("conv_id", "window")))
-    recent = F.col("span_end") - F.col("upto") + F.col("tokens") <= history
+    # History takes what the next window's own span leaves of the budget.
+    own = own.withColumn("taken", F.sum("own").over(W.partitionBy("conv_id", "window")))
+    own = own.withColumn("next_taken", F.max("taken").over(talk.orderBy("window").rangeBetween(1, 1)))
+    recent = F.col("span_end") - F.col("upto") + F.col("tokens") <= F.least(F.lit(history), F.col("left") - F.col("next_taken"))
     used = (
         F.when(F.col("system"), F.sequence("window", "windows"))
         .when(recent & (F.col("window") < F.col("windows")), F.array("window", F.col("window") + 1))

@@ -44,6 +44,32 @@ def test_windows_keep_the_budget_and_the_system_turn(spark):
     assert any(w["formatted"][: w["fresh"]].count("<|turn|>") > 1 for w in made)
 
 
+def test_spans_are_filled_and_replies_stay_with_their_question(spark):
+    """One long turn must not part the others, and no reply is learnt without a question that fits beside it."""
+    sizes = [100, 120, 780, 200, 90, 400, 300, 300, 60, 500, 20, 700, 10, 10, 950, 30, 40, 50]
+    rows = [(1, i, ("user", "assistant")[i % 2], f"{i:02}" + "x" * (4 * n - 2)) for i, n in enumerate(sizes)]
+    made = sorted(chat.windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect(), key=lambda w: w["window"])
+    spans = [[int(t[:2]) for t in w["formatted"][w["fresh"] :].split("<|text|>")[1:]] for w in made]
+    assert [i for span in spans for i in span] == list(range(len(sizes)))
+    room = chat.BUDGET - chat.HISTORY
+    cost = lambda i: -(-(len(rows[i][2]) + len(rows[i][3]) + len(chat.TURN + chat.TEXT + chat.END)) // 4)
+    for span in spans:
+        if span[0] % 2:  # opens with a reply
+            assert cost(span[0] - 1) + cost(span[0]) > room
+    for a, b in zip(spans, spans[1:]):  # no two neighbours would fit one window
+        assert sum(map(cost, a + b)) > room
+    assert all(len(w["formatted"]) <= 4 * chat.BUDGET for w in made)
+
+
+def test_long_conversations_are_cut_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK", 10)
+    rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(95)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat.digest(chat.windows(turns, 100, 20)).first()
+    said = "".join(f"{r}\n{t}\n" for _, _, r, t in rows)
+    assert (found["n_turns"], found["turns_sha256"]) == (95, hashlib.sha256(said.encode()).hexdigest())
+
+
 def test_escaping_is_reversible_and_hides_control_strings(spark):
     texts = [r[3] for r in made_up_turns() if r[3]]
     df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("e", chat.escape(F.col("t")))
