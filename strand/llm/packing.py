@@ -27,7 +27,8 @@ ROW_TOKENS = 4096
 POOL_TOKENS = 4_000_000
 # Characters encoded at a time; a longer text is encoded on its own.
 ENCODE_CHARS = 8_000_000
-# ids and positions: little-endian unsigned 16-bit numbers, one for each place in the row.
+# ids and positions: little-endian unsigned numbers, one for each place in the row. ids have as many
+# bytes as asked for, positions 2, or 4 in rows of more than 65,536 tokens.
 PACKED = ("ids binary, positions binary, cumulative_lengths array<int>, "
           "segments array<struct<doc_id: {id_type}, first_token: int>>, n_tokens int")
 
@@ -79,12 +80,16 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return rows
 
 
-def pack_pool(ids: list, tokens: list[np.ndarray], capacity: int, pad: int) -> pd.DataFrame:
+def unsigned(n_bytes: int) -> np.dtype:
+    return np.dtype(f"<u{n_bytes}")
+
+
+def pack_pool(ids: list, tokens: list[np.ndarray], capacity: int, pad: int, id_bytes: int = 2) -> pd.DataFrame:
     parts = [(i, start) for i, t in enumerate(tokens) for start in range(0, len(t), capacity)]
     lengths = np.array([min(capacity, len(tokens[i]) - start) for i, start in parts], np.int64)
     out = []
     for row in best_fit(lengths, capacity):
-        matrix, positions = np.full(capacity, pad, "<u2"), np.zeros(capacity, "<u2")
+        matrix, positions = np.full(capacity, pad, unsigned(id_bytes)), np.zeros(capacity, unsigned(2 if capacity <= 65_536 else 4))
         ends = np.append(0, np.cumsum(lengths[row]))
         for part, a, b in zip(row, ends, ends[1:]):
             i, start = parts[part]
@@ -104,8 +109,9 @@ def text_groups(parts: Iterator[pd.DataFrame], chars: int = ENCODE_CHARS) -> Ite
 
 
 def pack(docs: DataFrame, make_encoder: Callable[[], Callable[[list[str]], list[np.ndarray]]], id_col: str = "doc_id", text_col: str = "text",
-         row_tokens: int = ROW_TOKENS, pad: int = 0, pool_tokens: int = POOL_TOKENS) -> DataFrame:
-    """Packed rows of the texts' token ids (below 65,536), encoded where they are packed.
+         row_tokens: int = ROW_TOKENS, pad: int = 0, pool_tokens: int = POOL_TOKENS, id_bytes: int = 2) -> DataFrame:
+    """Packed rows of the texts' token ids, encoded where they are packed. Vocabularies of more than
+    65,536 tokens need 4 ``id_bytes``.
 
     ``make_encoder`` is called once in each task and returns the function from texts to their ids.
     ``positions`` restart at 0 with every segment; ``cumulative_lengths`` has each segment's
@@ -117,27 +123,27 @@ def pack(docs: DataFrame, make_encoder: Callable[[], Callable[[list[str]], list[
         for names, texts in text_groups(parts):
             for i, own in zip(names, encode(texts)):
                 if len(own):
-                    if own.max() > 65_535:
-                        raise ValueError("token ids above 65,535 do not fit 16 bits")
+                    if own.max() >= 256**id_bytes:
+                        raise ValueError(f"token id {own.max()} does not fit {id_bytes} bytes")
                     ids.append(i)
-                    tokens.append(own.astype("<u2"))
+                    tokens.append(own.astype(unsigned(id_bytes)))
                     held += len(own)
                 if held >= pool_tokens:
-                    yield pack_pool(ids, tokens, row_tokens, pad)
+                    yield pack_pool(ids, tokens, row_tokens, pad, id_bytes)
                     ids, tokens, held = [], [], 0
         if ids:
-            yield pack_pool(ids, tokens, row_tokens, pad)
+            yield pack_pool(ids, tokens, row_tokens, pad, id_bytes)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInPandas(run, PACKED.format(id_type=id_type))
 
 
-def unpack(packed: DataFrame) -> DataFrame:
+def unpack(packed: DataFrame, id_bytes: int = 2) -> DataFrame:
     """(doc_id, first_token, ids) of every segment: the pieces of the documents' token ids."""
 
     @F.pandas_udf("array<array<int>>")
     def cut(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([np.split(np.frombuffer(row, "<u2").astype(np.int32), e[1:])[:-1] for row, e in zip(ids, ends)])
+        return pd.Series([np.split(np.frombuffer(row, unsigned(id_bytes)).astype(np.int32), e[1:])[:-1] for row, e in zip(ids, ends)])
 
     pairs = F.arrays_zip("segments", cut("ids", "cumulative_lengths").alias("ids"))
     return packed.select(F.explode(pairs).alias("s")).select("s.segments.doc_id", "s.segments.first_token", "s.ids")

@@ -39,6 +39,15 @@ def test_layout_of_a_row(odd_docs):
             assert positions[a:b].tolist() == list(range(b - a))
 
 
+def test_long_rows_and_large_vocabularies(spark):
+    docs = spark.createDataFrame([(1, 70_000), (2, 5)], "doc_id long, text int").selectExpr("doc_id", "CAST(text AS STRING) AS text")
+    encoder = lambda: lambda texts: [np.arange(int(t)) + 100_000 for t in texts]
+    r = packing.pack(docs, encoder, row_tokens=80_000, id_bytes=4).first()
+    assert np.frombuffer(r["positions"], "<u4")[69_999] == 69_999 and np.frombuffer(r["ids"], "<u4")[69_999] == 169_999
+    parts = packing.unpack(packing.pack(docs, encoder, row_tokens=80_000, id_bytes=4), 4).collect()
+    assert {p["doc_id"]: len(p["ids"]) for p in parts} == {1: 70_000, 2: 5}
+
+
 def test_best_fit_matches_a_plain_scan():
     rng = np.random.default_rng(7)
     for capacity in (1, 10, 63, 64, 100):
