@@ -8,8 +8,8 @@ The score is the mean logarithm over its words. ``order`` is the length of the l
 
 Counts are looked up relationally. The count table is partitioned by hash. Documents are read in
 pools; each pool asks every partition once for the different n-grams that it has there, and
-gets their counts back in the same order. What is left of a pool between its question and its answers
-is its words as numbers. Tasks count what they read before anything is shuffled and send n-grams
+gets their counts back in the same order. Between its questions and their answers a pool is kept as
+compressed text. Tasks count what they read before anything is shuffled and send n-grams
 as compressed arrays. N-grams with more than ``FREQUENT`` of all words' occurrences, fewer than
 ``order / FREQUENT`` by that definition, are known to all tasks, and n-grams that occur once have no row.
 
@@ -206,26 +206,27 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
             keys = np.unique(np.concatenate([keys for _, keys in ngrams(words, lengths, order)]))
             seed = TaskContext.get().partitionId() << 32 | number
             name = xxhash.xxh64_intdigest(ids.tobytes(), seed) - 2**63
-            known, at = np.unique(words, return_inverse=True)
-            own = (name % partitions, name, squeeze_sorted(known), squeeze(at.astype(np.uint32)), squeeze(ids), squeeze(lengths)) if len(words) else None
+            text = zstandard.ZstdCompressor(level=3).compress(" ".join(pool).encode("utf-8", "replace"))
+            own = (name % partitions, name, None, text, squeeze(ids), squeeze(lengths)) if len(words) else None
             rows = [(p, name, squeeze_sorted(short(keys[part])), None, None, None) for p, part in rare(keys, known_count(keys))]
-            yield pd.DataFrame(rows + [own] * (own is not None), columns=["p", "pool", "keys", "words", "docs", "lengths"])
+            yield pd.DataFrame(rows + [own] * (own is not None), columns=["p", "pool", "keys", "text", "docs", "lengths"])
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = known["key"].to_numpy(np.int64).view(np.uint64)
         by_key = np.argsort(keys)
         keys, n = keys[by_key], known["n"].to_numpy(np.int64)[by_key]
-        for row, (wanted, words) in enumerate(zip(asked["keys"], asked["words"])):
-            if words is None:
+        for row, wanted in enumerate(asked["keys"]):
+            if wanted is not None:
                 found = np.maximum(look_up(expand_sorted(wanted), keys, n), 1)  # no row: it occurs once
                 asked.at[row, "keys"] = squeeze(found.astype(np.uint32))
         return asked
 
     def add_up(pool: pd.DataFrame) -> pd.DataFrame:
-        whole = pool["words"].notna()
+        whole = pool["text"].notna()
         if whole.sum() != 1:
             raise ValueError("the documents came in another order when a lost task ran again; store them first")
-        known, at, ids, lengths = pool.loc[whole, ["keys", "words", "docs", "lengths"]].iloc[0]
+        text, ids, lengths = pool.loc[whole, ["text", "docs", "lengths"]].iloc[0]
+        words, _ = word_numbers([zstandard.ZstdDecompressor().decompress(text).decode()], Memo(word_hash))
         answers = dict(zip(pool.loc[~whole, "p"], pool.loc[~whole, "keys"]))
 
         def count_of(keys: np.ndarray) -> np.ndarray:
@@ -235,10 +236,10 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
             return found
 
         lengths = expand(lengths, np.int64)
-        total = log_scores(expand_sorted(known)[expand(at, np.uint32)], lengths, order, n_total, count_of)
+        total = log_scores(words, lengths, order, n_total, count_of)
         return pd.DataFrame({"doc": expand(ids, np.int64), "total": total, "n_words": lengths})
 
-    row = "p int, pool long, keys binary, words binary, docs binary, lengths binary"
+    row = "p int, pool long, keys binary, text binary, docs binary, lengths binary"
     asked = named.select("doc", "text").mapInPandas(ask, row)
     others = counts.filter(~common)
     answered = asked.groupBy("p").cogroup(others.groupBy("p")).applyInPandas(answer, row)
