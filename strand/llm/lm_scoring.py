@@ -163,7 +163,8 @@ def log_scores(words: np.ndarray, lengths: np.ndarray, order: int, n_total: int,
         if n == 1:
             score = np.log(np.maximum(left, BACKOFF)) - np.log(others)
         else:
-            seen = ends[left[ends] > 0]
+            # A context is seen as often at least; where it is not, two n-grams shared a count.
+            seen = ends[(left[ends] > 0) & (before[ends - 1] > 0)]
             score[ends] += np.log(BACKOFF)
             score[seen] = np.log(left[seen]) - np.log(before[seen - 1])
         before = left
