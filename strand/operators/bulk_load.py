@@ -39,8 +39,12 @@ def range_starts(loads: DataFrame, ranges: int = 16, slack: float = 0.1) -> list
 
 
 def range_number(row_key: Column, starts: list[str]) -> Column:
-    """The number, from 1, of the range that holds ``row_key``."""
-    return F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<string>"), lambda s: s <= row_key)) + 1
+    """The number, from 1, of the range that holds ``row_key``.
+
+    One comparison for each start, and no lambda function: with one, Spark may copy the expression
+    into a filter above the aggregate, where ``row_key`` is gone.
+    """
+    return sum((F.when(row_key >= s, 1).otherwise(0) for s in starts), F.lit(1))
 
 
 def write_ranges(cells: DataFrame, starts: list[str], path: str) -> None:

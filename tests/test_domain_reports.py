@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,3 +190,21 @@ def test_heavy_rows_get_ranges_of_their_own(spark):
     starts = range_starts(spark.createDataFrame(loads, "row_key STRING, n_puts BIGINT").repartition(7))
     assert starts == sorted(starts) and "k0700" in starts and "k0701" in starts
     assert range_starts(spark.createDataFrame([], "row_key STRING, n_puts BIGINT")) == []
+
+
+FIRST_QUERY = """
+import sys
+from pyspark.sql import SparkSession
+from strand.plans import cells
+folder, scratch = sys.argv[1:]
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").config(
+    "spark.checkpoint.dir", f"{scratch}/checkpoints").config("spark.sql.warehouse.dir", f"{scratch}/warehouse").getOrCreate()
+cells.cells_bulk_load(spark, folder).write.parquet(f"{scratch}/ranges")
+"""
+
+
+def test_load_ranges_as_first_query_of_a_session(spark, data_root, tmp_path):
+    # Spark numbers columns through a session, and only low numbers have met those it gives lambda variables.
+    subprocess.run([sys.executable, "-c", FIRST_QUERY, f"{data_root}/sf0.01", str(tmp_path)], check=True, cwd=Path(__file__).parents[1])
+    want = cells.cells_bulk_load(spark, f"{data_root}/sf0.01").collect()
+    assert normalized(spark.read.parquet(f"{tmp_path}/ranges").select("region_no", "n_rows").collect()) == normalized((r["region_no"], r["n_rows"]) for r in want)
