@@ -20,14 +20,22 @@ VISIBLE_COLUMNS = ["table_name", "row_key", "family", "qualifier", "value", "ver
 VISIBLE_SCHEMA = "table_name STRING, row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
 
 
+def _families(catalog: DataFrame) -> DataFrame:
+    """Each table's families, sent to all tasks.
+
+    A join that shuffles by table name would bring all puts of a table to one task, and later
+    aggregates by row or cell would stay there. The catalog has one row per table.
+    """
+    return F.broadcast(catalog.select("table_name", F.col("families").alias("_families")))
+
+
 def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Puts with ``reason``: null when valid, else the first rule they break.
 
-    One join against the catalog (a row per table, so it is broadcast after its size is
-    checked) brings each put its table's families; both checks are then column tests.
+    One join against the catalog brings each put its table's families; both checks are then
+    column tests.
     """
-    fams = catalog.select("table_name", F.col("families").alias("_families"))
-    joined = puts.join(fams, "table_name", "left")
+    joined = puts.join(_families(catalog), "table_name", "left")
     reason = (
         F.when(F.col("_families").isNull(), "unknown_table")
         .when(~F.array_contains(F.col("_families"), F.col("family")), "undeclared_family")
@@ -38,8 +46,7 @@ def _checked(puts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def valid_puts(puts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Puts the store accepts: known table, declared family (exact case), non-null value."""
-    fams = catalog.select("table_name", F.col("families").alias("_families"))
-    ok = puts.where(F.col("value").isNotNull()).join(fams, "table_name")
+    ok = puts.where(F.col("value").isNotNull()).join(_families(catalog), "table_name")
     return ok.where(F.array_contains(F.col("_families"), F.col("family"))).select(*PUT_COLUMNS)
 
 

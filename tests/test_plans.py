@@ -3,6 +3,8 @@ Python function runs per row."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +131,19 @@ def test_lookup_of_an_absent_row_reads_nothing(spark, tmp_path):
 
     assert rows_read("00000500") > 0
     assert rows_read("00000501") == 0  # between keys that are there
+
+
+BY_CELL = {
+    "cells_rows": cells.cells_rows,
+}
+
+
+@pytest.mark.parametrize("name", BY_CELL)
+def test_puts_of_a_table_are_spread_over_tasks(spark, data_root, name):
+    # Shuffled by table name alone, they would all be in one task. Large tables are not broadcast by themselves.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(BY_CELL[name](spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(table_name#\d+, (row_key#\d+, family#|family#\d+, row_key#)", text)
