@@ -138,6 +138,7 @@ BY_CELL = {
     "cells_rows_flatten": cells.cells_rows_flatten,
     # The stored queries return what they have written, so this is what they write.
     "cells_upsert": lambda spark, folder: cl.resolve(cl.valid_puts(*cells.load(spark, folder)), keep_seq=True),
+    "cells_delete": cells._after_deletes,
 }
 
 
