@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 # Spark plans the source in a process of its own, which need not have this package.
@@ -76,3 +77,24 @@ def stream_ranges(spark: SparkSession, partitions: DataFrame, cap: int) -> DataF
     spark.dataSource.register(OffsetRanges)
     found = {f"{r['part_id']}/{r['topic']}": (r["earliest_offset"], r["end_offset"]) for r in partitions.collect()}
     return spark.readStream.format("offset-ranges").option("partitions", json.dumps(found)).option("cap", cap).load()
+
+
+def file_offsets(feed: DataFrame) -> dict[tuple[str, int], list[tuple[int, int, str]]]:
+    """For each topic and partition of a stored feed the first and last offset in each file that has any."""
+    spans = feed.groupBy("topic", "part_id", F.col("_metadata.file_path").alias("file")).agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    out: dict[tuple[str, int], list[tuple[int, int, str]]] = {}
+    for r in spans.collect():
+        out.setdefault((r["topic"], r["part_id"]), []).append((r["first"], r["last"], r["file"]))
+    return out
+
+
+def files_with(files: dict[tuple[str, int], list[tuple[int, int, str]]], ranges: list[dict]) -> list[str]:
+    """The files that may hold messages of the offset ranges."""
+    return sorted({
+        name
+        for r in ranges
+        for first, last, name in files.get((r["topic"], r["part_id"]), [])
+        if first < r["end_offset"] and last >= r["first_offset"]
+    })

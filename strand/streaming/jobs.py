@@ -31,7 +31,7 @@ from strand.operators.messages import (
     word_counts,
 )
 from strand.sources.feeds import ENVELOPE, from_kafka, kafka_reader_options, read_feed, stream_feed, stream_path
-from strand.sources.offset_ranges import stream_ranges
+from strand.sources.offset_ranges import file_offsets, files_with, stream_ranges
 
 log = logging.getLogger(__name__)
 
@@ -422,22 +422,25 @@ def run_rate_limited(
     """Hand ``each_batch`` the messages of a feed and the batch number, at most ``max_messages``
     at a time, each partition's in the order of their offsets.
 
-    A stored feed is not copied: a batch reads its offset ranges from the files, whose
-    statistics skip what lies outside. The query keeps looking for more until it is stopped;
-    ``processAllAvailable()`` waits until all is read.
+    A stored feed is not copied: a batch reads its offset ranges from the files that hold them.
+    The query keeps looking for more until it is stopped; ``processAllAvailable()`` waits until
+    all is read.
     """
     trigger = trigger or {"processingTime": "0 seconds"}
     if source.startswith(KAFKA_PREFIX):
         return start_query(open_stream(spark, source, topics, max_messages_per_trigger=max_messages), each_batch, checkpoint, trigger)
     feed = read_feed(spark, source, topics)
+    files, file = file_offsets(feed), F.col("_metadata.file_path")
 
     def batch(ranges: DataFrame, batch_id: int) -> None:
-        found = ranges.collect()  # a row per topic partition
-        low, high = min((r["first_offset"] for r in found), default=0), max((r["end_offset"] for r in found), default=0)
-        own = F.broadcast(spark.createDataFrame(found, ranges.schema))
-        within = (F.col("msg_offset") >= F.col("first_offset")) & (F.col("msg_offset") < F.col("end_offset"))
-        near = feed.where((F.col("msg_offset") >= low) & (F.col("msg_offset") < high))
-        each_batch(near.join(own, ["topic", "part_id"]).where(within).select(*feed.columns), batch_id)
+        found = ranges.toArrow()  # a row per topic partition
+        names = files_with(files, found.to_pylist())
+        # Spark opens only the files named. An Arrow table is broadcast without a job of its own.
+        near = feed.where(file.isin(names))
+        messages = near.join(F.broadcast(spark.createDataFrame(found)), ["topic", "part_id"]).where(
+            "msg_offset >= first_offset AND msg_offset < end_offset"
+        )
+        each_batch(messages.select(*feed.columns), batch_id)
 
     return start_query(stream_ranges(spark, partition_offsets(feed), max_messages), batch, checkpoint, trigger)
 
@@ -447,13 +450,15 @@ def run_intake_report(
 ) -> StreamingQuery:
     """Read a feed with a cap of messages per batch and record each batch's messages and offsets."""
 
+    # Made once, as there may be thousands of batches.
+    taken = [
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    ]
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        ranges = df.groupBy("topic", "part_id").agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-        write_batch(ranges.coalesce(1), out_root, "batches", batch_id)
+        write_batch(df.groupBy("topic", "part_id").agg(*taken).coalesce(1), out_root, "batches", batch_id)
 
     return run_rate_limited(spark, source, batch, checkpoint, max_messages, topics)
 

@@ -69,6 +69,29 @@ def test_retried_batch_takes_the_same_messages(spark, data_root, tmp_path):
     assert intake(spark, source, again, 1000) == want
 
 
+def test_batch_opens_only_the_files_that_hold_its_messages(spark, tmp_path):
+    at, source, opened = dt.datetime(2024, 3, 4), str(tmp_path / "topic at 100% [new]"), []
+    for first in range(0, 80, 20):  # made-up partitions whose offsets lie far apart
+        made = [("a b", part, part * 1000 + o, at, None, b"x") for part in (0, 1) for o in range(first, first + 20)]
+        spark.createDataFrame(made, ENVELOPE).coalesce(1).write.mode("append").parquet(source)
+
+    def batch(df, batch_id):
+        execution = df._jdf.queryExecution()
+        n = len(execution.executedPlan().executeCollect())
+        leaves = execution.executedPlan().collectLeaves()
+        scan = next(x for x in map(leaves.apply, range(leaves.size())) if x.metrics().contains("numFiles"))
+        opened.append((n, scan.metrics().apply("numFiles").value()))
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan hides its scans
+    try:
+        query = jobs.run_rate_limited(spark, source, batch, str(tmp_path / "ck"), 40)
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert opened == [(40, 1)] * 4
+
+
 def test_room_is_shared(spark):
     assert next_ends({"a": 0, "b": 0, "c": 5}, {"a": 2, "b": 100, "c": 100}, 12) == {"a": 2, "b": 5, "c": 10}
     assert next_ends({"a": 0, "b": 0, "c": 0}, {"a": 9, "b": 9, "c": 9}, 1) == {"a": 0, "b": 0, "c": 1}
